@@ -194,3 +194,11 @@ WITH {cleaned_cte()}
     for i, c in enumerate([c for c in TRAIN_COLS if c not in (ID_COL, LABEL_COL)])
 )}
 """
+
+
+def approx_winsorize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The money columns clipped to approximate 1% / 99% bounds (one sketch pass for the bounds)."""
+    df = dedup_rows(applications(spark, base_dir, TRAIN))
+    q = stats.approx_quantiles(df, CLIP_COLS, CLIP_PROBS)
+    bounds = {c: (q[c][CLIP_PROBS[0]], q[c][CLIP_PROBS[1]]) for c in CLIP_COLS}
+    return clip_columns(df.select(ID_COL, *CLIP_COLS), bounds)
