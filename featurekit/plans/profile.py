@@ -23,6 +23,10 @@ MISSING_KEY = "NaN"
 def categorical_levels(df: DataFrame) -> DataFrame:
     """(column_name, category, row_count, proportion, num_categories) over all rows."""
     cols = string_columns(df)
+    if not cols:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, category string, row_count bigint, proportion double, num_categories bigint"
+        )
     counts = stats.category_counts(df, cols)
     s = stats.shares(counts, present_only=False)
     card = stats.cardinality_from_counts(counts)
@@ -38,6 +42,10 @@ def categorical_levels(df: DataFrame) -> DataFrame:
 def numeric_missing(df: DataFrame) -> DataFrame:
     """(column_name, value_count, value_proportion, nan_count, nan_proportion) per numeric column."""
     cols = columns_by_kind(df, "numeric")
+    if not cols:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, value_count bigint, value_proportion double, nan_count bigint, nan_proportion double"
+        )
     return stats.null_counts(df, cols).select(
         "column_name",
         "value_count",

@@ -30,6 +30,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 HEADER_BROADCAST_FILES = 200_000
 NUMBER_PATTERN = r"(?i)^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?$|^[+-]?(?:inf|infinity)$"
 
+# The reader's null marker: an unquoted empty field is read as this text and
+# then as missing, while a quoted empty field stays the empty string.
+READ_NULL_MARKER = "\u0000"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -70,6 +74,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
         .option("enforceSchema", "false")
+        .option("nullValue", READ_NULL_MARKER)
+        .option("emptyValue", "")
         .option("encoding", "UTF-8")
         .csv(path)
     )
