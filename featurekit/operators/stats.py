@@ -68,9 +68,13 @@ def column_names_frame(spark: SparkSession, cols: Sequence[str]) -> DataFrame:
 
 
 def column_totals(counts: DataFrame, present_only: bool = False) -> DataFrame:
-    """Rows per column from a count table, as (column_name, total)."""
-    src = counts.where(F.col("category").isNotNull()) if present_only else counts
-    return src.groupBy("column_name").agg(F.sum("row_count").alias("total"))
+    """Rows per column from a count table, as (column_name, total).
+
+    No filter is applied below the aggregate, so this branch and the level
+    branch share the count table's shuffle (Spark reuses the exchange).
+    """
+    rows = F.when(F.col("category").isNotNull(), F.col("row_count")) if present_only else F.col("row_count")
+    return counts.groupBy("column_name").agg(F.sum(rows).alias("total"))
 
 
 def shares(counts: DataFrame, present_only: bool) -> DataFrame:

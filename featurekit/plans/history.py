@@ -164,7 +164,7 @@ def orphan_history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment and bureau rows whose applicant is in no application table.
 
     History rows are first counted per key (a map-side combine, so a very busy
-    applicant is one row), then anti-joined to the application ids: both join
+    applicant is one row), then left-joined to the application ids: both join
     sides hold one row per key.
     """
     known = (
@@ -172,22 +172,21 @@ def orphan_history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         .unionByName(applications(spark, base_dir, HOLDOUT).select(ID_COL))
         .distinct()
     )
+    known = known.withColumn("__known", F.lit(True))
     parts = []
     for name in (PAYMENTS, BUREAU):
         hist = read_table(spark, base_dir, name).select(ID_COL)
         per_key = hist.groupBy(ID_COL).agg(F.count(F.lit(1)).alias("rows"))
-        orphans = per_key.where(F.col(ID_COL).isNotNull()).join(known, ID_COL, "left_anti")
-        orphan_stats = orphans.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_applicants"),
-        )
-        null_rows = per_key.where(F.col(ID_COL).isNull()).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("null_key_rows")
-        )
+        flagged = per_key.join(known, ID_COL, "left")
+        orphan = F.col(ID_COL).isNotNull() & F.col("__known").isNull()
         parts.append(
-            orphan_stats.crossJoin(null_rows).select(
-                F.lit(name).alias("table_name"), "orphan_rows", "orphan_applicants", "null_key_rows"
-            )
+            flagged.agg(
+                F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_applicants"),
+                F.coalesce(F.sum(F.when(F.col(ID_COL).isNull(), F.col("rows"))), F.lit(0)).cast("long").alias(
+                    "null_key_rows"
+                ),
+            ).select(F.lit(name).alias("table_name"), "orphan_rows", "orphan_applicants", "null_key_rows")
         )
     return parts[0].unionByName(parts[1])
 
