@@ -206,3 +206,66 @@ FROM s JOIN b USING (column_name)
 
 SAVE_FREQUENCY_ENCODINGS_SQL = _freq_sql()
 LOAD_FREQUENCY_ENCODINGS_SQL = SAVE_FREQUENCY_ENCODINGS_SQL
+
+
+def _encoder_sqls() -> dict[str, str]:
+    from featurekit.plans.sqltext import filled_cte, frequency_codes_cte, levels, per_column
+
+    head = f"WITH {cleaned_cte()}, {filled_cte()}"
+    choose = per_column(
+        TEXT_COLS,
+        "SELECT '{c}' AS column_name, count(DISTINCT {c}) AS level_count, CASE WHEN count(DISTINCT {c}) <= 1 THEN 'unchanged' "
+        "WHEN count(DISTINCT {c}) = 2 THEN 'binary' WHEN count(DISTINCT {c}) <= 5 THEN 'one_hot' ELSE 'frequency' END "
+        "AS encoding FROM f",
+    )
+    binary = per_column(
+        TEXT_COLS,
+        "SELECT sk_id_curr, '{c}' AS column_name, CAST(CASE WHEN {c} = (SELECT min({c}) FROM f) THEN 0 "
+        "WHEN {c} = (SELECT max({c}) FROM f) THEN 1 END AS BIGINT) AS code FROM f WHERE " + levels("{c}") + " = 2",
+    )
+    one_hot = per_column(
+        TEXT_COLS,
+        "SELECT f.sk_id_curr, '{c}' AS column_name, l.level, CAST(f.{c} = l.level AS BIGINT) AS indicator "
+        "FROM f, (SELECT DISTINCT {c} AS level FROM f) l WHERE " + levels("{c}") + " BETWEEN 3 AND 5",
+    )
+    freq_head = f"{head}, {frequency_codes_cte()}"
+    collapse = per_column(
+        TEXT_COLS,
+        "SELECT f.sk_id_curr, '{c}' AS column_name, CASE WHEN q.is_rare THEN 'RARE' ELSE f.{c} END AS value "
+        "FROM f JOIN q ON q.column_name = '{c}' AND q.category = f.{c}",
+    )
+    frequency = per_column(
+        TEXT_COLS,
+        "SELECT f.sk_id_curr, '{c}' AS column_name, q.frequency FROM f JOIN q ON q.column_name = '{c}' AND q.category = f.{c}",
+    )
+    return {
+        "choose_category_encoding": f"{head}\n{choose}",
+        "binary_encode_categories": f"{head}\n{binary}",
+        "one_hot_encode_categories": f"{head}\n{one_hot}",
+        "collapse_rare_levels": f"{freq_head}\n{collapse}",
+        "frequency_encode_levels": f"{freq_head}\n{frequency}",
+    }
+
+
+def _holdout_frequency_sql() -> str:
+    from featurekit.plans.sqltext import filled_cte, frequency_codes_cte, per_column
+
+    hold = cleaned_cte("holdout_applications", "hc")
+    body = per_column(
+        TEXT_COLS,
+        "SELECT h.sk_id_curr, '{c}' AS column_name, q.frequency FROM h LEFT JOIN q ON q.column_name = '{c}' "
+        "AND q.category = h.{c} WHERE '{c}' IN (SELECT column_name FROM q)",
+    )
+    return (
+        f"WITH {cleaned_cte()}, {filled_cte()}, {frequency_codes_cte()}, {hold}, "
+        f"{filled_cte('hc', 'h', 'hc')}\n{body}"
+    )
+
+
+_SQLS = _encoder_sqls()
+CHOOSE_CATEGORY_ENCODING_SQL = _SQLS["choose_category_encoding"]
+BINARY_ENCODE_CATEGORIES_SQL = _SQLS["binary_encode_categories"]
+ONE_HOT_ENCODE_CATEGORIES_SQL = _SQLS["one_hot_encode_categories"]
+COLLAPSE_RARE_LEVELS_SQL = _SQLS["collapse_rare_levels"]
+FREQUENCY_ENCODE_LEVELS_SQL = _SQLS["frequency_encode_levels"]
+APPLY_SAVED_ENCODINGS_HOLDOUT_SQL = _holdout_frequency_sql()

@@ -194,3 +194,28 @@ WITH {cleaned_cte('loan_applications', 't')}, {cleaned_cte('holdout_applications
   "(SELECT CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) FROM t) AS train_missing_rate, "
   "(SELECT CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) FROM h) AS holdout_missing_rate")}
 """
+
+
+def _holdout_encoder_sqls() -> dict[str, str]:
+    from featurekit.plans.sqltext import filled_cte, levels
+
+    head = (
+        f"WITH {cleaned_cte('loan_applications', 'c')}, {filled_cte('c', 'f', 'c')}, "
+        f"{cleaned_cte('holdout_applications', 'hc')}, {filled_cte('hc', 'h', 'c')}"
+    )
+    binary = per_column(
+        TEXT_COLS,
+        "SELECT sk_id_curr, '{c}' AS column_name, CAST(CASE WHEN {c} = (SELECT min({c}) FROM f) THEN 0 "
+        "WHEN {c} = (SELECT max({c}) FROM f) THEN 1 END AS BIGINT) AS code FROM h WHERE " + levels("{c}") + " = 2",
+    )
+    one_hot = per_column(
+        TEXT_COLS,
+        "SELECT h.sk_id_curr, '{c}' AS column_name, l.level, CAST(coalesce(h.{c} = l.level, false) AS BIGINT) AS indicator "
+        "FROM h, (SELECT DISTINCT {c} AS level FROM f) l WHERE " + levels("{c}") + " BETWEEN 3 AND 5",
+    )
+    return {"binary": f"{head}\n{binary}", "one_hot": f"{head}\n{one_hot}"}
+
+
+_HOLDOUT_SQLS = _holdout_encoder_sqls()
+BINARY_ENCODE_HOLDOUT_WITH_TRAINING_LABELS_SQL = _HOLDOUT_SQLS["binary"]
+ONE_HOT_HOLDOUT_WITH_TRAINING_LEVELS_SQL = _HOLDOUT_SQLS["one_hot"]

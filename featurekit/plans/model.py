@@ -46,7 +46,7 @@ def is_validation(key: str = ID_COL):
 
 
 def train_default_risk_model(spark: SparkSession, base_dir: str):
-    """(fitted pipeline, held-out AUC, feature names, training state)."""
+    """(fitted pipeline, held-out AUC, feature names, training state, (fit rows, held-out rows))."""
     matrix, state = fit_training_matrix(spark, base_dir)
     features = model_features(matrix)
     data = materialize(model_input(matrix, features).withColumn("label", col(LABEL_COL).cast("double")))
@@ -60,12 +60,12 @@ def train_default_risk_model(spark: SparkSession, base_dir: str):
     )
     model = pipe.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(valid))
-    return model, auc, features, state
+    return model, auc, features, state, (train, valid)
 
 
 def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout applicants scored with the probability of repayment difficulty."""
-    model, auc, features, state = train_default_risk_model(spark, base_dir)
+    model, auc, features, state, _ = train_default_risk_model(spark, base_dir)
     hold = apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), state)
     scored = model.transform(model_input(hold, features))
     return scored.select(
@@ -74,3 +74,17 @@ def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("prediction").cast("long").alias("predicted_difficulty"),
         F.lit(auc).alias("validation_auc"),
     )
+
+
+def default_risk_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out quality of the classifier: AUC, fit and held-out row counts, held-out label rate."""
+    _, auc, features, _, (train, valid) = train_default_risk_model(spark, base_dir)
+    counts = valid.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+    rows = [
+        ("validation_auc", float(auc)),
+        ("training_rows", float(train.count())),
+        ("validation_rows", float(counts["n"])),
+        ("validation_label_rate", float(counts["rate"]) if counts["rate"] is not None else None),
+        ("features", float(len(features))),
+    ]
+    return spark.createDataFrame(rows, "metric string, value double")

@@ -40,3 +40,35 @@ def dedup_cte(table: str = "loan_applications", name: str = "c") -> str:
 def per_column(cols: Iterable[str], template: str) -> str:
     """``template`` filled with each column (``{c}``), joined by UNION ALL."""
     return "\nUNION ALL\n".join(template.format(c=c) for c in cols)
+
+
+def filled_cte(source: str = "c", name: str = "f", modes_from: str = "c") -> str:
+    """``source`` with each text column's gaps filled by the mode of ``modes_from`` (ties to the smallest)."""
+    filled = ", ".join(
+        f"coalesce({c}, (SELECT {c} FROM {modes_from} WHERE {c} IS NOT NULL GROUP BY {c} "
+        f"ORDER BY count(*) DESC, {c} LIMIT 1)) AS {c}"
+        for c in TEXT_COLS
+    )
+    return f"{name} AS (SELECT * REPLACE ({filled}) FROM {source})"
+
+
+def levels(c: str, source: str = "f") -> str:
+    """Distinct values of a filled text column."""
+    return f"(SELECT count(DISTINCT {c}) FROM {source})"
+
+
+def frequency_codes_cte(source: str = "f", name: str = "q") -> str:
+    """(column_name, category, is_rare, frequency) for the columns of ``source`` with more than five levels."""
+    counts = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS category, count(*) AS n FROM {source} GROUP BY {c}" for c in TEXT_COLS
+    )
+    return f"""k_{name} AS ({counts}),
+t_{name} AS (SELECT column_name, count(*) AS levels, sum(n) AS total FROM k_{name} GROUP BY column_name),
+s_{name} AS (SELECT k.column_name, k.category, k.n, t.total, CAST(k.n AS DOUBLE) / t.total < 0.02 AS is_rare
+             FROM k_{name} k JOIN t_{name} t USING (column_name) WHERE t.levels > 5),
+b_{name} AS (SELECT column_name, sum(CASE WHEN is_rare OR category = 'RARE' THEN n ELSE 0 END) AS bucket
+             FROM s_{name} GROUP BY column_name),
+{name} AS (SELECT s.column_name, s.category, s.is_rare,
+                  CASE WHEN s.is_rare OR s.category = 'RARE' THEN CAST(b.bucket AS DOUBLE) / s.total
+                       ELSE CAST(s.n AS DOUBLE) / s.total END AS frequency
+           FROM s_{name} s JOIN b_{name} b USING (column_name))"""
