@@ -33,6 +33,9 @@ UNCHANGED, BINARY, ONE_HOT, FREQUENCY = "unchanged", "binary", "one_hot", "frequ
 ISIN_LIMIT = 1000
 # Rare tables up to this many rows are broadcast to the join; larger ones shuffle.
 BROADCAST_ROWS = 2_000_000
+# Count tables up to this many (column, level) rows are fitted on the driver in
+# one collect; larger vocabularies are fitted with distributed aggregates.
+SMALL_COUNT_ROWS = 200_000
 
 
 def encoder_for(level_count: int, max_one_hot: int = 5) -> str:
@@ -130,6 +133,9 @@ def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rar
     with training modes); otherwise the table's own modes are used.
     """
     cols = list(cols)
+    head = stats.category_counts(df, cols).limit(SMALL_COUNT_ROWS + 1).collect()
+    if len(head) <= SMALL_COUNT_ROWS:
+        return fit_from_counts(df.sparkSession, head, cols, max_one_hot, rare_threshold, rare_label, modes)
     own_modes, mode_counts, counts = fit_modes(df, cols)
     use_modes = own_modes if modes is None else modes
     check_modes(use_modes, cols)
@@ -202,6 +208,71 @@ def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rar
     )
 
 
+def fit_from_counts(spark, rows, cols: Sequence[str], max_one_hot: int, rare_threshold: float, rare_label: str,
+                    modes: dict[str, str | None] | None = None) -> CategoryState:
+    """The same fit as ``fit_categories`` from a collected, size-checked count table."""
+    by_col: dict[str, dict] = {c: {} for c in cols}
+    for r in rows:
+        by_col[r["column_name"]][r["category"]] = int(r["row_count"])
+    own_modes: dict[str, str | None] = {}
+    mode_counts: dict[str, int] = {}
+    for c in cols:
+        present = {k: v for k, v in by_col[c].items() if k is not None}
+        if present:
+            best = min(present.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+            own_modes[c], mode_counts[c] = best[0], best[1]
+        else:
+            own_modes[c], mode_counts[c] = None, 0
+    use_modes = own_modes if modes is None else modes
+    check_modes(use_modes, cols)
+    level_counts, encoders, levels = {}, {}, {}
+    frequent_codes, rare_codes, rare_counts, rare_levels = {}, {}, {}, {}
+    enc_rows = []
+    for c in cols:
+        filled = {k: v for k, v in by_col[c].items() if k is not None}
+        nulls = by_col[c].get(None, 0)
+        if nulls:
+            filled[use_modes[c]] = filled.get(use_modes[c], 0) + nulls
+        level_counts[c] = len(filled)
+        encoders[c] = encoder_for(len(filled), max_one_hot)
+        if encoders[c] in (BINARY, ONE_HOT):
+            levels[c] = sorted(filled, key=lambda k: k.encode("utf-8"))
+        elif encoders[c] == FREQUENCY:
+            total = sum(filled.values())
+            rare = {k for k, v in filled.items() if v / total < rare_threshold}
+            bucket_rows = sum(v for k, v in filled.items() if k in rare or k == rare_label)
+            bucket = bucket_rows / total if any(k in rare or k == rare_label for k in filled) else None
+            frequent_codes[c] = {}
+            for k, v in filled.items():
+                in_bucket = k in rare or k == rare_label
+                code = bucket_rows / total if in_bucket else v / total
+                enc_rows.append((c, k, k in rare, code))
+                if k not in rare:
+                    frequent_codes[c][k] = code
+            rare_codes[c] = bucket
+            rare_counts[c] = len(rare)
+            rare_levels[c] = sorted(rare) if len(rare) <= ISIN_LIMIT else None
+    encodings = None
+    if frequent_codes:
+        encodings = spark.createDataFrame(
+            enc_rows, "column_name string, category string, is_rare boolean, frequency double"
+        )
+    return CategoryState(
+        columns=list(cols),
+        modes=use_modes,
+        mode_counts=mode_counts,
+        level_counts=level_counts,
+        encoders=encoders,
+        levels=levels,
+        frequent_codes=frequent_codes,
+        rare_codes=rare_codes,
+        rare_counts=rare_counts,
+        rare_levels=rare_levels,
+        encodings=encodings,
+        rare_label=rare_label,
+    )
+
+
 # --------------------------------------------------------------------------- apply
 
 

@@ -31,6 +31,9 @@ from featurekit.functions import col
 DEFAULT_ACCURACY = 10000
 # Bracket half-widths tried in turn, in units of the sketch's rank error 1/accuracy.
 _BRACKET_WIDTHS = (3.0, 30.0, 300.0, math.inf)
+# Bracket groups up to this many rows are ranked on the driver in one collect;
+# larger brackets are ranked with a window per target.
+SMALL_BRACKET_ROWS = 200_000
 
 
 # --------------------------------------------------------------------------- long tables
@@ -220,6 +223,9 @@ def _select_ranks(df: DataFrame, targets: Sequence[_Target], brackets: dict[int,
     kept = exploded.where(F.col("v").isNotNull() & (F.col("v") <= F.col("hi")))
     bucket = F.when(F.col("v") < F.col("lo"), F.lit(None).cast("double")).otherwise(F.col("v"))
     grouped = kept.select("t", "k", bucket.alias("b")).groupBy("t", "k", "b").agg(F.count(F.lit(1)).alias("cnt"))
+    head = grouped.limit(SMALL_BRACKET_ROWS + 1).collect()
+    if len(head) <= SMALL_BRACKET_ROWS:
+        return _ranks_from_rows(head)
     below = grouped.where(F.col("b").isNull()).select("t", F.col("cnt").alias("n_below"))
     inside = grouped.where(F.col("b").isNotNull())
     w = Window.partitionBy("t").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -241,6 +247,32 @@ def _select_ranks(df: DataFrame, targets: Sequence[_Target], brackets: dict[int,
     return found
 
 
+def _ranks_from_rows(rows) -> dict:
+    """The k-th and (k+1)-th values per target from collected bracket groups."""
+    by_t: dict[int, list] = {}
+    below: dict[int, int] = {}
+    ks: dict[int, int] = {}
+    for r in rows:
+        ks[r["t"]] = r["k"]
+        if r["b"] is None:
+            below[r["t"]] = below.get(r["t"], 0) + r["cnt"]
+        else:
+            by_t.setdefault(r["t"], []).append((r["b"], r["cnt"]))
+    found = {}
+    for t, k in ks.items():
+        nb = below.get(t, 0)
+        run, vk, vk1 = nb, None, None
+        for b, cnt in sorted(by_t.get(t, [])):
+            run += cnt
+            if vk is None and run > k:
+                vk = b
+            if run > k + 1:
+                vk1 = b
+                break
+        found[t] = {"vk": vk, "vk1": vk1, "nb": nb}
+    return found
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict[float, float | None]]:
     """Exact quantiles of the present values, interpolated at position p(n-1).

@@ -101,3 +101,19 @@ def test_case_and_spaces_make_levels_distinct(spark):
     st = fit_categories(df, ["c"])
     assert st.levels["c"] == ["Healthcare", "healthcare "]
     assert F is not None
+
+
+def test_driver_fit_equals_distributed_fit(spark, monkeypatch):
+    import featurekit.operators.encoding as enc
+
+    values = rare_case() + [None] * 7 + ["Healthcare", "healthcare ", "RARE", "a"]
+    df = spark.createDataFrame([(i, v, v if i % 3 else None) for i, v in enumerate(values)], "id long, c string, d string")
+    small = fit_categories(df, ["c", "d"])
+    monkeypatch.setattr(enc, "SMALL_COUNT_ROWS", 0)
+    big = fit_categories(df, ["c", "d"])
+    for field in ("modes", "mode_counts", "level_counts", "encoders", "levels", "frequent_codes", "rare_codes", "rare_counts"):
+        assert getattr(small, field) == getattr(big, field), field
+    assert {k: sorted(v) for k, v in small.rare_levels.items()} == {k: sorted(v) for k, v in big.rare_levels.items()}
+    a = sorted(map(tuple, small.encodings.collect()))
+    b = sorted(map(tuple, big.encodings.collect()))
+    assert a == b

@@ -101,3 +101,14 @@ def test_results_survive_repartitioning(spark):
     ca = sorted(map(tuple, stats.category_counts(a, ["c"]).collect()))
     cb = sorted(map(tuple, stats.category_counts(b, ["c"]).collect()))
     assert ca == cb
+
+
+def test_window_and_driver_ranking_agree(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = [(float(rng.randint(0, 50)), rng.random()) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.01, 0.5, 0.99]
+    small = stats.exact_quantiles(df, ["a", "b"], probs, accuracy=50)
+    monkeypatch.setattr(stats, "SMALL_BRACKET_ROWS", 0)
+    big = stats.exact_quantiles(df, ["a", "b"], probs, accuracy=50)
+    assert small == big
