@@ -57,13 +57,15 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = False) -> DataFrame:
+             multiline: bool = False, infer: bool = True) -> DataFrame:
     """Read a headed CSV folder; columns are matched to ``schema`` by name.
 
     Fields are read as text first (Spark would apply a declared schema by
     position), then cast by name. An unquoted empty field is missing, a quoted
-    empty field is the empty string. Without a schema the text columns are
-    returned as they are.
+    empty field is the empty string. Without a schema, the missing-value tokens
+    become missing and each column's type is inferred in one aggregate
+    (integers, else numbers, else text; all-missing is double), unless
+    ``infer`` is off.
     """
     raw = (
         spark.read.option("header", "true")
@@ -80,7 +82,13 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         .csv(path)
     )
     if schema is None:
-        return raw
+        if not infer:
+            return raw
+        text = raw.select(*[null_tokens(col(c)).alias(c) for c in raw.columns])
+        types = infer_types(text, text.columns)
+        return text.select(
+            *[(col(c) if isinstance(types[c], T.StringType) else col(c).try_cast(types[c])).alias(c) for c in text.columns]
+        )
     have = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:

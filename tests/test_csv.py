@@ -63,3 +63,37 @@ def test_round_trip_keeps_strings_nulls_and_doubles(spark, tmp_out):
     csv_sink(df, tmp_out + "/rt")
     back = csv_scan(spark, tmp_out + "/rt", df.schema, multiline=True)
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
+
+
+def test_scan_infers_types_and_missing_tokens(spark, tmp_out):
+    path = tmp_out + "/inf"
+    import os
+
+    os.makedirs(path)
+    # Made-up CSV file for the test.
+    with open(path + "/part-0.csv", "w") as f:
+        f.write("id,amount,code,empty\n1,2.5,NA,\n2,N/A,x,\n3,1e3,\"y, z\",NaN\n")
+    df = csv_scan(spark, path)
+    assert [t.simpleString() for t in (f.dataType for f in df.schema.fields)] == ["bigint", "double", "string", "double"]
+    rows = sorted(map(tuple, df.collect()))
+    assert rows == [(1, 2.5, None, None), (2, None, "x", None), (3, 1000.0, "y, z", None)]
+
+
+def test_selection_job_writes_csv(spark, small_dir, tmp_out):
+    from featurekit.plans.selection import run_selection
+
+    out = run_selection(spark, small_dir, "holdout_applications", tmp_out + "/sel")
+    back = csv_scan(spark, tmp_out + "/sel", out.schema)
+    assert back.exceptAll(out).count() == 0 and out.exceptAll(back).count() == 0
+
+
+def test_enrichment_writes_table_and_preview(spark, small_dir, tmp_out):
+    from featurekit.plans.history import enrich_training_history, write_enrichment
+
+    enriched = enrich_training_history(spark, small_dir)
+    write_enrichment(enriched, tmp_out, "train_history")
+    full = csv_scan(spark, tmp_out + "/train_history", enriched.schema)
+    head = csv_scan(spark, tmp_out + "/train_history_1000", enriched.schema)
+    assert full.count() == enriched.count()
+    ids = sorted(r[0] for r in enriched.select("sk_id_curr").collect())[:1000]
+    assert sorted(r[0] for r in head.select("sk_id_curr").collect()) == ids
