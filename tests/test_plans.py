@@ -45,10 +45,13 @@ def test_history_scan_reads_only_needed_columns(spark, small_dir):
     assert "IsNotNull(sk_id_curr)" in text
 
 
+_GROUPS = iter(range(1_000_000))
+
+
 def jobs_during(spark, action) -> int:
     sc = spark.sparkContext
     tracker = sc.statusTracker()
-    group = f"count-{id(action)}"
+    group = f"count-{next(_GROUPS)}"
     sc.setJobGroup(group, "counting jobs")
     try:
         action()
@@ -69,5 +72,5 @@ def test_fit_job_count_independent_of_width(spark):
     narrow, wide = wide_table(spark, 2), wide_table(spark, 24)
     n_cat = [jobs_during(spark, lambda d=d: fit_categories(d, [c for c in d.columns if c.startswith("c")])) for d in (narrow, wide)]
     n_q = [jobs_during(spark, lambda d=d: stats.exact_quantiles(d, [c for c in d.columns if c.startswith("x")], [0.01, 0.5, 0.99])) for d in (narrow, wide)]
-    assert n_cat[1] <= n_cat[0] + 3
-    assert n_q[1] <= n_q[0] + 3
+    assert n_cat[1] <= n_cat[0] + 2
+    assert n_q[1] <= n_q[0] + 2
