@@ -64,6 +64,22 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Floating NaN becomes missing, so there is one kind of missing value.
+
+    In Spark NaN is a value (counted, ordered above every number, positive);
+    the features treat it as missing. Infinities stay values.
+    """
+    return df.select(
+        *[
+            F.when(F.isnan(col(f.name)), F.lit(None).cast(f.dataType)).otherwise(col(f.name)).alias(f.name)
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+            else col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def sentinels_to_null(df: DataFrame, sentinels: Mapping[str, Iterable]) -> DataFrame:
     """Turn exact placeholder matches into missing; absent columns are skipped."""
     present = set(df.columns)

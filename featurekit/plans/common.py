@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from featurekit.operators.cleaning import columns_by_kind, dedup_rows, sentinels_to_null, string_columns
+from featurekit.operators.cleaning import columns_by_kind, dedup_rows, nan_to_null, sentinels_to_null, string_columns
 from featurekit.presets import DOCUMENT_FLAG_COLS, ID_COL, LABEL_COL, LOAN_SPEC
 from featurekit.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def applications(spark: SparkSession, base_dir: str, table: str = TRAIN) -> Data
 
 
 def cleaned(df: DataFrame) -> DataFrame:
-    """Exact repeats removed, then placeholder values nulled (in that order)."""
-    return sentinels_to_null(dedup_rows(df), LOAN_SPEC.sentinels)
+    """Exact repeats removed, then NaN and placeholder values nulled (in that order)."""
+    return sentinels_to_null(nan_to_null(dedup_rows(df)), LOAN_SPEC.sentinels)
 
 
 def cleaned_applications(spark: SparkSession, base_dir: str, table: str = TRAIN) -> DataFrame:

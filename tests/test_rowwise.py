@@ -61,3 +61,10 @@ def test_names_with_dots_and_spaces(spark):
     df = spark.createDataFrame([(1, 2)], "`a.b` long, `c d` long")
     assert df.select(row_sum(["a.b", "c d"]).alias("s")).first()["s"] == 3
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_nan_becomes_missing_in_cleaning(spark):
+    from featurekit.operators.cleaning import nan_to_null
+
+    df = spark.createDataFrame([(float("nan"), 1), (float("inf"), 2), (None, 3)], "x double, n long")
+    assert [tuple(r) for r in nan_to_null(df).collect()] == [(None, 1), (float("inf"), 2), (None, 3)]
