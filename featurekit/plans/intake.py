@@ -77,3 +77,14 @@ HOLDOUT_CSV_ROUND_TRIP_SQL = (
     "SELECT * EXCLUDE (" + ", ".join(DOCUMENT_FLAG_COLS) + "), [" + ", ".join(DOCUMENT_FLAG_COLS)
     + "] AS flag_documents FROM holdout_applications"
 )
+
+
+# Field counts from the commas left after removing every quoted run.
+QUARANTINE_TRUNCATED_CSV_RECORDS_SQL = """
+WITH r AS (SELECT file_name, record_no,
+                  regexp_replace(record_text, '"[^"]*"', '', 'g') AS bare FROM intake_csv_records),
+n AS (SELECT file_name, record_no, CAST(length(bare) - length(replace(bare, ',', '')) + 1 AS BIGINT) AS fields FROM r),
+h AS (SELECT file_name, fields AS expected_count FROM n WHERE record_no = 0)
+SELECT n.file_name, n.record_no, n.fields AS field_count, h.expected_count
+FROM n JOIN h USING (file_name) WHERE n.record_no <> 0 AND n.fields <> h.expected_count
+"""

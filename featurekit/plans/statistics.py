@@ -241,3 +241,13 @@ def approx_level_shares(spark: SparkSession, base_dir: str, support: float = 0.0
         )
     )
     return shares.where(F.col("estimated_share") >= F.lit(report_at))
+
+
+COLUMN_KINDS_SQL = """
+SELECT column_name, CAST(ordinal_position AS BIGINT) AS position,
+       CASE WHEN data_type IN ('VARCHAR', 'BOOLEAN') THEN 'categorical'
+            WHEN data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'HUGEINT', 'DOUBLE', 'FLOAT', 'REAL')
+                 OR data_type LIKE 'DECIMAL%' THEN 'numeric'
+            ELSE 'other' END AS kind
+FROM information_schema.columns WHERE table_name = 'loan_applications'
+"""
