@@ -274,12 +274,15 @@ def _ranks_from_rows(rows) -> dict:
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict[float, float | None]]:
+                    accuracy: int = DEFAULT_ACCURACY, counts_out: dict | None = None
+                    ) -> dict[str, dict[float, float | None]]:
     """Exact quantiles of the present values, interpolated at position p(n-1).
 
     Returns {column: {p: value}}; a column without present values gives None.
     Runs one approximate pass and one (rarely more) bracketed exact pass for all
-    columns together.
+    columns together, so callers should hand in a materialised table. The
+    present-value count of each column, a by-product of the first pass, is
+    stored in ``counts_out`` when given.
     """
     cols = list(dict.fromkeys(cols))
     probs = list(dict.fromkeys(float(p) for p in probs))
@@ -296,6 +299,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         if pending is None:
             row = _approx_values(df, cols, qs or [0.5], accuracy)
             counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
+            if counts_out is not None:
+                counts_out.update(counts)
             targets = []
             for c in cols:
                 if counts[c] == 0:
@@ -339,9 +344,10 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     raise RuntimeError("exact quantile selection did not converge")
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY,
+                  counts_out: dict | None = None) -> dict[str, float | None]:
     """Exact medians; an even count averages the two middle values."""
-    q = exact_quantiles(df, cols, [0.5], accuracy)
+    q = exact_quantiles(df, cols, [0.5], accuracy, counts_out)
     return {c: v[0.5] for c, v in q.items()}
 
 

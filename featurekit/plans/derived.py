@@ -13,6 +13,7 @@ from featurekit.operators.encoding import check_modes, fill_modes, fit_modes
 from featurekit.plans.common import TRAIN, applications, cleaned_applications, numeric_features, text_columns
 from featurekit.plans.sqltext import NUMERIC_FEATURES, TEXT_COLS, TRAIN_COLS, cleaned_cte, dedup_cte
 from featurekit.presets import CLIP_COLS, EXT_SOURCE_COLS, ID_COL, LABEL_COL, LOAN_SPEC, RATIOS
+from featurekit.session import materialize
 
 CLIP_PROBS = (LOAN_SPEC.clip_lower, LOAN_SPEC.clip_upper)
 
@@ -86,9 +87,9 @@ def fit_clip_bounds(df: DataFrame, cols=CLIP_COLS, probs=CLIP_PROBS) -> dict[str
 
 def winsorize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The money columns of each distinct application clipped to their own 1% / 99% quantiles."""
-    df = dedup_rows(applications(spark, base_dir, TRAIN))
+    df = materialize(dedup_rows(applications(spark, base_dir, TRAIN)).select(ID_COL, *CLIP_COLS))
     bounds = fit_clip_bounds(df)
-    return clip_columns(df.select(ID_COL, *CLIP_COLS), bounds)
+    return clip_columns(df, bounds)
 
 
 def _clip_sql(cte: str, source: str) -> str:
@@ -119,8 +120,9 @@ def impute_numeric_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every numeric feature of the cleaned table as double with gaps filled by its exact median."""
     df = cleaned_applications(spark, base_dir)
     cols = numeric_features(df)
+    df = materialize(df.select(ID_COL, *cols))
     med = stats.exact_medians(df, cols)
-    return fill_numeric(df.select(ID_COL, *cols), med)
+    return fill_numeric(df, med)
 
 
 IMPUTE_NUMERIC_MEDIANS_SQL = f"""

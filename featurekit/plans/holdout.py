@@ -31,7 +31,7 @@ from featurekit.session import materialize
 
 def clip_holdout_with_training_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout money columns clipped to the exact 1% / 99% bounds of the training table."""
-    bounds = fit_clip_bounds(cleaned_applications(spark, base_dir, TRAIN))
+    bounds = fit_clip_bounds(materialize(cleaned_applications(spark, base_dir, TRAIN).select(*CLIP_COLS)))
     hold = cleaned_applications(spark, base_dir, HOLDOUT)
     return clip_columns(hold.select(ID_COL, *CLIP_COLS), bounds)
 

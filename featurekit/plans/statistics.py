@@ -30,6 +30,7 @@ from featurekit.plans.sqltext import (
     per_column,
 )
 from featurekit.presets import CLIP_COLS, ID_COL, LABEL_COL, LOAN_SPEC
+from featurekit.session import materialize
 
 CLIP_PROBS = (LOAN_SPEC.clip_lower, LOAN_SPEC.clip_upper)
 
@@ -67,7 +68,7 @@ def quantile_frame(spark: SparkSession, q: dict, lo: float, hi: float) -> DataFr
 
 def amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact 1% and 99% quantiles of the four money columns (the winsorizing bounds)."""
-    df = dedup_rows(applications(spark, base_dir, TRAIN))
+    df = materialize(dedup_rows(applications(spark, base_dir, TRAIN)).select(*CLIP_COLS))
     q = stats.exact_quantiles(df, CLIP_COLS, CLIP_PROBS)
     return quantile_frame(spark, q, *CLIP_PROBS)
 
@@ -90,8 +91,8 @@ def numeric_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median and present count of every numeric feature of the cleaned training table."""
     df = cleaned_applications(spark, base_dir)
     cols = numeric_features(df)
-    med = stats.exact_medians(df, cols)
-    counts = stats.counts_of(df, cols)
+    counts: dict = {}
+    med = stats.exact_medians(materialize(df.select(*[col(c) for c in cols])), cols, counts_out=counts)
     return long_frame(
         spark, [(c, med[c], counts[c]) for c in cols], "column_name string, median double, present_count bigint"
     )
