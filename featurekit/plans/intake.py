@@ -88,3 +88,12 @@ h AS (SELECT file_name, fields AS expected_count FROM n WHERE record_no = 0)
 SELECT n.file_name, n.record_no, n.fields AS field_count, h.expected_count
 FROM n JOIN h USING (file_name) WHERE n.record_no <> 0 AND n.fields <> h.expected_count
 """
+
+
+def run_select_intake(spark: SparkSession, base_dir: str, out_path: str, quarantine_path: str) -> DataFrame:
+    """Select the features of the parsed delivery, write them, and set field-count mismatches aside."""
+    typed, quarantine = declared_intake(spark, base_dir)
+    selected = selection_job(typed.drop("file_name", "record_no"))
+    csv_sink(selected, out_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return selected

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.operators.cleaning import dedup_rows, pack_list, sentinels_to_null
@@ -89,3 +89,22 @@ STAGE_SHAPES_SQL = "\nUNION ALL\n".join(
     for t, n in (("loan_applications", 72), ("holdout_applications", 71))
     for stage, src in (("input", t), ("deduplicated", f"(SELECT DISTINCT * FROM {t}) d"))
 )
+
+
+def run_dedup_applications(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    """Write the distinct labelled applications and return the row counts before and after.
+
+    Both counts are observed while the output is written (one pass, no extra
+    count jobs), then returned as a two-row audit table.
+    """
+    raw = applications(spark, base_dir, TRAIN)
+    before, after = Observation("rows_read"), Observation("rows_written")
+    deduped = dedup_rows(raw.observe(before, F.count(F.lit(1)).alias("rows"))).observe(
+        after, F.count(F.lit(1)).alias("rows")
+    )
+    deduped.write.mode("overwrite").parquet(out_path)
+    return spark.createDataFrame(
+        [(TRAIN, "input", int(before.get["rows"]), len(raw.columns)),
+         (TRAIN, "deduplicated", int(after.get["rows"]), len(raw.columns))],
+        "table_name string, stage string, row_count bigint, column_count bigint",
+    )

@@ -96,3 +96,21 @@ def test_dedup_packs_document_flags(spark, small_dir):
 def test_column_kinds_ignore_values(spark, small_dir):
     kinds = {r["column_name"]: r["kind"] for r in statistics.column_kinds(spark, small_dir).collect()}
     assert kinds["sk_id_curr"] == "numeric" and kinds["code_gender"] == "categorical"
+
+
+def test_dedup_job_observes_counts_while_writing(spark, odd_dir, tmp_out):
+    from featurekit.plans.reports import run_dedup_applications
+
+    audit = {r["stage"]: r["row_count"] for r in run_dedup_applications(spark, odd_dir, tmp_out + "/dedup").collect()}
+    raw = applications(spark, odd_dir, TRAIN)
+    assert audit == {"input": raw.count(), "deduplicated": raw.dropDuplicates().count()}
+    assert spark.read.parquet(tmp_out + "/dedup").count() == audit["deduplicated"]
+
+
+def test_intake_selection_job_writes_both_outputs(spark, small_dir, tmp_out):
+    from featurekit.plans.intake import run_select_intake
+
+    selected = run_select_intake(spark, small_dir, tmp_out + "/sel", tmp_out + "/quar")
+    assert spark.read.option("header", True).csv(tmp_out + "/sel").count() == selected.count()
+    q = spark.read.parquet(tmp_out + "/quar")
+    assert "record_text" in q.columns
