@@ -95,7 +95,9 @@ def read_upserted(spark: SparkSession, table_path: str, key: str = ID_COL) -> Da
 
 def history_stream(spark: SparkSession, landing_path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """History rows read from Parquet files as they land, a few files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option(
+        "recursiveFileLookup", "true"
+    ).parquet(landing_path)
 
 
 def run_to_completion(query: StreamingQuery) -> None:

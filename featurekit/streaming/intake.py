@@ -30,8 +30,14 @@ RECORD_SCHEMA = T.StructType(
 
 
 def record_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivery records from Parquet files as they land (one landed file per delivered CSV file)."""
-    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_path)
+    """Delivery records from Parquet files as they land.
+
+    Each landed file must hold whole delivered files (header and records
+    together), since a micro-batch pairs records with headers it contains.
+    """
+    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).option(
+        "recursiveFileLookup", "true"
+    ).parquet(landing_path)
 
 
 def load_batch(batch: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
