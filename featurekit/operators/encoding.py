@@ -273,6 +273,47 @@ def fit_from_counts(spark, rows, cols: Sequence[str], max_one_hot: int, rare_thr
     )
 
 
+def state_from_encodings(encodings: DataFrame, rare_label: str = "RARE") -> CategoryState:
+    """A frequency-only category state rebuilt from a stored code table.
+
+    Frequent levels (at most ``1 / rare_threshold`` per column) and the bucket
+    code come to the driver; rare lists come too when short enough for an IN
+    list, else they stay in the table and are joined.
+    """
+    in_bucket = F.col("is_rare") | (F.col("category") == F.lit(rare_label))
+    summary = encodings.groupBy("column_name").agg(
+        F.sum(F.col("is_rare").cast("long")).alias("n_rare"),
+        F.max(F.when(in_bucket, F.col("frequency"))).alias("bucket"),
+    ).collect()
+    cols = sorted(r["column_name"] for r in summary)
+    rare_counts = {r["column_name"]: int(r["n_rare"] or 0) for r in summary}
+    rare_codes = {r["column_name"]: r["bucket"] for r in summary}
+    frequent: dict[str, dict[str, float]] = {c: {} for c in cols}
+    for r in encodings.where(~F.col("is_rare")).select("column_name", "category", "frequency").collect():
+        frequent[r["column_name"]][r["category"]] = float(r["frequency"])
+    listable = [c for c in cols if rare_counts[c] <= ISIN_LIMIT]
+    rare_levels: dict[str, list[str] | None] = {c: ([] if c in listable else None) for c in cols}
+    if listable:
+        for r in encodings.where(F.col("is_rare") & F.col("column_name").isin(listable)).select(
+            "column_name", "category"
+        ).collect():
+            rare_levels[r["column_name"]].append(r["category"])
+    return CategoryState(
+        columns=cols,
+        modes={},
+        mode_counts={},
+        level_counts={},
+        encoders={c: FREQUENCY for c in cols},
+        levels={},
+        frequent_codes=frequent,
+        rare_codes=rare_codes,
+        rare_counts=rare_counts,
+        rare_levels=rare_levels,
+        encodings=encodings,
+        rare_label=rare_label,
+    )
+
+
 # --------------------------------------------------------------------------- apply
 
 

@@ -23,6 +23,8 @@ from featurekit.operators.encoding import (
     fit_categories,
     fit_modes,
     frequency_code,
+    join_rare_flags,
+    state_from_encodings,
 )
 from featurekit.plans.common import HOLDOUT, TRAIN, cleaned_applications, text_columns
 from featurekit.plans.sqltext import TEXT_COLS, cleaned_cte
@@ -151,14 +153,22 @@ def load_frequency_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_encodings_long(df: DataFrame, encodings: DataFrame, cols) -> DataFrame:
     """(id, column_name, frequency) per row and encoded column; unseen levels give missing.
 
-    The stored table is joined on (column_name, category). It holds one row per
-    level seen in training, so its size is checked and broadcast when small.
+    Frequent levels (the hot ones) are coded by literals; only rare levels are
+    looked up in the stored table, inlined as an IN list when short and joined
+    (broadcast when its checked size allows) when long.
     """
-    long = stats.unpivot_text(df, cols, ids=[ID_COL])
-    n = encodings.count()
-    enc = encodings.select("column_name", "category", "frequency")
-    enc = F.broadcast(enc) if n <= 2_000_000 else enc
-    return long.join(enc, ["column_name", "category"], "left").select(ID_COL, "column_name", "frequency")
+    st = state_from_encodings(encodings, LOAN_SPEC.rare_label)
+    with_flags = join_rare_flags(df, st)
+    items = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            frequency_code(c, st.frequent_codes[c], st.rare_codes[c], st.rare_levels[c], st.rare_label, False).alias(
+                "frequency"
+            ),
+        )
+        for c in cols
+    ]
+    return with_flags.select(ID_COL, F.inline(F.array(*items)))
 
 
 def apply_saved_encodings_holdout(spark: SparkSession, base_dir: str, encodings_path: str | None = None) -> DataFrame:

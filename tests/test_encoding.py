@@ -117,3 +117,15 @@ def test_driver_fit_equals_distributed_fit(spark, monkeypatch):
     a = sorted(map(tuple, small.encodings.collect()))
     b = sorted(map(tuple, big.encodings.collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("isin_limit", [1000, 0])
+def test_long_holdout_codes_from_stored_table(spark, monkeypatch, isin_limit):
+    import featurekit.operators.encoding as enc
+    from featurekit.plans.encoders import apply_encodings_long
+
+    monkeypatch.setattr(enc, "ISIN_LIMIT", isin_limit)
+    st = fit_categories(table(spark, rare_case()), ["c"])
+    hold = spark.createDataFrame([(1, "a"), (2, "f"), (3, "z"), (4, "RARE")], "sk_id_curr long, c string")
+    out = {r["sk_id_curr"]: r["frequency"] for r in apply_encodings_long(hold, st.encodings, ["c"]).collect()}
+    assert out[1] == 0.5 and out[2] == pytest.approx(0.02) and out[3] is None and out[4] == pytest.approx(0.02)
