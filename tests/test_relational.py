@@ -36,3 +36,22 @@ def test_missing_keys_count_as_repeats(spark):
     right = spark.createDataFrame([(2,)], "k long")
     with pytest.raises(DuplicateKeyError):
         validate_one_to_one(left, right, "k")
+
+
+def test_hot_applicant_history_is_exact(spark):
+    # One applicant holds a third of the payment rows; the partial aggregate must
+    # give the same counts however the rows are partitioned.
+    from featurekit.operators.relational import payment_counts
+
+    rows = [(1 if i % 3 == 0 else i, -10.0, -10.0 + (i % 4), 100.0, 100.0 - (i % 5)) for i in range(3000)]
+    df = spark.createDataFrame(
+        rows, "sk_id_curr long, days_instalment double, days_entry_payment double, amt_instalment double, amt_payment double"
+    )
+    expected = {}
+    for k, due, paid, amt, pay in rows:
+        late, short = int(paid - due > 0), int(amt - pay > 0)
+        a, b = expected.get(k, (0, 0))
+        expected[k] = (a + late, b + short)
+    for parts in (1, 7, 32):
+        got = {r["sk_id_curr"]: (r["payment_delay_count"], r["payment_diff_count"]) for r in payment_counts(df.repartition(parts)).collect()}
+        assert got == expected

@@ -112,3 +112,17 @@ def test_window_and_driver_ranking_agree(spark, monkeypatch):
     monkeypatch.setattr(stats, "SMALL_BRACKET_ROWS", 0)
     big = stats.exact_quantiles(df, ["a", "b"], probs, accuracy=50)
     assert small == big
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50).map(float), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
+       st.sampled_from([0.0, 0.01, 0.3, 0.5, 0.99, 1.0]))
+def test_exact_quantile_property(spark, values, p):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = stats.exact_quantiles(df, ["x"], [p], accuracy=20)["x"][p]
+    exp = exact_quantile(values, p)
+    assert (got is None and exp is None) or math.isclose(got, exp, rel_tol=1e-12, abs_tol=1e-9)
