@@ -76,15 +76,21 @@ def numeric_missing_totals(df: DataFrame, cols) -> DataFrame:
 def profile_entries(df: DataFrame, level_cap: int = PROFILE_LEVEL_CAP) -> DataFrame:
     """(section, column_name, entry) with each entry a JSON object, as in the exported document."""
     levels = categorical_levels(df)
-    widest = levels.agg(F.max("num_categories")).first()[0]
-    if widest is not None and widest > level_cap:
-        raise ValueError(f"a text column has {widest} levels, above the profile document cap of {level_cap}")
+    # Checked per level row, before grouping, so an over-wide column fails
+    # before its entry is built and without a separate pass over the table.
+    too_wide = F.concat(
+        F.lit("text column "), F.col("column_name"), F.lit(" has "), F.col("num_categories").cast("string"),
+        F.lit(f" levels, above the profile document cap of {level_cap}"),
+    )
+    row_count = F.when(F.col("num_categories") > F.lit(level_cap), F.raise_error(too_wide).cast("long")).otherwise(
+        F.col("row_count")
+    )
     key = F.coalesce(F.col("category"), F.lit(MISSING_KEY))
     cat = levels.groupBy("column_name").agg(
         F.max("num_categories").alias("num_categories"),
         F.map_from_entries(
             F.collect_list(
-                F.struct(key.alias("k"), F.struct(F.col("row_count").alias("count"), F.col("proportion")).alias("v"))
+                F.struct(key.alias("k"), F.struct(row_count.alias("count"), F.col("proportion")).alias("v"))
             )
         ).alias("categories"),
     )

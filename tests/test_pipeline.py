@@ -86,6 +86,15 @@ def test_profile_document_is_valid_json(spark, small_dir, tmp_out):
     assert sum(v["count"] for v in gender["categories"].values()) == applications(spark, small_dir, TRAIN).count()
 
 
+def test_profile_refuses_columns_above_the_level_cap(spark):
+    # Three levels of "c" plus a missing one: four levels in all.
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "a")], "k long, c string")
+    ok = {r["column_name"]: r["entry"] for r in profile.profile_entries(df, level_cap=4).collect()}
+    assert '"num_categories":4' in ok["c"]
+    with pytest.raises(Exception, match="above the profile document cap"):
+        profile.profile_entries(df, level_cap=3).collect()
+
+
 def test_dedup_packs_document_flags(spark, small_dir):
     df = applications(spark, small_dir, TRAIN)
     packed = pack_list(df, DOCUMENT_FLAG_COLS, "flag_documents")
