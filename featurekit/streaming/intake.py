@@ -11,6 +11,7 @@ the set of files already consumed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -55,11 +56,17 @@ def start_intake(records: DataFrame, schema: T.StructType, table_path: str, quar
     """Start the intake stream; loaded rows and quarantined records go to per-batch folders."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        loaded, quarantine = load_batch(batch, schema)
-        loaded.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COL}={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_COL}={batch_id}")
+        # The emptiness check and both writes reuse one read of the landed
+        # files; a lost executor's blocks are rebuilt from the source files.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            loaded, quarantine = load_batch(batch, schema)
+            loaded.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COL}={batch_id}")
+            quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_COL}={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = records.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     if available_now:
