@@ -88,9 +88,14 @@ def check_modes(modes: dict[str, str | None], cols: Sequence[str]) -> None:
         raise ValueError(f"category columns without any present value cannot be mode-filled: {empty}")
 
 
-def fit_modes(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, str | None], dict[str, int], DataFrame]:
-    """Modes and their counts per column, plus the (materialised) count table."""
-    counts = materialize(stats.category_counts(df, cols))
+def fit_modes(df: DataFrame, cols: Sequence[str], counts: DataFrame | None = None
+              ) -> tuple[dict[str, str | None], dict[str, int], DataFrame]:
+    """Modes and their counts per column, plus the (materialised) count table.
+
+    ``counts`` may pass in an already materialised count table of ``df``.
+    """
+    if counts is None:
+        counts = materialize(stats.category_counts(df, cols))
     rows = stats.modes_from_counts(counts).collect()
     modes = {c: None for c in cols}
     mode_counts = {c: 0 for c in cols}
@@ -133,10 +138,13 @@ def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rar
     with training modes); otherwise the table's own modes are used.
     """
     cols = list(cols)
-    head = stats.category_counts(df, cols).limit(SMALL_COUNT_ROWS + 1).collect()
+    # One pass builds the count table; the size probe and the large-table fit
+    # both read the stored copy.
+    all_counts = materialize(stats.category_counts(df, cols))
+    head = all_counts.limit(SMALL_COUNT_ROWS + 1).collect()
     if len(head) <= SMALL_COUNT_ROWS:
         return fit_from_counts(df.sparkSession, head, cols, max_one_hot, rare_threshold, rare_label, modes)
-    own_modes, mode_counts, counts = fit_modes(df, cols)
+    own_modes, mode_counts, counts = fit_modes(df, cols, all_counts)
     use_modes = own_modes if modes is None else modes
     check_modes(use_modes, cols)
     if modes is None:

@@ -205,8 +205,15 @@ def _approx_values(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accu
     return df.agg(*aggs).first()
 
 
-def _select_ranks(df: DataFrame, targets: Sequence[_Target], brackets: dict[int, tuple[float, float]]):
-    """Exact k-th and (k+1)-th values per target, from the rows inside each bracket."""
+def _select_ranks(df: DataFrame, targets: Sequence[_Target], brackets: dict[int, tuple[float, float]],
+                  expected_groups: float):
+    """Exact k-th and (k+1)-th values per target, from the rows inside each bracket.
+
+    ``expected_groups`` bounds the bracket groups from the sketch's rank error.
+    Brackets expected to be small are collected behind a size check; larger
+    ones, or a small estimate that turns out wrong, use the distributed
+    selection, which reads the input once.
+    """
     structs = []
     for t in targets:
         lo, hi = brackets[t.tid]
@@ -223,9 +230,10 @@ def _select_ranks(df: DataFrame, targets: Sequence[_Target], brackets: dict[int,
     kept = exploded.where(F.col("v").isNotNull() & (F.col("v") <= F.col("hi")))
     bucket = F.when(F.col("v") < F.col("lo"), F.lit(None).cast("double")).otherwise(F.col("v"))
     grouped = kept.select("t", "k", bucket.alias("b")).groupBy("t", "k", "b").agg(F.count(F.lit(1)).alias("cnt"))
-    head = grouped.limit(SMALL_BRACKET_ROWS + 1).collect()
-    if len(head) <= SMALL_BRACKET_ROWS:
-        return _ranks_from_rows(head)
+    if expected_groups <= SMALL_BRACKET_ROWS:
+        head = grouped.limit(SMALL_BRACKET_ROWS + 1).collect()
+        if len(head) <= SMALL_BRACKET_ROWS:
+            return _ranks_from_rows(head)
     below = grouped.where(F.col("b").isNull()).select("t", F.col("cnt").alias("n_below"))
     inside = grouped.where(F.col("b").isNotNull())
     w = Window.partitionBy("t").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -324,7 +332,10 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                 lo = approx[t.column][min(1.0, max(0.0, t.prob - width * eps))]
                 hi = approx[t.column][min(1.0, max(0.0, t.prob + width * eps))]
                 brackets[t.tid] = (float(lo), float(hi))
-        found = _select_ranks(df, todo, brackets)
+        expected = 1.0 + sum(
+            t.n if math.isinf(width) else min(t.n, (2.0 * width + 2.0) * eps * t.n + 1.0) for t in todo
+        )
+        found = _select_ranks(df, todo, brackets, expected)
         pending = []
         for t in todo:
             r = found.get(t.tid)
