@@ -77,25 +77,43 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
-def validate_one_to_one(left: DataFrame, right: DataFrame, key: str) -> None:
-    """Fail if either side repeats a key, whether or not it matches the other side.
+def validate_unique_keys(frames: Sequence[tuple[str, DataFrame]], key: str) -> None:
+    """Fail, naming the table, if any of the labelled tables repeats a key.
 
-    Runs as an action: a lazily attached assertion column would be pruned away.
+    All tables are checked in one job. Runs as an action: a lazily attached
+    assertion column would be pruned away.
     """
-    for side, df in (("left", left), ("right", right)):
-        bad = repeated_keys(df, key)
-        sample = bad.limit(5).collect()
-        if sample:
-            keys = [r[key] for r in sample]
-            raise DuplicateKeyError(f"{side} side of the join on {key} repeats keys, e.g. {keys}")
+    bad = None
+    for label, df in frames:
+        part = repeated_keys(df.select(key), key).select(F.lit(label).alias("side"), col(key).alias("key"))
+        bad = part if bad is None else bad.unionByName(part)
+    if bad is None:
+        return
+    sample = bad.limit(5).collect()
+    if sample:
+        side = sample[0]["side"]
+        keys = [r["key"] for r in sample if r["side"] == side]
+        raise DuplicateKeyError(f"{side} of the join on {key} repeats keys, e.g. {keys}")
+
+
+def validate_one_to_one(left: DataFrame, right: DataFrame, key: str) -> None:
+    """Fail if either side repeats a key, whether or not it matches the other side."""
+    validate_unique_keys([("left side", left), ("right side", right)], key)
 
 
 def left_enrich(base: DataFrame, others: Sequence[DataFrame], key: str, validate: bool = True) -> DataFrame:
-    """Chain left equi-joins on ``key``, keeping every base row and the base column order."""
+    """Chain left equi-joins on ``key``, keeping every base row and the base column order.
+
+    With ``validate``, the base and every joined table must hold one row per
+    key; a left join with such a table keeps the base's keys unique, so one
+    check before joining covers the whole chain.
+    """
+    if validate:
+        validate_unique_keys(
+            [("left side", base)] + [(f"right side {i + 1}", other) for i, other in enumerate(others)], key
+        )
     out = base
     for other in others:
-        if validate:
-            validate_one_to_one(out.select(key), other.select(key), key)
         out = out.join(other, on=key, how="left")
     base_cols = list(base.columns)
     added = [c for c in out.columns if c not in base_cols]

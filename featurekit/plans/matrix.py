@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurekit.functions import col
 from featurekit.operators import stats
-from featurekit.operators.relational import DuplicateKeyError, fill_with_values, repeated_keys, validate_one_to_one
+from featurekit.operators.relational import DuplicateKeyError, fill_with_values, repeated_keys, validate_unique_keys
 from featurekit.plans.common import BUREAU, HOLDOUT, PAYMENTS, TRAIN, applications
 from featurekit.plans.history import history_aggregates
 from featurekit.plans.intake import declared_intake
@@ -44,9 +44,9 @@ def attach_history(matrix: DataFrame, payments: DataFrame, bureau: DataFrame, ke
         if sample:
             raise DuplicateKeyError(f"matrix repeats ids {[r[key] for r in sample]}")
     pay, bur = history_aggregates(payments, bureau)
+    validate_unique_keys([("payment aggregate", pay), ("bureau aggregate", bur)], key)
     out = matrix
     for side in (pay, bur):
-        validate_one_to_one(side.select(key), side.select(key), key)
         out = out.join(side, key, "left")
     return out.select(*[col(c) for c in matrix.columns], *[col(c).cast("double").alias(c) for c in HISTORY_COLS])
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from featurekit.operators.relational import DuplicateKeyError, validate_one_to_one
+from featurekit.operators.relational import DuplicateKeyError, left_enrich, validate_one_to_one
 from featurekit.plans.history import enrich
 
 
@@ -38,6 +38,18 @@ def test_missing_keys_count_as_repeats(spark):
         validate_one_to_one(left, right, "k")
 
 
+def test_chained_enrichment_checks_every_table(spark):
+    base = spark.createDataFrame([(1,), (2,)], "k long")
+    first = spark.createDataFrame([(1, 10)], "k long, a long")
+    second = spark.createDataFrame([(2, 5), (3, 6), (3, 7)], "k long, b long")
+    with pytest.raises(DuplicateKeyError, match="right side 2"):
+        left_enrich(base, [first, second], "k")
+    with pytest.raises(DuplicateKeyError, match="left side"):
+        left_enrich(base.unionByName(base), [first], "k")
+    out = sorted(tuple(r) for r in left_enrich(base, [first, second.where("b < 7")], "k").collect())
+    assert out == [(1, 10, None), (2, None, 5)]
+
+
 def test_hot_applicant_history_is_exact(spark):
     # One applicant holds a third of the payment rows; the partial aggregate must
     # give the same counts however the rows are partitioned.
