@@ -36,39 +36,53 @@ from featurekit.sources.scratch import scratch_dir
 from featurekit.sources.tables import read_table
 
 
-def attach_history(matrix: DataFrame, payments: DataFrame, bureau: DataFrame, key: str = ID_COL,
+def checked_history(spark: SparkSession, base_dir: str, key: str = ID_COL) -> tuple[DataFrame, DataFrame]:
+    """The materialised payment and bureau aggregates, checked to hold one row per id.
+
+    Computed once per run and handed to every matrix built in it, so the
+    history tables are read once however many deliveries are encoded.
+    """
+    pay, bur = history_aggregates(read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU))
+    validate_unique_keys([("payment aggregate", pay), ("bureau aggregate", bur)], key)
+    return pay, bur
+
+
+def attach_history(matrix: DataFrame, history: tuple[DataFrame, DataFrame], key: str = ID_COL,
                    strict_keys: bool = False) -> DataFrame:
     """Left-join the per-applicant history aggregates, keeping the matrix column order."""
     if strict_keys:
         sample = repeated_keys(matrix.select(key), key).limit(5).collect()
         if sample:
             raise DuplicateKeyError(f"matrix repeats ids {[r[key] for r in sample]}")
-    pay, bur = history_aggregates(payments, bureau)
-    validate_unique_keys([("payment aggregate", pay), ("bureau aggregate", bur)], key)
+    pay, bur = history
     out = matrix
     for side in (pay, bur):
         out = out.join(side, key, "left")
     return out.select(*[col(c) for c in matrix.columns], *[col(c).cast("double").alias(c) for c in HISTORY_COLS])
 
 
-def fit_training_matrix(spark: SparkSession, base_dir: str, strict_keys: bool = False
+def fit_training_matrix(spark: SparkSession, base_dir: str, strict_keys: bool = False,
+                        history: tuple[DataFrame, DataFrame] | None = None
                         ) -> tuple[DataFrame, PreprocessState]:
-    """The 71-feature training matrix and the full training state (history fills included)."""
+    """The 71-feature training matrix and the full training state (history fills included).
+
+    ``history`` may pass in aggregates from ``checked_history`` to share them
+    with other matrices of the same run.
+    """
     selected = selection_job(applications(spark, base_dir, TRAIN))
     state = fit_preprocess(selected)
     processed = transform_preprocess(selected, state, fitted_on_this=True)
-    joined = materialize(
-        attach_history(processed, read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU),
-                       strict_keys=strict_keys)
-    )
+    history = history or checked_history(spark, base_dir)
+    joined = materialize(attach_history(processed, history, strict_keys=strict_keys))
     state.history_medians = stats.exact_medians(joined, list(HISTORY_COLS))
     return fill_with_values(joined, state.history_medians), state
 
 
-def apply_training_state(spark: SparkSession, base_dir: str, raw: DataFrame, state: PreprocessState) -> DataFrame:
+def apply_training_state(spark: SparkSession, base_dir: str, raw: DataFrame, state: PreprocessState,
+                         history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """A new delivery of raw applications encoded with the training state, history attached and filled."""
     processed = transform_preprocess(selection_job(raw), state, fitted_on_this=False)
-    joined = attach_history(processed, read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU))
+    joined = attach_history(processed, history or checked_history(spark, base_dir))
     return fill_with_values(joined, state.history_medians)
 
 
@@ -80,8 +94,9 @@ def build_training_feature_matrix(spark: SparkSession, base_dir: str) -> DataFra
 
 def build_holdout_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw holdout applications plus history to a matrix with the training schema and state."""
-    _, state = fit_training_matrix(spark, base_dir)
-    return apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), state)
+    history = checked_history(spark, base_dir)
+    _, state = fit_training_matrix(spark, base_dir, history=history)
+    return apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), state, history)
 
 
 def build_intake_feature_matrix(spark: SparkSession, base_dir: str, state_path: str | None = None) -> DataFrame:
@@ -92,14 +107,15 @@ def build_intake_feature_matrix(spark: SparkSession, base_dir: str, state_path:
     Records whose field count differs from their header are set aside.
     """
     path = state_path or scratch_dir(spark, "training-state")
+    history = checked_history(spark, base_dir)
     if state_path is None:
-        _, fitted = fit_training_matrix(spark, base_dir)
+        _, fitted = fit_training_matrix(spark, base_dir, history=history)
         save_state(spark, fitted, path)
     state = load_state(spark, path)
     typed, quarantine = declared_intake(spark, base_dir)
     bad = quarantine.select("file_name", "record_no")
     complete = typed.join(bad, ["file_name", "record_no"], "left_anti").drop("file_name", "record_no")
-    return apply_training_state(spark, base_dir, complete, state)
+    return apply_training_state(spark, base_dir, complete, state, history)
 
 
 def profile_processed_features(spark: SparkSession, base_dir: str) -> DataFrame:

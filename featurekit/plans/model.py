@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from featurekit.functions import col
 from featurekit.operators.cleaning import column_kind
 from featurekit.plans.common import HOLDOUT, applications
-from featurekit.plans.matrix import apply_training_state, fit_training_matrix
+from featurekit.plans.matrix import apply_training_state, checked_history, fit_training_matrix
 from featurekit.presets import ID_COL, LABEL_COL
 from featurekit.session import materialize
 
@@ -46,8 +46,9 @@ def is_validation(key: str = ID_COL):
 
 
 def train_default_risk_model(spark: SparkSession, base_dir: str):
-    """(fitted pipeline, held-out AUC, feature names, training state, (fit rows, held-out rows))."""
-    matrix, state = fit_training_matrix(spark, base_dir)
+    """(fitted pipeline, held-out AUC, feature names, training state, (fit rows, held-out rows), history)."""
+    history = checked_history(spark, base_dir)
+    matrix, state = fit_training_matrix(spark, base_dir, history=history)
     features = model_features(matrix)
     data = materialize(model_input(matrix, features).withColumn("label", col(LABEL_COL).cast("double")))
     train = data.where(~is_validation())
@@ -60,13 +61,13 @@ def train_default_risk_model(spark: SparkSession, base_dir: str):
     )
     model = pipe.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(valid))
-    return model, auc, features, state, (train, valid)
+    return model, auc, features, state, (train, valid), history
 
 
 def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout applicants scored with the probability of repayment difficulty."""
-    model, auc, features, state, _ = train_default_risk_model(spark, base_dir)
-    hold = apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), state)
+    model, auc, features, state, _, history = train_default_risk_model(spark, base_dir)
+    hold = apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), state, history)
     scored = model.transform(model_input(hold, features))
     return scored.select(
         ID_COL,
@@ -78,7 +79,7 @@ def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_risk_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out quality of the classifier: AUC, fit and held-out row counts, held-out label rate."""
-    _, auc, features, _, (train, valid) = train_default_risk_model(spark, base_dir)
+    _, auc, features, _, (train, valid), _ = train_default_risk_model(spark, base_dir)
     counts = valid.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
     rows = [
         ("validation_auc", float(auc)),
