@@ -22,7 +22,7 @@ import math
 from dataclasses import dataclass
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,12 +196,14 @@ def _positions(n: int, p: float) -> tuple[int, float]:
     return int(k), float(pos - k)
 
 
-def _approx_values(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accuracy: int):
+def _approx_values(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accuracy: int,
+                   extra_aggs: Sequence[Column] = ()):
     aggs = []
     for i, c in enumerate(cols):
         x = col(c).cast("double")
         aggs.append(F.count(x).alias(f"n{i}"))
         aggs.append(F.percentile_approx(x, list(qs), accuracy).alias(f"q{i}"))
+    aggs += [a.alias(f"x{j}") for j, a in enumerate(extra_aggs)]
     return df.agg(*aggs).first()
 
 
@@ -282,7 +284,8 @@ def _ranks_from_rows(rows) -> dict:
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY, counts_out: dict | None = None
+                    accuracy: int = DEFAULT_ACCURACY, counts_out: dict | None = None,
+                    extra_aggs: Sequence[Column] = (), extra_out: list | None = None
                     ) -> dict[str, dict[float, float | None]]:
     """Exact quantiles of the present values, interpolated at position p(n-1).
 
@@ -290,7 +293,9 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     Runs one approximate pass and one (rarely more) bracketed exact pass for all
     columns together, so callers should hand in a materialised table. The
     present-value count of each column, a by-product of the first pass, is
-    stored in ``counts_out`` when given.
+    stored in ``counts_out`` when given. ``extra_aggs`` ride along in the first
+    pass over ``df``; their values are appended to ``extra_out`` in order
+    (nothing is appended when there is no column to compute).
     """
     cols = list(dict.fromkeys(cols))
     probs = list(dict.fromkeys(float(p) for p in probs))
@@ -305,7 +310,9 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         else:
             qs = sorted({min(1.0, max(0.0, p + s * width * eps)) for p in probs for s in (-1.0, 1.0)})
         if pending is None:
-            row = _approx_values(df, cols, qs or [0.5], accuracy)
+            row = _approx_values(df, cols, qs or [0.5], accuracy, extra_aggs)
+            if extra_out is not None:
+                extra_out.extend(row[f"x{j}"] for j in range(len(extra_aggs)))
             counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
             if counts_out is not None:
                 counts_out.update(counts)
