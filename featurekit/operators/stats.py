@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -283,9 +283,10 @@ def _ranks_from_rows(rows) -> dict:
     return found
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] | Mapping[str, Sequence[float]],
                     accuracy: int = DEFAULT_ACCURACY, counts_out: dict | None = None,
-                    extra_aggs: Sequence[Column] = (), extra_out: list | None = None
+                    extra_aggs: Sequence[Column] = (), extra_out: list | None = None,
+                    order_stats_out: dict | None = None
                     ) -> dict[str, dict[float, float | None]]:
     """Exact quantiles of the present values, interpolated at position p(n-1).
 
@@ -296,10 +297,20 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     stored in ``counts_out`` when given. ``extra_aggs`` ride along in the first
     pass over ``df``; their values are appended to ``extra_out`` in order
     (nothing is appended when there is no column to compute).
+
+    ``probs`` may map each column to its own probabilities. ``order_stats_out``
+    receives ``{(column, p): (lower, upper, frac)}``, the neighbouring order
+    statistics each result interpolates between, so a caller can derive the
+    exact quantile of any monotone transform of a column (such as clipping).
     """
     cols = list(dict.fromkeys(cols))
-    probs = list(dict.fromkeys(float(p) for p in probs))
-    out: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in cols}
+    if isinstance(probs, Mapping):
+        col_probs = {c: list(dict.fromkeys(float(p) for p in probs.get(c, ()))) for c in cols}
+    else:
+        shared = list(dict.fromkeys(float(p) for p in probs))
+        col_probs = {c: shared for c in cols}
+    probs = sorted({p for ps in col_probs.values() for p in ps})
+    out: dict[str, dict[float, float | None]] = {c: {p: None for p in col_probs[c]} for c in cols}
     if not cols or not probs:
         return out
     eps = 1.0 / accuracy
@@ -320,7 +331,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
             for c in cols:
                 if counts[c] == 0:
                     continue
-                for p in probs:
+                for p in col_probs[c]:
                     k, frac = _positions(counts[c], p)
                     targets.append(_Target(len(targets), c, p, counts[c], k, frac))
             approx = {c: dict(zip(qs, row[f"q{i}"] or [])) for i, c in enumerate(cols)}
@@ -355,6 +366,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
             if ok:
                 hi_v = r["vk1"] if (t.frac != 0.0 and r["vk1"] is not None) else r["vk"]
                 out[t.column][t.prob] = interpolate(r["vk"], hi_v, t.frac)
+                if order_stats_out is not None:
+                    order_stats_out[(t.column, t.prob)] = (float(r["vk"]), float(hi_v), t.frac)
             else:
                 pending.append(t)
         if not pending:

@@ -126,3 +126,26 @@ def test_exact_quantile_property(spark, values, p):
     got = stats.exact_quantiles(df, ["x"], [p], accuracy=20)["x"][p]
     exp = exact_quantile(values, p)
     assert (got is None and exp is None) or math.isclose(got, exp, rel_tol=1e-12, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("values", [[5.0, 1.0], [1.0, 9.0, 4.0], [3.0, None, 3.0, 7.0, -2.0, 100.0], list(range(40))])
+def test_clipped_median_from_raw_order_statistics(spark, values):
+    from featurekit.functions import clip
+    from featurekit.plans.preprocess import clip_value
+
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
+    order_stats: dict = {}
+    q = stats.exact_quantiles(df, ["x"], {"x": [0.01, 0.5, 0.99]}, order_stats_out=order_stats)
+    lo, hi = q["x"][0.01], q["x"][0.99]
+    lower, upper, frac = order_stats[("x", 0.5)]
+    derived = stats.interpolate(clip_value(lower, lo, hi), clip_value(upper, lo, hi), frac)
+    direct = stats.exact_medians(df.select(clip("x", lo, hi).alias("x")), ["x"])["x"]
+    clipped = [None if v is None else min(max(float(v), lo), hi) for v in values]
+    assert derived == direct == exact_quantile(clipped, 0.5)
+    assert q["x"][0.5] == exact_quantile(values, 0.5)
+
+
+def test_per_column_probabilities(spark):
+    df = spark.createDataFrame([(float(i), float(-i)) for i in range(11)], "a double, b double")
+    q = stats.exact_quantiles(df, ["a", "b"], {"a": [0.5], "b": [0.1, 0.9]})
+    assert q == {"a": {0.5: 5.0}, "b": {0.1: -9.0, 0.9: -1.0}}
