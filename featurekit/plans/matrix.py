@@ -23,9 +23,10 @@ from featurekit.plans.history import history_aggregates
 from featurekit.plans.intake import declared_intake
 from featurekit.plans.preprocess import (
     PreprocessState,
-    fit_preprocess,
+    fit_and_clean,
     load_state,
     save_state,
+    transform_cleaned,
     transform_preprocess,
 )
 from featurekit.plans.profile import profile_entries, write_profile_document
@@ -70,8 +71,8 @@ def fit_training_matrix(spark: SparkSession, base_dir: str, strict_keys: bool =
     with other matrices of the same run.
     """
     selected = selection_job(applications(spark, base_dir, TRAIN))
-    state = fit_preprocess(selected)
-    processed = transform_preprocess(selected, state, fitted_on_this=True)
+    state, cleaned = fit_and_clean(selected)
+    processed = transform_cleaned(cleaned, state, fitted_on_this=True)
     history = history or checked_history(spark, base_dir)
     joined = materialize(attach_history(processed, history, strict_keys=strict_keys))
     state.history_medians = stats.exact_medians(joined, list(HISTORY_COLS))
