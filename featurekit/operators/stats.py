@@ -376,9 +376,10 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] |
 
 
 def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY,
-                  counts_out: dict | None = None) -> dict[str, float | None]:
+                  counts_out: dict | None = None, extra_aggs: Sequence[Column] = (),
+                  extra_out: list | None = None) -> dict[str, float | None]:
     """Exact medians; an even count averages the two middle values."""
-    q = exact_quantiles(df, cols, [0.5], accuracy, counts_out)
+    q = exact_quantiles(df, cols, [0.5], accuracy, counts_out, extra_aggs, extra_out)
     return {c: v[0.5] for c, v in q.items()}
 
 

@@ -170,14 +170,25 @@ FROM ts FULL OUTER JOIN hs ON ts.column_name = hs.column_name AND ts.category IS
 """
 
 
+def medians_and_missing_rates(df: DataFrame, cols) -> tuple[dict, dict]:
+    """Exact medians and missing rates; the row count rides in the median sketch pass."""
+    present: dict = {}
+    rows: list = []
+    med = stats.exact_medians(df, cols, counts_out=present, extra_aggs=[F.count(F.lit(1))], extra_out=rows)
+    if not rows:
+        rates = {r["column_name"]: r["missing_rate"] for r in stats.missing_rates(df, cols).collect()}
+        return med, rates
+    n = rows[0]
+    return med, {c: ((n - present[c]) / n if n else None) for c in cols}
+
+
 def numeric_drift_train_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and missing rate of every numeric feature in training and holdout."""
     train = materialize(cleaned_applications(spark, base_dir, TRAIN))
     hold = materialize(cleaned_applications(spark, base_dir, HOLDOUT))
     cols = [c for c in numeric_features(hold) if c in train.columns]
-    tm, hm = stats.exact_medians(train, cols), stats.exact_medians(hold, cols)
-    tr = {r["column_name"]: r["missing_rate"] for r in stats.missing_rates(train, cols).collect()}
-    hr = {r["column_name"]: r["missing_rate"] for r in stats.missing_rates(hold, cols).collect()}
+    tm, tr = medians_and_missing_rates(train, cols)
+    hm, hr = medians_and_missing_rates(hold, cols)
     rows = [(c, tm[c], hm[c], tr[c], hr[c]) for c in cols]
     return spark.createDataFrame(
         rows,
