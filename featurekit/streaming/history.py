@@ -85,12 +85,49 @@ def upsert_batches(updates: DataFrame, table_path: str, checkpoint_path: str,
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, table_path: str, key: str = ID_COL) -> DataFrame:
-    """The upsert table: each key's values from the latest batch that changed it."""
-    log = spark.read.parquet(table_path)
+def latest_rows(log: DataFrame, key: str = ID_COL) -> DataFrame:
+    """Each key's row from the latest batch that changed it, batch id kept.
+
+    ``max_by`` is combined map-side, so a key changed in every batch stays one
+    row per task before the shuffle.
+    """
     values = [c for c in log.columns if c not in (key, BATCH_COL)]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COL))
-    return log.groupBy(key).agg(latest.alias("v")).select(key, *[F.col(f"v.{c}").alias(c) for c in values])
+    latest = F.max_by(F.struct(*values, F.col(BATCH_COL)), F.col(BATCH_COL))
+    return log.groupBy(key).agg(latest.alias("v")).select(key, *[F.col(f"v.{c}").alias(c) for c in values + [BATCH_COL]])
+
+
+def upsert_log(spark: SparkSession, table_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The batches of the upsert table, or a snapshot plus only the batches written after it.
+
+    Batch folders are partitions, so the filter on the batch id skips the
+    folders a snapshot already holds.
+    """
+    log = spark.read.parquet(table_path)
+    if snapshot_path is None:
+        return log
+    snap = spark.read.parquet(snapshot_path)
+    last = snap.agg(F.max(BATCH_COL)).first()[0]
+    if last is None:
+        return log
+    return snap.select(*log.columns).unionByName(log.where(F.col(BATCH_COL) > F.lit(last)))
+
+
+def read_upserted(spark: SparkSession, table_path: str, key: str = ID_COL,
+                  snapshot_path: str | None = None) -> DataFrame:
+    """The upsert table: each key's values from the latest batch that changed it."""
+    return latest_rows(upsert_log(spark, table_path, snapshot_path), key).drop(BATCH_COL)
+
+
+def compact_upserts(spark: SparkSession, table_path: str, out_path: str, key: str = ID_COL,
+                    previous_snapshot: str | None = None) -> None:
+    """Fold the upsert table into a snapshot of each key's latest row at ``out_path``.
+
+    Reads then combine the snapshot with only the later batches
+    (``read_upserted(..., snapshot_path=out_path)``), so their cost stops
+    growing with the stream's age. ``out_path`` must be a new folder; a
+    ``previous_snapshot`` is folded in with the batches written after it.
+    """
+    latest_rows(upsert_log(spark, table_path, previous_snapshot), key).write.mode("errorifexists").parquet(out_path)
 
 
 def history_stream(spark: SparkSession, landing_path: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -32,6 +32,25 @@ def test_payment_counts_survive_restart(spark, tmp_out):
         assert out == {1: (3, 2, 3), 2: (2, 0, 0)}
 
 
+def test_compacted_reads_match_full_log(spark, tmp_out):
+    land, table, ckpt = tmp_out + "/land", tmp_out + "/table", tmp_out + "/ckpt"
+
+    def run():
+        updates = sh.payment_count_updates(stream_of(spark, land, PAY_SCHEMA))
+        sh.run_to_completion(sh.upsert_batches(updates, table, ckpt))
+
+    spark.createDataFrame(WAVE1, PAY_SCHEMA).write.parquet(land + "/w1")
+    run()
+    sh.compact_upserts(spark, table, tmp_out + "/snap1")
+    spark.createDataFrame(WAVE2, PAY_SCHEMA).write.parquet(land + "/w2")
+    run()
+    full = sorted(tuple(r) for r in sh.read_upserted(spark, table).collect())
+    assert full == [(1, 3, 2, 3), (2, 2, 0, 0)]
+    assert sorted(tuple(r) for r in sh.read_upserted(spark, table, snapshot_path=tmp_out + "/snap1").collect()) == full
+    sh.compact_upserts(spark, table, tmp_out + "/snap2", previous_snapshot=tmp_out + "/snap1")
+    assert sorted(tuple(r) for r in sh.read_upserted(spark, table, snapshot_path=tmp_out + "/snap2").collect()) == full
+
+
 def test_history_upsert_combines_both_streams(spark, tmp_out):
     pay, bur = tmp_out + "/pay", tmp_out + "/bur"
     spark.createDataFrame(WAVE1 + WAVE2, PAY_SCHEMA).write.parquet(pay + "/w1")
