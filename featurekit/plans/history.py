@@ -20,6 +20,7 @@ from featurekit.operators.relational import (
     left_enrich,
     payment_counts,
     payment_flags,
+    validate_unique_keys,
 )
 from featurekit.plans.common import BUREAU, HOLDOUT, PAYMENTS, TRAIN, applications, long_frame
 from featurekit.presets import HISTORY_COLS, ID_COL
@@ -217,14 +218,20 @@ def history_aggregates(payments: DataFrame, bureau: DataFrame) -> tuple[DataFram
     return pay, bur
 
 
-def enrich(base: DataFrame, payments: DataFrame, bureau: DataFrame, key: str = ID_COL) -> DataFrame:
+def enrich(base: DataFrame, payments: DataFrame, bureau: DataFrame, key: str = ID_COL,
+           base_is_distinct: bool = False) -> DataFrame:
     """Attach the three history aggregates to ``base`` and fill gaps with medians.
 
-    ``base`` must hold one row per key (checked). The medians are exact and taken
-    over the base rows that have history, so orphan history never moves them.
+    ``base`` must hold one row per key: it is checked unless the caller built it
+    with ``distinct``. The aggregates are grouped by the key, so they hold one
+    row per key by construction and are computed once, inside the join. The
+    medians are exact and taken over the base rows that have history, so
+    orphan history never moves them.
     """
-    pay, bur = history_aggregates(payments, bureau)
-    joined = left_enrich(base, [pay, bur], key, validate=True)
+    if not base_is_distinct:
+        validate_unique_keys([("left side", base)], key)
+    pay, bur = payment_counts(payments), bureau_overdue(bureau)
+    joined = left_enrich(base, [pay, bur], key, validate=False)
     joined = materialize(
         joined.select(*[col(c) for c in base.columns], *[col(c).cast("double").alias(c) for c in HISTORY_COLS])
     )
@@ -234,7 +241,8 @@ def enrich(base: DataFrame, payments: DataFrame, bureau: DataFrame, key: str = I
 
 def enrich_ids(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     base = applications(spark, base_dir, table).select(ID_COL).distinct()
-    return enrich(base, read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU))
+    return enrich(base, read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU),
+                  base_is_distinct=True)
 
 
 def enrich_training_history(spark: SparkSession, base_dir: str) -> DataFrame:

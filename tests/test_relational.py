@@ -50,6 +50,17 @@ def test_chained_enrichment_checks_every_table(spark):
     assert out == [(1, 10, None), (2, None, 5)]
 
 
+def test_enrichment_rejects_repeated_base_ids(spark):
+    base = spark.createDataFrame([(1,), (1,)], "sk_id_curr long")
+    bureau = spark.createDataFrame([(1, 10)], "sk_id_curr long, credit_day_overdue long")
+    payments = spark.createDataFrame(
+        [(1, -30.0, -25.0, 100.0, 60.0)],
+        "sk_id_curr long, days_instalment double, days_entry_payment double, amt_instalment double, amt_payment double",
+    )
+    with pytest.raises(DuplicateKeyError):
+        enrich(base, payments, bureau)
+
+
 def test_hot_applicant_history_is_exact(spark):
     # One applicant holds a third of the payment rows; the partial aggregate must
     # give the same counts however the rows are partitioned.
