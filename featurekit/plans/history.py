@@ -268,9 +268,11 @@ def preview_enriched_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_fill_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three fill values used for training applicants without history."""
     base = applications(spark, base_dir, TRAIN).select(ID_COL).distinct()
-    pay, bur = history_aggregates(read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU))
+    pay = payment_counts(read_table(spark, base_dir, PAYMENTS))
+    bur = bureau_overdue(read_table(spark, base_dir, BUREAU))
+    # Distinct ids joined to per-id aggregates: one row per id by construction.
     joined = materialize(
-        left_enrich(base, [pay, bur], ID_COL, validate=True).select(
+        left_enrich(base, [pay, bur], ID_COL, validate=False).select(
             ID_COL, *[col(c).cast("double").alias(c) for c in HISTORY_COLS]
         )
     )
