@@ -10,10 +10,14 @@ from featurekit.session import checkpoint_dir
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder (else its warehouse).
+    """A fresh folder under the session's shared checkpoint folder.
 
-    Both are cluster-wide locations; a machine-local temporary folder would not
-    be visible to every executor.
+    Without one, a session that runs on a single machine uses its warehouse
+    folder. On a cluster that is an error, because other machines may not see it.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/featurekit-{purpose}-{uuid.uuid4().hex}"
