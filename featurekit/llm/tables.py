@@ -15,7 +15,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     are lost, and read only the columns they need.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
