@@ -33,6 +33,9 @@ COUNTERS = 1 << 18
 #: Entries of an index list that one task sorts together; longer lists are split.
 LIST_PART = 20_000
 
+#: Bits that tell apart documents whose sets are needed.
+MARKS = 1 << 24
+
 SUMMARY = "id long, n_shingles long, set_key long, counter int, occurrences long"
 ENTRY = "shingle long, part int, set_key long, size int, position int, split boolean"
 
@@ -151,16 +154,41 @@ def _with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sets(length: int):
+def _sets(length: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            shingles, starts = _shingles(batch.column("text"), length)
-            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), lists], names=["set_key", "shingles"])
+        marks = wanted.value
+        for batch in batches:
+            at = batch.column("mark").to_numpy()
+            maybe = (marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            for part in text_batches(iter([batch.filter(pa.array(maybe))])):
+                shingles, starts = _shingles(part.column("text"), length)
+                lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(shingles.view(np.int64)))
+                keys = pa.array(_set_keys(shingles, starts))
+                yield pa.RecordBatch.from_arrays([part.column("id"), keys, lists], names=["id", "set_key", "shingles"])
 
     return run
 
 
+def sets_of(keys: DataFrame, members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """The shingles of the sets in ``keys`` (set_key), each read from one document.
+
+    A bitmap of fixed size tells most other documents apart where they are read,
+    so few texts are taken apart again and none is shuffled; a join drops the rest.
+    """
+    spark = texts.sparkSession
+    wanted = written(members.join(keys.distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("id").alias("id")), "wanted-sets")
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    bucket, place = F.bitmap_bucket_number(mark + 1), F.bitmap_bit_position(mark + 1)  # these count from one
+    bitmaps = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    held = np.zeros(MARKS // 8, np.uint8)
+    for row in bitmaps.toLocalIterator():
+        held[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+    found = texts.select("id", "text", mark.alias("mark")).mapInArrow(
+        _sets(length, spark.sparkContext.broadcast(held)), "id long, set_key long, shingles array<long>"
+    )
+    return written(found.join(wanted, ["id", "set_key"], "left_semi").dropDuplicates(["set_key"]).drop("id"), "sets")
+
+
 def _linked(overlap: Column, size: Column, other: Column, percent: int) -> Column:
     """Whether the overlap is at least ``percent`` of the union, in whole numbers."""
     return (100 + percent) * overlap >= percent * (size + other)
@@ -215,10 +243,9 @@ def linked_documents(
         with_head.select(F.col("head").alias("a"), F.col("head_size").alias("a_size"), F.col("set_key").alias("b"), F.col("size").alias("b_size")).distinct(),
         "head-pairs",
     )
-    originals = members.groupBy("set_key").agg(F.min("id").alias("id"))
-    indexed = lists.select("set_key").distinct().join(originals, "set_key")
-    sets = written(texts.join(indexed, "id").select("set_key", "text").mapInArrow(_sets(length), "set_key long, shingles array<long>"), "sets")
-    answers = written(_overlaps(pairs, sets), "head-answers")
+    sizes = ["a", "a_size", "b", "b_size"]
+    ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b"))
+    answers = written(_overlaps(pairs, sets_of(ends, members, texts, length)), "head-answers")
     links = answers.where(_linked(F.col("overlap"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
     groups = connected_components(links)
 
@@ -240,10 +267,17 @@ def linked_documents(
     derived = F.coalesce(_linked(bound, F.col("size").cast("long"), F.col("s_size"), percent), F.lit(True))
     once = (F.col("s_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("s_set_key") < F.col("set_key")))
     rest = open_entries.join(strangers, "shingle").where(once & _possible("", "s_", percent) & derived)
-    further = rest.select(F.col("set_key").alias("a"), F.col("size").alias("a_size"), F.col("s_set_key").alias("b"), F.col("s_size").alias("b_size")).distinct()
-    answers = _overlaps(further, sets)
-    more = answers.where(_linked(F.col("overlap"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "set_key")
+    further = written(
+        rest.select(F.col("set_key").alias("a"), F.col("size").alias("a_size"), F.col("s_set_key").alias("b"), F.col("s_size").alias("b_size"))
+        .distinct().join(answers.select(*sizes).union(answers.select("b", "b_size", "a", "a_size")), sizes, "left_anti"),
+        "further-pairs",
+    )
+    if not further.isEmpty():
+        ends = further.select(F.col("a").alias("set_key")).union(further.select("b"))
+        answers = _overlaps(further, sets_of(ends, members, texts, length))
+        more = answers.where(_linked(F.col("overlap"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
+        groups = connected_components(links.union(more))
+    groups = groups.withColumnRenamed("node", "set_key")
 
     own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
     labelled_docs = members.join(groups, "set_key", "left").select("id", "n_shingles", own.alias("component"))
