@@ -196,8 +196,8 @@ def _partial_scores(shared, pair_weight: float):
             sums = [
                 np.bincount(doc, minlength=n),
                 np.bincount(doc[frequent & (least > 0)], minlength=n),
-                np.bincount(doc[frequent], np.log10(word[frequent]), n),
-                np.bincount(doc[settled], np.log10(mix[settled]), n),
+                np.bincount(doc[frequent], np.log10(word[frequent]), n).astype(float),
+                np.bincount(doc[settled], np.log10(mix[settled]), n).astype(float),
             ]
             empty = pa.nulls(n, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("id"), empty, empty, empty, *map(pa.array, sums)], names=names)
