@@ -118,12 +118,3 @@ def pack_list(df: DataFrame, cols: Iterable[str], name: str, cast: str | None =
         elif c not in members:
             out.append(col(c))
     return df.select(*out)
-
-
-def rename_lower(df: DataFrame) -> DataFrame:
-    """Lower-case every column name."""
-    return df.select(*[col(c).alias(c.lower()) for c in df.columns])
-
-
-def quoted(cols: Iterable[str]) -> list[str]:
-    return [quote(c) for c in cols]

@@ -29,14 +29,6 @@ from featurekit.session import materialize
 
 UNCHANGED, BINARY, ONE_HOT, FREQUENCY = "unchanged", "binary", "one_hot", "frequency"
 
-# Rare lists up to this size are applied as an IN list; longer ones by a join.
-ISIN_LIMIT = 1000
-# Rare tables up to this many rows are broadcast to the join; larger ones shuffle.
-BROADCAST_ROWS = 2_000_000
-# Count tables up to this many (column, level) rows are fitted on the driver in
-# one collect; larger vocabularies are fitted with distributed aggregates.
-SMALL_COUNT_ROWS = 200_000
-
 
 def encoder_for(level_count: int, max_one_hot: int = 5) -> str:
     """The encoder chosen for a column with ``level_count`` levels after the fill."""
@@ -62,7 +54,6 @@ class CategoryState:
     frequent_codes: dict[str, dict[str, float]]
     rare_codes: dict[str, float | None]
     rare_counts: dict[str, int]
-    rare_levels: dict[str, list[str] | None]
     encodings: DataFrame | None = None
     rare_label: str = "RARE"
     extra: dict = field(default_factory=dict)
@@ -130,6 +121,17 @@ def frequency_table(filled_counts: DataFrame, freq_cols: Sequence[str], rare_thr
     )
 
 
+def check_one_hot_names(columns: Sequence[str], levels: dict[str, list[str]]) -> None:
+    """Fail, naming the columns, when indicators would share a name with each other or with a column that stays."""
+    names = [c for c in columns if c not in levels] + [f"{c}_{level}" for c, own in levels.items() for level in own]
+    seen: dict[str, list[str]] = {}
+    for name in names:
+        seen.setdefault(name.lower(), []).append(name)
+    clashing = [name for same in seen.values() if len(same) > 1 for name in same]
+    if clashing:
+        raise ValueError(f"one-hot encoding gives columns with the same name, apart from case: {clashing}")
+
+
 def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rare_threshold: float = 0.02,
                    rare_label: str = "RARE", modes: dict[str, str | None] | None = None) -> CategoryState:
     """Fit modes, encoder choice, labels, levels and frequency codes on ``df``.
@@ -138,13 +140,7 @@ def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rar
     with training modes); otherwise the table's own modes are used.
     """
     cols = list(cols)
-    # One pass builds the count table; the size probe and the large-table fit
-    # both read the stored copy.
-    all_counts = materialize(stats.category_counts(df, cols))
-    head = all_counts.limit(SMALL_COUNT_ROWS + 1).collect()
-    if len(head) <= SMALL_COUNT_ROWS:
-        return fit_from_counts(df.sparkSession, head, cols, max_one_hot, rare_threshold, rare_label, modes)
-    own_modes, mode_counts, counts = fit_modes(df, cols, all_counts)
+    own_modes, mode_counts, counts = fit_modes(df, cols)
     use_modes = own_modes if modes is None else modes
     check_modes(use_modes, cols)
     if modes is None:
@@ -172,11 +168,11 @@ def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rar
             levels[r["column_name"]].append(r["category"])
         for c in small:
             levels[c] = sorted(levels[c])
+        check_one_hot_names(df.columns, {c: levels[c] for c in small if encoders[c] == ONE_HOT})
     freq_cols = [c for c in cols if encoders[c] == FREQUENCY]
     frequent_codes: dict[str, dict[str, float]] = {c: {} for c in freq_cols}
     rare_codes: dict[str, float | None] = {c: None for c in freq_cols}
     rare_counts: dict[str, int] = {c: 0 for c in freq_cols}
-    rare_levels: dict[str, list[str] | None] = {c: [] for c in freq_cols}
     encodings = None
     if freq_cols:
         encodings = materialize(frequency_table(filled, freq_cols, rare_threshold, rare_label))
@@ -191,14 +187,6 @@ def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rar
             rare_codes[r["column_name"]] = r["bucket"]
         for r in encodings.where(~F.col("is_rare")).select("column_name", "category", "frequency").collect():
             frequent_codes[r["column_name"]][r["category"]] = float(r["frequency"])
-        listable = [c for c in freq_cols if rare_counts[c] <= ISIN_LIMIT]
-        for c in freq_cols:
-            rare_levels[c] = [] if c in listable else None
-        if listable:
-            for r in encodings.where(F.col("is_rare") & F.col("column_name").isin(listable)).select(
-                "column_name", "category"
-            ).collect():
-                rare_levels[r["column_name"]].append(r["category"])
     return CategoryState(
         columns=cols,
         modes=use_modes,
@@ -209,84 +197,17 @@ def fit_categories(df: DataFrame, cols: Sequence[str], max_one_hot: int = 5, rar
         frequent_codes=frequent_codes,
         rare_codes=rare_codes,
         rare_counts=rare_counts,
-        rare_levels=rare_levels,
         encodings=encodings,
         rare_label=rare_label,
         extra={"counts": counts, "filled_counts": filled},
     )
 
 
-def fit_from_counts(spark, rows, cols: Sequence[str], max_one_hot: int, rare_threshold: float, rare_label: str,
-                    modes: dict[str, str | None] | None = None) -> CategoryState:
-    """The same fit as ``fit_categories`` from a collected, size-checked count table."""
-    by_col: dict[str, dict] = {c: {} for c in cols}
-    for r in rows:
-        by_col[r["column_name"]][r["category"]] = int(r["row_count"])
-    own_modes: dict[str, str | None] = {}
-    mode_counts: dict[str, int] = {}
-    for c in cols:
-        present = {k: v for k, v in by_col[c].items() if k is not None}
-        if present:
-            best = min(present.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
-            own_modes[c], mode_counts[c] = best[0], best[1]
-        else:
-            own_modes[c], mode_counts[c] = None, 0
-    use_modes = own_modes if modes is None else modes
-    check_modes(use_modes, cols)
-    level_counts, encoders, levels = {}, {}, {}
-    frequent_codes, rare_codes, rare_counts, rare_levels = {}, {}, {}, {}
-    enc_rows = []
-    for c in cols:
-        filled = {k: v for k, v in by_col[c].items() if k is not None}
-        nulls = by_col[c].get(None, 0)
-        if nulls:
-            filled[use_modes[c]] = filled.get(use_modes[c], 0) + nulls
-        level_counts[c] = len(filled)
-        encoders[c] = encoder_for(len(filled), max_one_hot)
-        if encoders[c] in (BINARY, ONE_HOT):
-            levels[c] = sorted(filled, key=lambda k: k.encode("utf-8"))
-        elif encoders[c] == FREQUENCY:
-            total = sum(filled.values())
-            rare = {k for k, v in filled.items() if v / total < rare_threshold}
-            bucket_rows = sum(v for k, v in filled.items() if k in rare or k == rare_label)
-            bucket = bucket_rows / total if any(k in rare or k == rare_label for k in filled) else None
-            frequent_codes[c] = {}
-            for k, v in filled.items():
-                in_bucket = k in rare or k == rare_label
-                code = bucket_rows / total if in_bucket else v / total
-                enc_rows.append((c, k, k in rare, code))
-                if k not in rare:
-                    frequent_codes[c][k] = code
-            rare_codes[c] = bucket
-            rare_counts[c] = len(rare)
-            rare_levels[c] = sorted(rare) if len(rare) <= ISIN_LIMIT else None
-    encodings = None
-    if frequent_codes:
-        encodings = spark.createDataFrame(
-            enc_rows, "column_name string, category string, is_rare boolean, frequency double"
-        )
-    return CategoryState(
-        columns=list(cols),
-        modes=use_modes,
-        mode_counts=mode_counts,
-        level_counts=level_counts,
-        encoders=encoders,
-        levels=levels,
-        frequent_codes=frequent_codes,
-        rare_codes=rare_codes,
-        rare_counts=rare_counts,
-        rare_levels=rare_levels,
-        encodings=encodings,
-        rare_label=rare_label,
-    )
-
-
 def state_from_encodings(encodings: DataFrame, rare_label: str = "RARE") -> CategoryState:
     """A frequency-only category state rebuilt from a stored code table.
 
     Frequent levels (at most ``1 / rare_threshold`` per column) and the bucket
-    code come to the driver; rare lists come too when short enough for an IN
-    list, else they stay in the table and are joined.
+    code come to the driver; rare levels stay in the table and are joined.
     """
     in_bucket = F.col("is_rare") | (F.col("category") == F.lit(rare_label))
     summary = encodings.groupBy("column_name").agg(
@@ -299,13 +220,6 @@ def state_from_encodings(encodings: DataFrame, rare_label: str = "RARE") -> Cate
     frequent: dict[str, dict[str, float]] = {c: {} for c in cols}
     for r in encodings.where(~F.col("is_rare")).select("column_name", "category", "frequency").collect():
         frequent[r["column_name"]][r["category"]] = float(r["frequency"])
-    listable = [c for c in cols if rare_counts[c] <= ISIN_LIMIT]
-    rare_levels: dict[str, list[str] | None] = {c: ([] if c in listable else None) for c in cols}
-    if listable:
-        for r in encodings.where(F.col("is_rare") & F.col("column_name").isin(listable)).select(
-            "column_name", "category"
-        ).collect():
-            rare_levels[r["column_name"]].append(r["category"])
     return CategoryState(
         columns=cols,
         modes={},
@@ -316,7 +230,6 @@ def state_from_encodings(encodings: DataFrame, rare_label: str = "RARE") -> Cate
         frequent_codes=frequent,
         rare_codes=rare_codes,
         rare_counts=rare_counts,
-        rare_levels=rare_levels,
         encodings=encodings,
         rare_label=rare_label,
     )
@@ -338,14 +251,13 @@ def one_hot_columns(c: str, levels: Sequence[str]) -> list[Column]:
     return [F.coalesce((x == F.lit(lv)).cast("long"), F.lit(0)).alias(f"{c}_{lv}") for lv in levels]
 
 
-def frequency_code(c: str, frequent: dict[str, float], rare_code: float | None, rare_levels,
-                   rare_label: str, all_seen: bool) -> Column:
+def frequency_code(c: str, frequent: dict[str, float], rare_code: float | None, rare_label: str,
+                   all_seen: bool) -> Column:
     """Frequency code of a value: its own share if frequent, the bucket's if rare.
 
     With ``all_seen`` (the table the codes were fitted on) every other value is
-    rare. Otherwise a value outside the frequent and rare lists was never seen
-    and gives missing; ``rare_levels`` is then a list, or None when the caller
-    has joined a ``__rare`` flag column instead.
+    rare. Otherwise ``join_rare_flags`` has marked the rare values, and others
+    were never seen and give missing.
     """
     x = col(c)
     expr = None
@@ -355,10 +267,8 @@ def frequency_code(c: str, frequent: dict[str, float], rare_code: float | None,
     if rare_code is not None:
         if all_seen:
             rare_cond = x.isNotNull()
-        elif rare_levels is None:
-            rare_cond = F.col("__rare_" + c).isNotNull() | (x == F.lit(rare_label))
         else:
-            rare_cond = x.isin(list(rare_levels) + [rare_label])
+            rare_cond = F.col("__rare_" + c).isNotNull() | (x == F.lit(rare_label))
         expr = F.when(rare_cond, F.lit(rare_code)) if expr is None else expr.when(rare_cond, F.lit(rare_code))
     if expr is None:
         return F.lit(None).cast("double")
@@ -366,21 +276,18 @@ def frequency_code(c: str, frequent: dict[str, float], rare_code: float | None,
 
 
 def join_rare_flags(df: DataFrame, state: CategoryState) -> DataFrame:
-    """Attach a ``__rare_<col>`` marker for columns whose rare list is too long to inline.
+    """Attach a ``__rare_<col>`` marker to rows whose value is a rare level of the fit.
 
-    Each column's rare table is broadcast when its row count is below
-    ``BROADCAST_ROWS`` and shuffled otherwise (adaptive execution splits skewed
-    partitions of the probe side).
+    Frequent values have a code already and are not looked up, so no key of the
+    join holds a large share of the rows.
     """
     for c in state.columns_with(FREQUENCY):
-        if state.rare_levels.get(c) is not None:
-            continue
         tab = state.encodings.where((F.col("column_name") == F.lit(c)) & F.col("is_rare")).select(
             F.col("category").alias("__k_" + c), F.lit(True).alias("__rare_" + c)
         )
-        if state.rare_counts[c] <= BROADCAST_ROWS:
-            tab = F.broadcast(tab)
-        df = df.join(tab, col(c) == F.col("__k_" + c), "left").drop("__k_" + c)
+        frequent = list(state.frequent_codes[c])
+        key = F.when(~col(c).isin(frequent), col(c)) if frequent else col(c)
+        df = df.join(tab, key == F.col("__k_" + c), "left").drop("__k_" + c)
     return df
 
 
@@ -404,7 +311,7 @@ def apply_categories(df: DataFrame, state: CategoryState, all_seen: bool,
         elif enc == FREQUENCY:
             out.append(
                 frequency_code(
-                    c, state.frequent_codes[c], state.rare_codes[c], state.rare_levels[c], state.rare_label, all_seen
+                    c, state.frequent_codes[c], state.rare_codes[c], state.rare_label, all_seen
                 ).alias(c)
             )
         elif c.startswith("__rare_"):

@@ -30,10 +30,7 @@ from featurekit.functions import col
 
 DEFAULT_ACCURACY = 10000
 # Bracket half-widths tried in turn, in units of the sketch's rank error 1/accuracy.
-_BRACKET_WIDTHS = (3.0, 30.0, 300.0, math.inf)
-# Bracket groups up to this many rows are ranked on the driver in one collect;
-# larger brackets are ranked with a window per target.
-SMALL_BRACKET_ROWS = 200_000
+_BRACKET_WIDTHS = (3.0, 30.0, 300.0)
 
 
 # --------------------------------------------------------------------------- long tables
@@ -207,80 +204,28 @@ def _approx_values(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accu
     return df.agg(*aggs).first()
 
 
-def _select_ranks(df: DataFrame, targets: Sequence[_Target], brackets: dict[int, tuple[float, float]],
-                  expected_groups: float):
+def _select_ranks(df: DataFrame, targets: Sequence[_Target], brackets: dict[int, tuple[float, float]]) -> dict:
     """Exact k-th and (k+1)-th values per target, from the rows inside each bracket.
 
-    ``expected_groups`` bounds the bracket groups from the sketch's rank error.
-    Brackets expected to be small are collected behind a size check; larger
-    ones, or a small estimate that turns out wrong, use the distributed
-    selection, which reads the input once.
+    One wide aggregate counts the rows below every bracket; after that only
+    values inside a bracket become rows of their own.
     """
-    structs = []
-    for t in targets:
-        lo, hi = brackets[t.tid]
-        structs.append(
-            F.struct(
-                F.lit(t.tid).alias("t"),
-                F.lit(t.k).cast("long").alias("k"),
-                col(t.column).cast("double").alias("v"),
-                F.lit(lo).cast("double").alias("lo"),
-                F.lit(hi).cast("double").alias("hi"),
-            )
-        )
-    exploded = df.select(F.inline(F.array(*structs)))
-    kept = exploded.where(F.col("v").isNotNull() & (F.col("v") <= F.col("hi")))
-    bucket = F.when(F.col("v") < F.col("lo"), F.lit(None).cast("double")).otherwise(F.col("v"))
-    grouped = kept.select("t", "k", bucket.alias("b")).groupBy("t", "k", "b").agg(F.count(F.lit(1)).alias("cnt"))
-    if expected_groups <= SMALL_BRACKET_ROWS:
-        head = grouped.limit(SMALL_BRACKET_ROWS + 1).collect()
-        if len(head) <= SMALL_BRACKET_ROWS:
-            return _ranks_from_rows(head)
-    below = grouped.where(F.col("b").isNull()).select("t", F.col("cnt").alias("n_below"))
-    inside = grouped.where(F.col("b").isNotNull())
-    w = Window.partitionBy("t").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = (
-        inside.withColumn("cum", F.sum("cnt").over(w))
-        .join(F.broadcast(below), "t", "left")
-        .withColumn("run", F.coalesce(F.col("n_below"), F.lit(0)) + F.col("cum"))
-    )
-    rows = (
-        run.groupBy("t")
-        .agg(
-            F.min(F.when(F.col("run") > F.col("k"), F.col("b"))).alias("vk"),
-            F.min(F.when(F.col("run") > F.col("k") + 1, F.col("b"))).alias("vk1"),
-            F.max(F.coalesce(F.col("n_below"), F.lit(0))).alias("nb"),
+    value = {t.tid: col(t.column).cast("double") for t in targets}
+    counts = df.agg(*[F.count_if(value[t.tid] < F.lit(brackets[t.tid][0])).alias(f"b{t.tid}") for t in targets]).first()
+    inside = [
+        F.when(
+            value[t.tid].between(*map(F.lit, brackets[t.tid])),
+            F.struct(F.lit(t.tid).alias("t"), F.lit(t.k - counts[f"b{t.tid}"]).cast("long").alias("k"), value[t.tid].alias("v")),
         )
-        .collect()
+        for t in targets
+    ]
+    grouped = df.select(F.inline(F.array_compact(F.array(*inside)))).groupBy("t", "k", "v").agg(F.count(F.lit(1)).alias("n"))
+    run = F.sum("n").over(Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = grouped.withColumn("run", run).groupBy("t").agg(
+        F.min(F.when(F.col("run") > F.col("k"), F.col("v"))).alias("vk"),
+        F.min(F.when(F.col("run") > F.col("k") + 1, F.col("v"))).alias("vk1"),
     )
-    found = {r["t"]: r for r in rows}
-    return found
-
-
-def _ranks_from_rows(rows) -> dict:
-    """The k-th and (k+1)-th values per target from collected bracket groups."""
-    by_t: dict[int, list] = {}
-    below: dict[int, int] = {}
-    ks: dict[int, int] = {}
-    for r in rows:
-        ks[r["t"]] = r["k"]
-        if r["b"] is None:
-            below[r["t"]] = below.get(r["t"], 0) + r["cnt"]
-        else:
-            by_t.setdefault(r["t"], []).append((r["b"], r["cnt"]))
-    found = {}
-    for t, k in ks.items():
-        nb = below.get(t, 0)
-        run, vk, vk1 = nb, None, None
-        for b, cnt in sorted(by_t.get(t, [])):
-            run += cnt
-            if vk is None and run > k:
-                vk = b
-            if run > k + 1:
-                vk1 = b
-                break
-        found[t] = {"vk": vk, "vk1": vk1, "nb": nb}
-    return found
+    return {r["t"]: {"vk": r["vk"], "vk1": r["vk1"], "nb": counts[f"b{r['t']}"]} for r in ranked.collect()}
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] | Mapping[str, Sequence[float]],
@@ -316,12 +261,9 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] |
     eps = 1.0 / accuracy
     pending = None
     for width in _BRACKET_WIDTHS:
-        if math.isinf(width):
-            qs = []
-        else:
-            qs = sorted({min(1.0, max(0.0, p + s * width * eps)) for p in probs for s in (-1.0, 1.0)})
+        qs = sorted({min(1.0, max(0.0, p + s * width * eps)) for p in probs for s in (-1.0, 1.0)})
         if pending is None:
-            row = _approx_values(df, cols, qs or [0.5], accuracy, extra_aggs)
+            row = _approx_values(df, cols, qs, accuracy, extra_aggs)
             if extra_out is not None:
                 extra_out.extend(row[f"x{j}"] for j in range(len(extra_aggs)))
             counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
@@ -335,7 +277,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] |
                     k, frac = _positions(counts[c], p)
                     targets.append(_Target(len(targets), c, p, counts[c], k, frac))
             approx = {c: dict(zip(qs, row[f"q{i}"] or [])) for i, c in enumerate(cols)}
-        elif qs:
+        else:
             sub = [c for c in dict.fromkeys(t.column for t in pending)]
             row = _approx_values(df, sub, qs, accuracy)
             approx = {c: dict(zip(qs, row[f"q{i}"] or [])) for i, c in enumerate(sub)}
@@ -344,16 +286,15 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] |
             return out
         brackets = {}
         for t in todo:
-            if math.isinf(width):
-                brackets[t.tid] = (-math.inf, math.inf)
-            else:
-                lo = approx[t.column][min(1.0, max(0.0, t.prob - width * eps))]
-                hi = approx[t.column][min(1.0, max(0.0, t.prob + width * eps))]
-                brackets[t.tid] = (float(lo), float(hi))
-        expected = 1.0 + sum(
-            t.n if math.isinf(width) else min(t.n, (2.0 * width + 2.0) * eps * t.n + 1.0) for t in todo
-        )
-        found = _select_ranks(df, todo, brackets, expected)
+            # Open where a sketch may miss: at either end, and around brackets too narrow for both neighbours.
+            low, high = t.prob - width * eps, t.prob + width * eps
+            if width * eps * t.n < 2:
+                low, high = 0.0, 1.0
+            brackets[t.tid] = (
+                float(approx[t.column][low]) if low > 0 else -math.inf,
+                float(approx[t.column][high]) if high < 1 else math.inf,
+            )
+        found = _select_ranks(df, todo, brackets)
         pending = []
         for t in todo:
             r = found.get(t.tid)
@@ -401,10 +342,3 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         vals = row[f"q{i}"]
         out[c] = {p: (None if vals is None else float(vals[j])) for j, p in enumerate(probs)}
     return out
-
-
-def counts_of(df: DataFrame, cols: Iterable[str]) -> dict[str, int]:
-    """Present-value count per column, in one scan."""
-    cols = list(cols)
-    row = df.agg(*[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    return {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}

@@ -119,7 +119,7 @@ def frequency_encode_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     items = [
         F.struct(
             F.lit(c).alias("column_name"),
-            frequency_code(c, st.frequent_codes[c], st.rare_codes[c], st.rare_levels[c], st.rare_label, True).alias(
+            frequency_code(c, st.frequent_codes[c], st.rare_codes[c], st.rare_label, True).alias(
                 "frequency"
             ),
         )
@@ -153,16 +153,15 @@ def load_frequency_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_encodings_long(df: DataFrame, encodings: DataFrame, cols) -> DataFrame:
     """(id, column_name, frequency) per row and encoded column; unseen levels give missing.
 
-    Frequent levels (the hot ones) are coded by literals; only rare levels are
-    looked up in the stored table, inlined as an IN list when short and joined
-    (broadcast when its checked size allows) when long.
+    Frequent levels (the hot ones) are coded by literals; only other values are
+    looked up in the stored table.
     """
     st = state_from_encodings(encodings, LOAN_SPEC.rare_label)
     with_flags = join_rare_flags(df, st)
     items = [
         F.struct(
             F.lit(c).alias("column_name"),
-            frequency_code(c, st.frequent_codes[c], st.rare_codes[c], st.rare_levels[c], st.rare_label, False).alias(
+            frequency_code(c, st.frequent_codes[c], st.rare_codes[c], st.rare_label, False).alias(
                 "frequency"
             ),
         )

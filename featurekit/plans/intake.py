@@ -15,7 +15,7 @@ from featurekit.operators.cleaning import pack_list
 from featurekit.plans.common import HOLDOUT, INTAKE, applications
 from featurekit.plans.selection import selection_job
 from featurekit.presets import DOCUMENT_FLAG_COLS
-from featurekit.sources.csv import csv_scan, csv_sink, field_count_mismatches, typed_records
+from featurekit.sources.csv import csv_scan, csv_sink, field_count_mismatches, parse_records, typed_records
 from featurekit.sources.scratch import scratch_dir
 from featurekit.sources.tables import read_table
 
@@ -40,7 +40,8 @@ def ingest_intake_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_truncated_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered records whose field count differs from their file's header."""
-    _, quarantine = parse_intake(intake_records(spark, base_dir))
+    data, _ = parse_records(intake_records(spark, base_dir))
+    quarantine = field_count_mismatches(data)
     return quarantine.select("file_name", "record_no", "field_count", "expected_count")
 
 
@@ -69,7 +70,7 @@ def holdout_csv_round_trip(spark: SparkSession, base_dir: str, work_dir: str | N
     hold = applications(spark, base_dir, HOLDOUT)
     path = work_dir or scratch_dir(spark, "csv-round-trip")
     csv_sink(hold, path)
-    back = csv_scan(spark, path, hold.schema, multiline=True)
+    back = csv_scan(spark, path, hold.schema, multiline=True, exact_text=True)
     return pack_list(back, DOCUMENT_FLAG_COLS, "flag_documents")
 
 

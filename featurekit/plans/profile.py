@@ -2,8 +2,7 @@
 numeric column, the total missing count and one exported JSON document.
 
 The level table stays distributed; only the exported document nests a
-column's levels into one value, so it refuses columns with more levels than
-``PROFILE_LEVEL_CAP`` instead of building one huge row.
+column's levels into one value.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from featurekit.operators.cleaning import columns_by_kind, string_columns
 from featurekit.plans.common import TRAIN, applications
 from featurekit.plans.sqltext import NUMERIC_COLS, TEXT_COLS, per_column
 
-PROFILE_LEVEL_CAP = 100_000
 MISSING_KEY = "NaN"
 
 
@@ -73,26 +71,16 @@ def numeric_missing_totals(df: DataFrame, cols) -> DataFrame:
     )
 
 
-def profile_entries(df: DataFrame, level_cap: int = PROFILE_LEVEL_CAP) -> DataFrame:
+def profile_entries(df: DataFrame) -> DataFrame:
     """(section, column_name, entry) with each entry a JSON object, as in the exported document."""
-    levels = categorical_levels(df)
-    # Checked per level row, before grouping, so an over-wide column fails
-    # before its entry is built and without a separate pass over the table.
-    too_wide = F.concat(
-        F.lit("text column "), F.col("column_name"), F.lit(" has "), F.col("num_categories").cast("string"),
-        F.lit(f" levels, above the profile document cap of {level_cap}"),
-    )
-    row_count = F.when(F.col("num_categories") > F.lit(level_cap), F.raise_error(too_wide).cast("long")).otherwise(
-        F.col("row_count")
-    )
     key = F.coalesce(F.col("category"), F.lit(MISSING_KEY))
+    # The text "NaN" and missing values share a key.
+    levels = categorical_levels(df).groupBy("column_name", key.alias("k")).agg(
+        F.sum("row_count").alias("count"), F.sum("proportion").alias("proportion"), F.max("num_categories").alias("num_categories")
+    )
     cat = levels.groupBy("column_name").agg(
         F.max("num_categories").alias("num_categories"),
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(key.alias("k"), F.struct(row_count.alias("count"), F.col("proportion")).alias("v"))
-            )
-        ).alias("categories"),
+        F.map_from_entries(F.collect_list(F.struct("k", F.struct("count", "proportion").alias("v")))).alias("categories"),
     )
     cat_entries = cat.select(
         F.lit("categorical_features").alias("section"),

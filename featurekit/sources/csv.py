@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurekit.functions import col
+from featurekit.session import materialize
 
 # Field texts read as missing: the empty field and the usual spreadsheet and
 # dataframe spellings of "not available".
@@ -24,10 +25,9 @@ NA_TOKENS: tuple[str, ...] = (
 
 # One field: a quoted run (quotes doubled inside) or anything up to the next comma.
 # Written as an unrolled loop so long fields never recurse in the regex engine.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# A comma is put before the record, so that every field, also an empty first one, starts with one.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Deliveries with up to this many files have their header table broadcast.
-HEADER_BROADCAST_FILES = 200_000
 NUMBER_PATTERN = r"(?i)^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?$|^[+-]?(?:inf|infinity)$"
 
 # The reader's null marker: an unquoted empty field is read as this text and
@@ -57,12 +57,13 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = False, infer: bool = True) -> DataFrame:
+             multiline: bool = False, infer: bool = True, exact_text: bool = False) -> DataFrame:
     """Read a headed CSV folder; columns are matched to ``schema`` by name.
 
     Fields are read as text first (Spark would apply a declared schema by
-    position), then cast by name. An unquoted empty field is missing, a quoted
-    empty field is the empty string. Without a schema, the missing-value tokens
+    position), then cast by name. An unquoted empty field is missing, and so are
+    the missing-value tokens; with ``exact_text``, text columns keep these and
+    a quoted empty field is the empty string. Without a schema, the missing-value tokens
     become missing and each column's type is inferred in one aggregate
     (integers, else numbers, else text; all-missing is double), unless
     ``infer`` is off.
@@ -93,7 +94,13 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return raw.select(*[col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(
+        *[
+            (col(f.name) if exact_text and isinstance(f.dataType, T.StringType) else null_tokens(col(f.name)))
+            .cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 # --------------------------------------------------------------------------- text records
@@ -101,7 +108,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def split_fields(text: Column) -> Column:
     """The fields of one CSV record as an array of strings, quotes removed."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -121,52 +128,29 @@ def parse_records(records: DataFrame, lower_names: bool = True) -> tuple[DataFra
 
     ``records`` has file_name, record_no and record_text; record 0 of each file
     is its header. Returns (data, headers): data has file_name, record_no,
-    record_text, fields and header; headers has file_name and header.
+    record_text, fields and header, which is null when the file's header is
+    absent; headers has file_name and header.
     """
     parsed = records.select("file_name", "record_no", "record_text", split_fields(F.col("record_text")).alias("fields"))
     headers = parsed.where(F.col("record_no") == 0).select(
         "file_name",
         (F.transform("fields", lambda f: F.lower(f)) if lower_names else F.col("fields")).alias("header"),
     )
-    # One header row per file: broadcast it when the file count is checked small,
-    # so a file holding most of the records does not skew a shuffle join.
-    small = headers.limit(HEADER_BROADCAST_FILES + 1).count() <= HEADER_BROADCAST_FILES
-    data = parsed.where(F.col("record_no") != 0).join(
-        F.broadcast(headers) if small else headers, "file_name", "inner"
-    )
-    return data, headers
+    return parsed.where(F.col("record_no") != 0).join(headers, "file_name", "left"), headers
 
 
-def header_layouts(headers: DataFrame, limit: int = 64) -> list[list[str]]:
-    """The distinct header layouts of a delivery (expected to be one, bounded by ``limit``)."""
-    rows = headers.select("header").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct CSV header layouts")
-    return [list(r["header"]) for r in rows]
-
-
-def field_columns(data: DataFrame, names: Sequence[str], layouts: list[list[str]]) -> list[Column]:
-    """One text column per header name, located positionally when all files share a layout."""
-    out = []
-    single = layouts[0] if len(layouts) == 1 else None
-    for name in names:
-        if single is not None:
-            idx = single.index(name) + 1 if name in single else None
-            val = F.try_element_at("fields", F.lit(idx)) if idx else F.lit(None).cast("string")
-        else:
-            pos = F.array_position("header", F.lit(name))
-            val = F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
-        out.append(null_tokens(val).alias(name))
-    return out
+def header_names(headers: DataFrame) -> list[str]:
+    """Every column name of a delivery once, by its first place in a header, however many layouts there are."""
+    places = headers.select(F.posexplode("header").alias("place", "name")).groupBy("name").agg(F.min("place").alias("place"))
+    return [r["name"] for r in places.orderBy("place", "name").collect()]
 
 
-def ordered_names(layouts: list[list[str]]) -> list[str]:
-    """Header names in first-seen order across layouts."""
-    seen: dict[str, None] = {}
-    for lay in sorted(layouts, key=len, reverse=True):
-        for n in lay:
-            seen.setdefault(n, None)
-    return list(seen)
+def field_columns(names: Sequence[str]) -> list[Column]:
+    """One text column per header name, found by its place in the header of the record's file."""
+    places = [F.array_position("header", F.lit(name)) for name in names]
+    return [
+        null_tokens(F.when(at > 0, F.try_element_at("fields", at.cast("int")))).alias(name) for name, at in zip(names, places)
+    ]
 
 
 def infer_types(df: DataFrame, cols: Sequence[str]) -> dict[str, T.DataType]:
@@ -201,31 +185,37 @@ def typed_records(records: DataFrame, schema: T.StructType | None = None) -> tup
     """Parse delivered CSV records into a typed table keyed by file_name and record_no.
 
     With ``schema`` the named columns are cast to its types (by header name);
-    otherwise types are inferred. Returns (typed, data) where ``data`` still holds
-    the raw fields for quarantine reports.
+    otherwise types are inferred. Records of files without a header are not in
+    the table. Returns (typed, data) where ``data`` still holds the raw fields
+    for quarantine reports, and in ``unparsable`` whether some present field does
+    not fit its declared type.
     """
     data, headers = parse_records(records)
-    layouts = header_layouts(headers)
-    names = ordered_names(layouts) if schema is None else [f.name for f in schema.fields]
-    text = data.select("file_name", "record_no", *field_columns(data, names, layouts))
-    types = infer_types(text, names) if schema is None else {f.name: f.dataType for f in schema.fields}
-    typed = text.select(
-        "file_name",
-        "record_no",
-        *[
-            (col(n) if isinstance(types[n], T.StringType) else col(n).try_cast(types[n])).alias(n)
-            for n in names
-        ],
-    )
+    if schema is None:
+        names = header_names(headers)
+        data = materialize(data.select("*", F.struct(*field_columns(names)).alias("text")))
+        types = infer_types(data.select("text.*"), names)
+    else:
+        names, types = [f.name for f in schema.fields], {f.name: f.dataType for f in schema.fields}
+        data = data.select("*", F.struct(*field_columns(names)).alias("text"))
+    text = {n: F.col("text").getField(n) for n in names}
+    value = {n: text[n] if isinstance(types[n], T.StringType) else text[n].try_cast(types[n]) for n in names}
+    lost = [text[n].isNotNull() & value[n].isNull() for n in names if not isinstance(types[n], T.StringType)]
+    data = data.withColumn("unparsable", F.coalesce(F.greatest(F.lit(False), F.lit(False), *lost), F.lit(False)))
+    typed = data.where(F.col("header").isNotNull()).select("file_name", "record_no", *[v.alias(n) for n, v in value.items()])
     return typed, data
 
 
 def field_count_mismatches(data: DataFrame) -> DataFrame:
-    """Data records whose field count differs from their file's header."""
+    """Data records to set aside: their field count differs from their file's header, the
+    header is absent (``expected_count`` is null), or a field does not fit its declared type.
+    """
+    unparsable = F.col("unparsable") if "unparsable" in data.columns else F.lit(False)
     return data.select(
         "file_name",
         "record_no",
         "record_text",
         F.size("fields").cast("long").alias("field_count"),
-        F.size("header").cast("long").alias("expected_count"),
-    ).where(F.col("field_count") != F.col("expected_count"))
+        F.when(F.col("header").isNotNull(), F.size("header")).cast("long").alias("expected_count"),
+            unparsable.alias("unparsable"),
+    ).where(F.col("expected_count").isNull() | (F.col("field_count") != F.col("expected_count")) | F.col("unparsable"))

@@ -61,7 +61,7 @@ def test_round_trip_keeps_strings_nulls_and_doubles(spark, tmp_out):
             (5, None, -0.0), (6, "Ärzte\nzweite Zeile", 123456789.123456789)]
     df = spark.createDataFrame(rows, "id long, s string, x double")
     csv_sink(df, tmp_out + "/rt")
-    back = csv_scan(spark, tmp_out + "/rt", df.schema, multiline=True)
+    back = csv_scan(spark, tmp_out + "/rt", df.schema, multiline=True, exact_text=True)
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
 
 
@@ -97,3 +97,20 @@ def test_enrichment_writes_table_and_preview(spark, small_dir, tmp_out):
     assert full.count() == enriched.count()
     ids = sorted(r[0] for r in enriched.select("sk_id_curr").collect())[:1000]
     assert sorted(r[0] for r in head.select("sk_id_curr").collect()) == ids
+
+
+def test_every_record_is_split_or_set_aside(spark):
+    """Made-up records: empty and quoted first fields, a file without header, a number that is none, and 70 layouts."""
+    from pyspark.sql import types as T
+
+    rows = [("a", 0, "X,Y,Z"), ("a", 1, ",a,b"), ("a", 2, ",,"), ("a", 3, '"q,1",,2'), ("a", 4, ",5"), ("lost", 1, "1,2,3")]
+    rows += [(f"f{i}", n, text) for i in range(70) for n, text in ((0, f"X,C{i}"), (1, f"{i},v"))]
+    df = spark.createDataFrame(rows, "file_name string, record_no long, record_text string")
+    typed, data = typed_records(df)
+    assert len(typed.columns) == 2 + 3 + 70
+    assert {r.record_no: (r.x, r.y, r.z) for r in typed.where("file_name = 'a'").collect()} == {
+        1: (None, "a", "b"), 2: (None, None, None), 3: ("q,1", None, "2"), 4: (None, "5", None)
+    }
+    assert {(r.file_name, r.record_no) for r in field_count_mismatches(data).collect()} == {("a", 4), ("lost", 1)}
+    _, data = typed_records(df.where("file_name = 'a'"), T.StructType([T.StructField("x", T.LongType())]))
+    assert {r.record_no for r in field_count_mismatches(data).collect()} == {3, 4}

@@ -64,12 +64,8 @@ def test_holdout_unseen_level_is_missing_rare_gets_bucket(spark):
     assert out[0] == 0.5 and out[1] == pytest.approx(0.02) and out[2] is None
 
 
-def test_holdout_with_joined_rare_table(spark, monkeypatch):
-    import featurekit.operators.encoding as enc
-
-    monkeypatch.setattr(enc, "ISIN_LIMIT", 0)
+def test_holdout_with_joined_rare_table(spark):
     st = fit_categories(table(spark, rare_case()), ["c"])
-    assert st.rare_levels["c"] is None
     hold = table(spark, ["a", "f", "z", "g"])
     out = [r["c"] for r in apply_categories(hold, st, all_seen=False).orderBy("id").collect()]
     assert out[0] == 0.5 and out[1] == pytest.approx(0.02) and out[2] is None and out[3] == pytest.approx(0.02)
@@ -103,28 +99,17 @@ def test_case_and_spaces_make_levels_distinct(spark):
     assert F is not None
 
 
-def test_driver_fit_equals_distributed_fit(spark, monkeypatch):
-    import featurekit.operators.encoding as enc
-
-    values = rare_case() + [None] * 7 + ["Healthcare", "healthcare ", "RARE", "a"]
-    df = spark.createDataFrame([(i, v, v if i % 3 else None) for i, v in enumerate(values)], "id long, c string, d string")
-    small = fit_categories(df, ["c", "d"])
-    monkeypatch.setattr(enc, "SMALL_COUNT_ROWS", 0)
-    big = fit_categories(df, ["c", "d"])
-    for field in ("modes", "mode_counts", "level_counts", "encoders", "levels", "frequent_codes", "rare_codes", "rare_counts"):
-        assert getattr(small, field) == getattr(big, field), field
-    assert {k: sorted(v) for k, v in small.rare_levels.items()} == {k: sorted(v) for k, v in big.rare_levels.items()}
-    a = sorted(map(tuple, small.encodings.collect()))
-    b = sorted(map(tuple, big.encodings.collect()))
-    assert a == b
+@pytest.mark.parametrize("rows", [[("a", 1), ("A", 2), ("b", 3)], [("x", 1), ("y", 2), ("z", 3)]])
+def test_one_hot_names_that_clash_are_an_error(spark, rows):
+    """Levels that differ by case only, and an indicator named like an existing column."""
+    df = spark.createDataFrame(rows, "c string, c_x long")
+    with pytest.raises(ValueError, match="c_a|c_x"):
+        fit_categories(df, ["c"])
 
 
-@pytest.mark.parametrize("isin_limit", [1000, 0])
-def test_long_holdout_codes_from_stored_table(spark, monkeypatch, isin_limit):
-    import featurekit.operators.encoding as enc
+def test_long_holdout_codes_from_stored_table(spark):
     from featurekit.plans.encoders import apply_encodings_long
 
-    monkeypatch.setattr(enc, "ISIN_LIMIT", isin_limit)
     st = fit_categories(table(spark, rare_case()), ["c"])
     hold = spark.createDataFrame([(1, "a"), (2, "f"), (3, "z"), (4, "RARE")], "sk_id_curr long, c string")
     out = {r["sk_id_curr"]: r["frequency"] for r in apply_encodings_long(hold, st.encodings, ["c"]).collect()}

@@ -86,13 +86,14 @@ def test_profile_document_is_valid_json(spark, small_dir, tmp_out):
     assert sum(v["count"] for v in gender["categories"].values()) == applications(spark, small_dir, TRAIN).count()
 
 
-def test_profile_refuses_columns_above_the_level_cap(spark):
-    # Three levels of "c" plus a missing one: four levels in all.
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "a")], "k long, c string")
-    ok = {r["column_name"]: r["entry"] for r in profile.profile_entries(df, level_cap=4).collect()}
-    assert '"num_categories":4' in ok["c"]
-    with pytest.raises(Exception, match="above the profile document cap"):
-        profile.profile_entries(df, level_cap=3).collect()
+def test_profile_holds_every_level_of_a_wide_column(spark):
+    import json
+
+    from featurekit.plans.profile import profile_entries
+
+    df = spark.range(100_001).selectExpr("cast(id as string) as c")
+    entry = json.loads(profile_entries(df).where("column_name = 'c'").first()["entry"])
+    assert entry["num_categories"] == len(entry["categories"]) == 100_001
 
 
 def test_dedup_packs_document_flags(spark, small_dir):
@@ -123,3 +124,27 @@ def test_intake_selection_job_writes_both_outputs(spark, small_dir, tmp_out):
     assert spark.read.option("header", True).csv(tmp_out + "/sel").count() == selected.count()
     q = spark.read.parquet(tmp_out + "/quar")
     assert "record_text" in q.columns
+
+
+def test_reloaded_state_keeps_a_custom_spec(spark, tmp_out):
+    """Made-up rows under placeholders and a suffix that differ from the defaults."""
+    from featurekit.presets import FeatureSpec
+
+    spec = FeatureSpec(id_cols=("id",), label_cols=(), sentinels={"a": (9,)}, indicator_suffix="_gone", clip_cols=(), ratios={})
+    df = spark.createDataFrame([(i, 9 if i % 2 else i, "xy"[i % 2]) for i in range(20)], "id long, a long, c string")
+    state = preprocess.fit_preprocess(df, spec)
+    preprocess.save_state(spark, state, tmp_out + "/custom")
+    again = preprocess.load_state(spark, tmp_out + "/custom")
+    assert again.spec == state.spec
+    a, b = (preprocess.transform_preprocess(df, s, fitted_on_this=True) for s in (state, again))
+    assert "a_gone" in a.columns and a.columns == b.columns and sorted(a.collect()) == sorted(b.collect())
+
+
+def test_profile_counts_missing_and_the_text_nan_together(spark):
+    import json
+
+    from featurekit.plans.profile import profile_entries
+
+    df = spark.createDataFrame([("NaN",), (None,), ("b",)], "c string")
+    entry = json.loads(profile_entries(df).where("column_name = 'c'").first()["entry"])
+    assert entry["categories"]["NaN"]["count"] == 2 and entry["categories"]["b"]["count"] == 1

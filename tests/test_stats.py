@@ -103,15 +103,16 @@ def test_results_survive_repartitioning(spark):
     assert ca == cb
 
 
-def test_window_and_driver_ranking_agree(spark, monkeypatch):
+def test_quantiles_with_many_ties_match_sorting(spark):
     rng = random.Random(11)
     rows = [(float(rng.randint(0, 50)), rng.random()) for _ in range(2000)]
-    df = spark.createDataFrame(rows, "a double, b double")
-    probs = [0.01, 0.5, 0.99]
-    small = stats.exact_quantiles(df, ["a", "b"], probs, accuracy=50)
-    monkeypatch.setattr(stats, "SMALL_BRACKET_ROWS", 0)
-    big = stats.exact_quantiles(df, ["a", "b"], probs, accuracy=50)
-    assert small == big
+    got = stats.exact_quantiles(spark.createDataFrame(rows, "a double, b double"), ["a", "b"], [0.0, 0.01, 0.5, 1.0], accuracy=50)
+    for i, c in enumerate("ab"):
+        values = sorted(r[i] for r in rows)
+        for p, found in got[c].items():
+            k, frac = divmod(p * (len(values) - 1), 1)
+            after = values[min(int(k) + 1, len(values) - 1)]
+            assert found == pytest.approx(values[int(k)] + (after - values[int(k)]) * frac)
 
 
 from hypothesis import given, settings
