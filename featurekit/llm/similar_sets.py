@@ -186,7 +186,8 @@ def sets_of(keys: DataFrame, members: DataFrame, texts: DataFrame, length: int)
     found = texts.select("id", "text", mark.alias("mark")).mapInArrow(
         _sets(length, spark.sparkContext.broadcast(held)), "id long, set_key long, shingles array<long>"
     )
-    return written(found.join(wanted, ["id", "set_key"], "left_semi").dropDuplicates(["set_key"]).drop("id"), "sets")
+    # Both steps go by set_key, so the sets are shuffled once.
+    return written(found.drop("id").dropDuplicates(["set_key"]).join(wanted, "set_key", "left_semi"), "sets")
 
 
 def _linked(overlap: Column, size: Column, other: Column, percent: int) -> Column:
