@@ -20,12 +20,14 @@ from featurekit.operators.relational import (
     left_enrich,
     payment_counts,
     payment_flags,
-    validate_unique_keys,
+    repeated_keys,
 )
 from featurekit.plans.common import BUREAU, HOLDOUT, PAYMENTS, TRAIN, applications, long_frame
-from featurekit.presets import HISTORY_COLS, ID_COL
+from featurekit.plans.selection import SELECT_APPLICATION_FEATURES_SQL, selection_job
+from featurekit.presets import HISTORY_COLS, ID_COL, LABEL_COL
 from featurekit.session import materialize
 from featurekit.sources.csv import csv_sink
+from featurekit.sources.scratch import scratch_dir
 from featurekit.sources.tables import read_table
 
 PREVIEW_ROWS = 1000
@@ -218,20 +220,14 @@ def history_aggregates(payments: DataFrame, bureau: DataFrame) -> tuple[DataFram
     return pay, bur
 
 
-def enrich(base: DataFrame, payments: DataFrame, bureau: DataFrame, key: str = ID_COL,
-           base_is_distinct: bool = False) -> DataFrame:
-    """Attach the three history aggregates to ``base`` and fill gaps with medians.
+def enrich_with(base: DataFrame, aggregates: tuple[DataFrame, DataFrame], key: str = ID_COL) -> DataFrame:
+    """Attach ready history aggregates to ``base`` and fill gaps with medians.
 
-    ``base`` must hold one row per key: it is checked unless the caller built it
-    with ``distinct``. The aggregates are grouped by the key, so they hold one
-    row per key by construction and are computed once, inside the join. The
-    medians are exact and taken over the base rows that have history, so
-    orphan history never moves them.
+    Every side must hold one row per key, which is checked before the join. The
+    medians are exact and taken over the base rows that have history, so orphan
+    history never moves them.
     """
-    if not base_is_distinct:
-        validate_unique_keys([("left side", base)], key)
-    pay, bur = payment_counts(payments), bureau_overdue(bureau)
-    joined = left_enrich(base, [pay, bur], key, validate=False)
+    joined = left_enrich(base, aggregates, key)
     joined = materialize(
         joined.select(*[col(c) for c in base.columns], *[col(c).cast("double").alias(c) for c in HISTORY_COLS])
     )
@@ -239,10 +235,36 @@ def enrich(base: DataFrame, payments: DataFrame, bureau: DataFrame, key: str = I
     return fill_with_values(joined, medians)
 
 
+def enrich(base: DataFrame, payments: DataFrame, bureau: DataFrame, key: str = ID_COL) -> DataFrame:
+    """Aggregate both history tables and attach them to ``base`` (see `enrich_with`)."""
+    return enrich_with(base, history_aggregates(payments, bureau), key)
+
+
 def enrich_ids(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     base = applications(spark, base_dir, table).select(ID_COL).distinct()
-    return enrich(base, read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU),
-                  base_is_distinct=True)
+    return enrich(base, read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU))
+
+
+def matrix_with_repeats_set_aside(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The selected training features with history, written; ids on several different rows are quarantined.
+
+    ``out_dir`` gets the matrix in ``matrix`` and all rows of rejected ids in
+    ``quarantine``, so every applicant is in exactly one of them. Returns the
+    matrix as written.
+    """
+    selected = materialize(dedup_rows(selection_job(applications(spark, base_dir, TRAIN))))
+    repeated = repeated_keys(selected, ID_COL).select(ID_COL)
+    selected.join(repeated, ID_COL, "left_semi").write.parquet(f"{out_dir}/quarantine")
+    base = selected.join(repeated, ID_COL, "left_anti")
+    enriched = enrich(base, read_table(spark, base_dir, PAYMENTS), read_table(spark, base_dir, BUREAU))
+    enriched.write.parquet(f"{out_dir}/matrix")
+    return spark.read.parquet(f"{out_dir}/matrix")
+
+
+def enrich_feature_matrix_repeated_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label and history of every applicant whose id is on one row of the training matrix."""
+    matrix = matrix_with_repeats_set_aside(spark, base_dir, scratch_dir(spark, "history-matrix"))
+    return matrix.select(ID_COL, F.col(LABEL_COL).cast("long").alias(LABEL_COL), *HISTORY_COLS)
 
 
 def enrich_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -332,6 +354,13 @@ ENRICH_TRAINING_HISTORY_SQL = _enrich_sql(TRAIN)
 ENRICH_HOLDOUT_HISTORY_SQL = _enrich_sql(HOLDOUT)
 PREVIEW_ENRICHED_ROWS_SQL = f"SELECT * FROM ({ENRICH_TRAINING_HISTORY_SQL}) e ORDER BY sk_id_curr LIMIT 1000"
 
+ENRICH_FEATURE_MATRIX_REPEATED_IDS_SQL = f"""
+WITH once AS (SELECT sk_id_curr, any_value(target) AS target FROM ({SELECT_APPLICATION_FEATURES_SQL.strip()}) s
+              GROUP BY sk_id_curr HAVING count(DISTINCT s) = 1)
+SELECT e.sk_id_curr, o.target, payment_delay_count, payment_diff_count, credit_day_overdue_sum
+FROM ({_enrich_sql("once")}) e JOIN once o USING (sk_id_curr)
+"""
+
 HISTORY_FILL_MEDIANS_SQL = """
 WITH base AS (SELECT DISTINCT sk_id_curr FROM loan_applications),
 pay AS (

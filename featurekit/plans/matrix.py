@@ -25,11 +25,12 @@ from featurekit.plans.preprocess import (
     PreprocessState,
     fit_and_clean,
     load_state,
+    preprocess_training_features,
     save_state,
     transform_cleaned,
     transform_preprocess,
 )
-from featurekit.plans.profile import profile_entries, write_profile_document
+from featurekit.plans.profile import profile_entries, total_missing_entry, write_profile_document
 from featurekit.plans.selection import selection_job
 from featurekit.presets import HISTORY_COLS, ID_COL
 from featurekit.session import materialize
@@ -119,16 +120,13 @@ def build_intake_feature_matrix(spark: SparkSession, base_dir: str, state_path:
     return apply_training_state(spark, base_dir, complete, state, history)
 
 
-def profile_processed_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile entries (levels, missing counts) of the preprocessed training features."""
-    from featurekit.plans.preprocess import preprocess_training_features
+def profile_processed_features(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Levels, missing counts and the total missing count of the preprocessed training features.
 
-    return profile_entries(preprocess_training_features(spark, base_dir))
-
-
-def run_profile_processed_features(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Profile the preprocessed training features and write the JSON document."""
-    entries = profile_processed_features(spark, base_dir)
-    write_profile_document(entries, out_path)
+    The profile is also written as one JSON document, to ``out_path`` or a new shared folder.
+    """
+    features = materialize(preprocess_training_features(spark, base_dir))
+    entries = materialize(profile_entries(features).unionByName(total_missing_entry(features)))
+    write_profile_document(entries, out_path or scratch_dir(spark, "feature-profile"))
     return entries
 

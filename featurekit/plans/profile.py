@@ -95,8 +95,16 @@ def profile_entries(df: DataFrame) -> DataFrame:
     return cat_entries.unionByName(num_entries)
 
 
+def total_missing_entry(df: DataFrame) -> DataFrame:
+    """The missing cells of all numeric columns together, as one more profile entry."""
+    return total_missing(df).select(
+        F.lit("total").alias("section"), F.lit("numeric_features").alias("column_name"),
+        F.to_json(F.struct("total_missing", "numeric_columns", "row_count")).alias("entry"),
+    )
+
+
 def write_profile_document(entries: DataFrame, path: str) -> None:
-    """Write the profile as one UTF-8 JSON file with the two sections as top-level keys."""
+    """Write the profile as one UTF-8 JSON file with the sections as top-level keys; ``total`` only where there is one."""
     member = F.concat(F.to_json(F.array("column_name")).substr(F.lit(2), F.length(F.to_json(F.array("column_name"))) - 2),
                       F.lit(":"), F.col("entry"))
     sections = entries.groupBy("section").agg(F.array_join(F.sort_array(F.collect_list(member)), ",").alias("body"))
@@ -106,7 +114,9 @@ def write_profile_document(entries: DataFrame, path: str) -> None:
             F.coalesce(F.max(F.when(F.col("section") == "categorical_features", F.col("body"))), F.lit("")),
             F.lit('},"numeric_features":{'),
             F.coalesce(F.max(F.when(F.col("section") == "numeric_features", F.col("body"))), F.lit("")),
-            F.lit("}}"),
+            F.lit("}"),
+            F.coalesce(F.max(F.when(F.col("section") == "total", F.concat(F.lit(',"total":{'), "body", F.lit("}")))), F.lit("")),
+            F.lit("}"),
         ).alias("value")
     )
     doc.coalesce(1).write.mode("overwrite").text(path)

@@ -86,6 +86,16 @@ def test_profile_document_is_valid_json(spark, small_dir, tmp_out):
     assert sum(v["count"] for v in gender["categories"].values()) == applications(spark, small_dir, TRAIN).count()
 
 
+def test_processed_features_are_exported_with_their_total(spark, small_dir, tmp_out):
+    import json
+
+    matrix.profile_processed_features(spark, small_dir, tmp_out + "/features")
+    doc = json.loads("".join(r["value"] for r in spark.read.text(tmp_out + "/features").collect()))
+    total = doc["total"]["numeric_features"]
+    assert total["numeric_columns"] == len(doc["numeric_features"]) > 0
+    assert total["total_missing"] == sum(e["nan_count"] for e in doc["numeric_features"].values())
+
+
 def test_profile_holds_every_level_of_a_wide_column(spark):
     import json
 

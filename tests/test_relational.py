@@ -3,7 +3,7 @@
 import pytest
 
 from featurekit.operators.relational import DuplicateKeyError, left_enrich, validate_one_to_one
-from featurekit.plans.history import enrich
+from featurekit.plans.history import enrich, enrich_with, matrix_with_repeats_set_aside
 
 
 def test_enrichment_hand_case(spark):
@@ -61,6 +61,22 @@ def test_enrichment_rejects_repeated_base_ids(spark):
         enrich(base, payments, bureau)
 
 
+def test_enrichment_rejects_repeated_ids_in_an_aggregate(spark):
+    base = spark.createDataFrame([(1,)], "sk_id_curr long")
+    pay = spark.createDataFrame([(1, 2, 3)], "sk_id_curr long, payment_delay_count long, payment_diff_count long")
+    bureau = spark.createDataFrame([(1, 4), (1, 5)], "sk_id_curr long, credit_day_overdue_sum long")
+    with pytest.raises(DuplicateKeyError, match="right side 2"):
+        enrich_with(base, (pay, bureau))
+
+
+def test_every_applicant_is_in_the_matrix_once_or_set_aside(spark, odd_dir, tmp_out):
+    matrix = matrix_with_repeats_set_aside(spark, odd_dir, tmp_out + "/history")
+    aside = {r[0] for r in spark.read.parquet(tmp_out + "/history/quarantine").select("sk_id_curr").collect()}
+    kept = [r[0] for r in matrix.select("sk_id_curr").collect()]
+    applicants = {r[0] for r in spark.read.parquet(f"{odd_dir}/loan_applications.parquet").select("sk_id_curr").collect()}
+    assert aside and len(kept) == len(set(kept)) and aside.isdisjoint(kept) and aside | set(kept) == applicants
+
+
 def test_hot_applicant_history_is_exact(spark):
     # One applicant holds a third of the payment rows; the partial aggregate must
     # give the same counts however the rows are partitioned.
