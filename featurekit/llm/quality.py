@@ -44,7 +44,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     if n >= 3:
         doc = np.repeat(np.arange(len(sizes)), sizes)
         at = np.flatnonzero(doc[2:] == doc[:-2])
-        keys = run_hashes(words.codes.astype(np.uint64) + np.uint64(1), 3)[at] + mixed(doc[at].astype(np.uint64) + np.uint64(1))
+        keys = run_hashes(mixed(words.codes.astype(np.uint64) + np.uint64(1)), 3)[at] + mixed(doc[at].astype(np.uint64) + np.uint64(1))
         _, place, found = np.unique(keys, return_inverse=True, return_counts=True)
         at = at[found[place] > 1]
         for k in range(3):

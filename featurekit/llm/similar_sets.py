@@ -24,35 +24,51 @@ from pyspark.sql import functions as F
 
 from featurekit.llm.components import connected_components
 from featurekit.llm.tables import written
-from featurekit.llm.words import mixed, run_hashes, split_words, text_batches, word_hashes
+from featurekit.llm.words import hashed_words, mixed, run_hashes, text_batches
 from featurekit.sources.tables import read_table
 
-#: Counters over which the occurrences of all shingles are spread to order them by rarity.
-COUNTERS = 1 << 18
+#: Counters over which the occurrences of all shingles are spread to order them by rarity, and how many a row holds.
+COUNTERS, BLOCK = 1 << 18, 1 << 12
 
 #: Entries of an index list that one task sorts together; longer lists are split.
 LIST_PART = 20_000
 
+#: Index entries that one group of lists should hold, and the least number of groups.
+GROUP_ENTRIES, LEAST_GROUPS = 1_000_000, 1024
+
+#: Bits that bound from above how many shingles two sets share.
+PARITY_BITS = 1024
+
 #: Bits that tell apart documents whose sets are needed.
 MARKS = 1 << 24
 
-SUMMARY = "id long, n_shingles long, set_key long, counter int, occurrences long"
-ENTRY = "shingle long, part int, set_key long, size int, position int, split boolean"
+SUMMARY = "id long, n_shingles long, set_key long, parities array<long>, block int, occurrences array<long>"
+ENTRIES = "lists int, shingle array<long>, part array<int>, set_key array<long>, size array<int>, position array<int>"
+LISTED = "shingle long, set_key long, size int, position int, head long, head_size int, head_position int"
+
+
+def _ordered(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order by document and value. One sort of joined upper bits will do unless they are equal for different values."""
+    key = (doc.astype(np.uint64) << np.uint64(48)) | (values >> np.uint64(16))
+    order = np.argsort(key)
+    same = key[order[1:]] == key[order[:-1]]
+    if doc.max(initial=0) >> 16 or np.any(same & (values[order[1:]] != values[order[:-1]])):
+        return np.lexsort((values, doc))
+    return order
 
 
 def _shingles(texts: pa.StringArray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text in order of their hash, and where each text starts. Shorter texts are one shingle."""
-    words = split_words(texts)
-    hashes = word_hashes(words.distinct)[words.codes]
-    runs, sizes = run_hashes(hashes, length), np.diff(words.starts)
+    hashes, begins = hashed_words(texts)
+    runs, sizes = run_hashes(hashes, length), np.diff(begins)
     full = np.maximum(sizes - length + 1, 0)
     doc = np.repeat(np.arange(len(sizes)), full)
-    runs = runs[np.repeat(words.starts[:-1] - (np.cumsum(full) - full), full) + np.arange(len(doc))] if len(doc) else runs[:0]
+    runs = runs[np.repeat(begins[:-1] - (np.cumsum(full) - full), full) + np.arange(len(doc))] if len(doc) else runs[:0]
     short = np.flatnonzero((sizes > 0) & (sizes < length))
     if len(short):
-        whole = [run_hashes(hashes[words.starts[i] : words.starts[i + 1]], sizes[i])[0] + np.uint64(sizes[i]) for i in short]
+        whole = [run_hashes(hashes[begins[i] : begins[i + 1]], sizes[i])[0] + np.uint64(sizes[i]) for i in short]
         runs, doc = np.concatenate([runs, np.array(whole, np.uint64)]), np.concatenate([doc, short])
-    order = np.lexsort((runs, doc))
+    order = _ordered(doc, runs)
     runs, doc = runs[order], doc[order]
     new = np.ones(len(doc), bool)
     new[1:] = (runs[1:] != runs[:-1]) | (doc[1:] != doc[:-1])
@@ -67,6 +83,15 @@ def _set_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return mixed(sums + np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
+def _parities(shingles: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls on each of `PARITY_BITS` bits, as an array of longs."""
+    n = len(starts) - 1
+    doc = np.repeat(np.arange(n), np.diff(starts))
+    fallen = np.bincount(doc * PARITY_BITS + (shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=n * PARITY_BITS)
+    longs = np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(longs))
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(46)).astype(np.int64)
 
@@ -74,16 +99,17 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 def _summaries(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        names = ["id", "n_shingles", "set_key", "counter", "occurrences"]
+        names = ["id", "n_shingles", "set_key", "parities", "block", "occurrences"]
         for batch in text_batches(batches):
             shingles, starts = _shingles(batch.column("text"), length)
             counts += np.bincount(_counter(shingles), minlength=COUNTERS)
             n = batch.num_rows
-            own = [batch.column("id"), pa.array(np.diff(starts)), pa.array(_set_keys(shingles, starts))]
-            yield pa.RecordBatch.from_arrays([*own, pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64())], names=names)
-        used = np.flatnonzero(counts)
-        empty = [pa.nulls(len(used), pa.int64())] * 3
-        yield pa.RecordBatch.from_arrays([*empty, pa.array(used.astype(np.int32)), pa.array(counts[used])], names=names)
+            own = [batch.column("id"), pa.array(np.diff(starts)), pa.array(_set_keys(shingles, starts)), _parities(shingles, starts)]
+            yield pa.RecordBatch.from_arrays([*own, pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.int64()))], names=names)
+        blocks = COUNTERS // BLOCK
+        empty = [*[pa.nulls(blocks, pa.int64())] * 3, pa.nulls(blocks, pa.list_(pa.int64()))]
+        held = pa.ListArray.from_arrays(pa.array(np.arange(blocks + 1, dtype=np.int32) * BLOCK), pa.array(counts))
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(np.arange(blocks, dtype=np.int32)), held], names=names)
 
     return run
 
@@ -93,65 +119,58 @@ def _least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
     return (percent * size + 99) // 100
 
 
-def _prefixes(shared, length: int, percent: int):
+def _prefixes(shared, length: int, percent: int, groups: int):
+    """Index entries of the rarest shingles of each set: a row for each group of lists that a batch has entries of."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         occurrences = shared.value
+        rank = np.empty(COUNTERS, np.uint64)
+        rank[np.argsort(occurrences, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
+        # A counter has its share of all rare shingles besides a frequent one.
+        parts_of = 1 + np.maximum(occurrences - int(np.median(occurrences)), 0) // LIST_PART
         for batch in text_batches(batches):
             shingles, starts = _shingles(batch.column("text"), length)
             keys, sizes = _set_keys(shingles, starts), np.diff(starts)
             _, once = np.unique(keys, return_index=True)  # equal sets have equal entries
             wanted = np.zeros(len(keys), bool)
             wanted[once] = True
-            counts = occurrences[_counter(shingles)]
             doc = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((shingles, counts, doc))
+            rarity = (rank[_counter(shingles)] << np.uint64(46)) | (shingles & np.uint64((1 << 46) - 1))
+            order = _ordered(doc, rarity)
             position = np.arange(len(doc)) - starts[doc]
             keep = wanted[doc] & (position <= (sizes - _least_overlap(sizes, percent))[doc])
-            picked, doc, position = order[keep], doc[keep], position[keep]
-            parts = 1 + counts[picked] // LIST_PART
-            columns = [
-                pa.array(shingles[picked].view(np.int64)), pa.array((keys[doc] % parts).astype(np.int32)), pa.array(keys[doc]),
-                pa.array(sizes[doc].astype(np.int32)), pa.array(position.astype(np.int32)), pa.array(parts > 1),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "part", "set_key", "size", "position", "split"])
+            picked, doc, position = shingles[order[keep]], doc[keep], position[keep]
+            parts = parts_of[_counter(picked)]
+            part = np.where(parts > 1, 1 + keys[doc] % parts, 0)  # 0: the list is whole
+            group = (mixed(picked + part.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            used, first = np.unique(group[order], return_index=True)
+            offsets = pa.array(np.append(first, len(group)).astype(np.int32))
+            columns = [picked.view(np.int64), part.astype(np.int32), keys[doc], sizes[doc].astype(np.int32), position.astype(np.int32)]
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used.astype(np.int32)), *lists], names=["lists", "shingle", "part", "set_key", "size", "position"]
+            )
 
     return run
 
 
-def _with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries of sorted lists beside the first entry of their list; lists of one set are dropped unless they were split."""
-    names = ["shingle", "part", "set_key", "size", "position", "split"]
-    held = None  # the last list so far, of which more may follow: its head, and whether that was given out
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in names}
-        waiting = held is not None and not held["given"]
-        if held is not None:  # put the head in front, so that its list goes on
-            columns = {n: np.concatenate([[held[n]], c]).astype(c.dtype) for n, c in columns.items()}
-        n = len(columns["shingle"])
-        new = np.ones(n, bool)
-        new[1:] = (np.diff(columns["shingle"]) != 0) | (np.diff(columns["part"]) != 0)
-        first = np.flatnonzero(new)
-        head = first[np.cumsum(new) - 1]
-        several = np.zeros(n, bool)
-        several[head[columns["set_key"] != columns["set_key"][head]]] = True
-        out = several[head] | columns["split"]
-        repeated = np.zeros(n, bool)  # equal sets from different batches lie side by side
-        repeated[1:] = ~new[1:] & (np.diff(columns["set_key"]) == 0)
-        out &= ~repeated
-        if held is not None and not waiting:
-            out[0] = False
-        last = first[-1]
-        given = bool(out[last]) or (last == 0 and held is not None and held["given"])
-        held = {name: columns[name][last] for name in names} | {"given": given}
-        if not given:
-            out[last] = False
-        at, top = np.flatnonzero(out), head[out]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[c][i]) for c, i in (("shingle", at), ("set_key", at), ("size", at), ("position", at), ("set_key", top), ("size", top), ("position", top))],
-            names=["shingle", "set_key", "size", "position", "head", "head_size", "head_position"],
-        )
+def _with_heads(entries: pa.Table) -> pa.Table:
+    """The entries of a group of lists beside the first of their list; lists of one set are dropped unless they are part of a longer one."""
+    names = ["shingle", "part", "set_key", "size", "position"]
+    columns = {n: np.concatenate([c.flatten().to_numpy() for c in entries[n].chunks]) for n in names}
+    order = np.lexsort([columns[n] for n in ("set_key", "position", "part", "shingle")])
+    columns = {n: c[order] for n, c in columns.items()}
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(columns["shingle"]) != 0) | (np.diff(columns["part"]) != 0)
+    once = new.copy()  # equal sets from different batches lie side by side
+    once[1:] |= np.diff(columns["set_key"]) != 0
+    columns, first = {n: c[once] for n, c in columns.items()}, np.flatnonzero(new[once])
+    sizes = np.diff(np.append(first, once.sum()))
+    head = np.repeat(first, sizes)
+    at = np.flatnonzero((np.repeat(sizes, sizes) > 1) | (columns["part"] > 0))
+    own = {n: columns[n][at] for n in ("shingle", "set_key", "size", "position")}
+    return pa.table(own | {"head": columns["set_key"][head[at]]} | {f"head_{n}": columns[n][head[at]] for n in ("size", "position")})
 
 
 def _sets(length: int, wanted):
@@ -201,6 +220,16 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return _linked(F.least(*left).cast("long"), F.col(f"{a}size").cast("long"), F.col(f"{b}size"), percent)
 
 
+def _close(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, a_size, b, b_size) without those whose parities differ in more bits than linked sets have shingles of their own."""
+    both = pairs.join(signs.select(F.col("set_key").alias("b"), F.col("parities").alias("b_parities")), "b").join(
+        signs.select(F.col("set_key").alias("a"), F.col("parities").alias("a_parities")), "a"
+    )
+    apart = F.aggregate(F.zip_with("a_parities", "b_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    size = F.col("a_size").cast("long") + F.col("b_size")
+    return both.where(_linked(F.floor((size - apart) / 2), F.col("a_size").cast("long"), F.col("b_size"), percent)).select(*pairs.columns)
+
+
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, a_size, b, b_size) with the number of shingles that both have."""
     of_b = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("b_shingles"))
@@ -227,31 +256,28 @@ def linked_documents(
     texts = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).where("id is not null")
     summary = written(texts.mapInArrow(_summaries(length), SUMMARY), "set-summaries")
     members = summary.where("id is not null").select("id", "n_shingles", "set_key")
+    signs = written(summary.where("n_shingles > 0").select("set_key", "parities").dropDuplicates(["set_key"]), "parities")
     occurrences = np.zeros(COUNTERS, np.int64)
-    for row in summary.where("counter is not null").groupBy("counter").agg(F.sum("occurrences").alias("n")).toLocalIterator():
+    counted = summary.where("block is not null").select("block", F.posexplode("occurrences").alias("place", "n")).where("n > 0")
+    for row in counted.groupBy((F.col("block") * BLOCK + F.col("place")).alias("counter")).agg(F.sum("n").alias("n")).toLocalIterator():
         occurrences[row.counter] = row.n
 
     shared = spark.sparkContext.broadcast(occurrences)
-    entries = texts.mapInArrow(_prefixes(shared, length, percent), ENTRY)
-    by_list = entries.repartition("shingle", "part").sortWithinPartitions("shingle", "part", "position", "set_key")
-    lists = written(
-        by_list.mapInArrow(_with_heads, "shingle long, set_key long, size int, position int, head long, head_size int, head_position int"),
-        "index-lists",
-    )
+    groups = max(LEAST_GROUPS, int(occurrences.sum()) * (100 - percent) // 100 // GROUP_ENTRIES)
+    entries = texts.mapInArrow(_prefixes(shared, length, percent, groups), ENTRIES)
+    lists = written(entries.groupBy("lists").applyInArrow(_with_heads, LISTED), "index-lists")
 
     with_head = lists.where("set_key != head").where(_possible("", "head_", percent))
-    pairs = written(
-        with_head.select(F.col("head").alias("a"), F.col("head_size").alias("a_size"), F.col("set_key").alias("b"), F.col("size").alias("b_size")).distinct(),
-        "head-pairs",
-    )
+    pairs = with_head.select(F.col("head").alias("a"), F.col("head_size").alias("a_size"), F.col("set_key").alias("b"), F.col("size").alias("b_size"))
+    pairs = written(_close(pairs.distinct(), signs, percent), "head-pairs")
     sizes = ["a", "a_size", "b", "b_size"]
     ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b"))
     answers = written(_overlaps(pairs, sets_of(ends, members, texts, length)), "head-answers")
     links = answers.where(_linked(F.col("overlap"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
-    groups = connected_components(links)
+    linked = connected_components(links)
 
     known = answers.select(F.col("a").alias("head"), F.col("b").alias("set_key"), "overlap")
-    labelled = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").join(known, ["head", "set_key"], "left")
+    labelled = lists.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").join(known, ["head", "set_key"], "left")
     labelled = written(
         labelled.select(
             "shingle", "set_key", "size", "position", "head", F.coalesce("component", "set_key").alias("component"),
@@ -268,20 +294,18 @@ def linked_documents(
     derived = F.coalesce(_linked(bound, F.col("size").cast("long"), F.col("s_size"), percent), F.lit(True))
     once = (F.col("s_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("s_set_key") < F.col("set_key")))
     rest = open_entries.join(strangers, "shingle").where(once & _possible("", "s_", percent) & derived)
-    further = written(
-        rest.select(F.col("set_key").alias("a"), F.col("size").alias("a_size"), F.col("s_set_key").alias("b"), F.col("s_size").alias("b_size"))
-        .distinct().join(answers.select(*sizes).union(answers.select("b", "b_size", "a", "a_size")), sizes, "left_anti"),
-        "further-pairs",
-    )
+    rest = rest.select(F.col("set_key").alias("a"), F.col("size").alias("a_size"), F.col("s_set_key").alias("b"), F.col("s_size").alias("b_size"))
+    answered = answers.select(*sizes).union(answers.select("b", "b_size", "a", "a_size"))
+    further = written(_close(rest.distinct().join(answered, sizes, "left_anti"), signs, percent), "further-pairs")
     if not further.isEmpty():
         ends = further.select(F.col("a").alias("set_key")).union(further.select("b"))
         answers = _overlaps(further, sets_of(ends, members, texts, length))
         more = answers.where(_linked(F.col("overlap"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
-        groups = connected_components(links.union(more))
-    groups = groups.withColumnRenamed("node", "set_key")
+        linked = connected_components(links.union(more))
+    linked = linked.withColumnRenamed("node", "set_key")
 
     own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
-    labelled_docs = members.join(groups, "set_key", "left").select("id", "n_shingles", own.alias("component"))
+    labelled_docs = members.join(linked, "set_key", "left").select("id", "n_shingles", own.alias("component"))
     least = labelled_docs.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return labelled_docs.join(least, "component", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")

@@ -13,6 +13,9 @@ import xxhash
 #: Text bytes handled at once, which bounds the memory of a task.
 BATCH_BYTES = 8 << 20
 
+#: Longest word, in bytes, that is hashed together with others.
+LONG_WORD = 64
+
 
 class Words(NamedTuple):
     """Words of several texts: text ``i`` has ``codes[starts[i]:starts[i + 1]]``, which index ``distinct``."""
@@ -82,10 +85,33 @@ def expanded(values: np.ndarray, first: np.ndarray, sizes: np.ndarray, codes: np
     return values[np.repeat(first[codes] - ends[:-1], n) + np.arange(ends[-1])], ends
 
 
-def word_hashes(distinct: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every process."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w) for w in distinct.to_pylist()), np.uint64, len(distinct))
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process. Words are read eight bytes at a time, very long ones singly."""
+    data, starts = text_bytes(words)
+    sizes = np.diff(starts)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))
+    out = sizes.astype(np.uint64)
+    at = np.flatnonzero(sizes <= LONG_WORD)
+    for done in range(0, LONG_WORD, 8):
+        left = sizes[at] - done
+        unused = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        out[at] = mixed(out[at] * np.uint64(0x9E3779B97F4A7C15) + (eight[starts[at] + done] << unused))
+        at = at[left > 8]
+        if not len(at):
+            break
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        out[i] = xxhash.xxh3_64_intdigest(data[starts[i] : starts[i + 1]])
+    return out
+
+
+def hashed_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, A-Z in lower case, and where each text starts (with the end as last entry)."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = lists.flatten()
+    starts = lists.offsets.to_numpy().astype(np.int64)
+    full = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0  # white space at either end leaves empty ones
+    return word_hashes(words)[full], np.concatenate([[0], np.cumsum(full)])[starts - starts[0]]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -96,11 +122,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` neighbours, in order."""
+    """A hash of every run of ``length`` neighbours, in order. ``hashes`` must be spread over the whole range."""
     n = len(hashes) - length + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    out = mixed(hashes[:n])
+    out = hashes[:n]
     for k in range(1, length):
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : n + k])
-    return out
+        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : n + k]
+    return mixed(out)
