@@ -276,13 +276,26 @@ def linked_documents(
     links = answers.where(_linked(F.col("overlap"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
     linked = connected_components(links)
 
+    # A set needs further answers only in lists that hold sets of several components. Few pairs of a set and
+    # its head stand for many entries, so components are looked up for those, and most lists are left out unread.
     known = answers.select(F.col("a").alias("head"), F.col("b").alias("set_key"), "overlap")
-    labelled = lists.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").join(known, ["head", "set_key"], "left")
-    labelled = written(
-        labelled.select(
-            "shingle", "set_key", "size", "position", "head", F.coalesce("component", "set_key").alias("component"),
-            F.when(F.col("head") == F.col("set_key"), F.col("size").cast("long")).otherwise(F.col("overlap")).alias("overlap"),
+    heads = lists.select("head", "set_key").distinct().join(known, ["head", "set_key"], "left")
+    heads = heads.join(linked.select(F.col("node").alias("set_key"), "component"), "set_key", "left")
+    heads = heads.join(linked.select(F.col("node").alias("head"), F.col("component").alias("head_component")), "head", "left")
+    heads = written(
+        heads.select(
+            "head", "set_key", F.coalesce("component", "set_key").alias("component"), F.coalesce("head_component", "head").alias("head_component"),
+            "overlap",
         ),
+        "heads",
+    )
+    apart = heads.where("component != head_component").select("head", "set_key")
+    in_parts = lists.where("set_key = head").groupBy("shingle").count().where("count > 1").select("shingle")
+    open_lists = lists.select("shingle", "head", "set_key").join(apart, ["head", "set_key"], "left_semi").select("shingle").union(in_parts).distinct()
+    labelled = written(
+        lists.select("shingle", "set_key", "size", "position", "head").join(open_lists, "shingle", "left_semi")
+        .join(heads.drop("head_component"), ["head", "set_key"])
+        .withColumn("overlap", F.when(F.col("head") == F.col("set_key"), F.col("size").cast("long")).otherwise(F.col("overlap"))),
         "labelled-lists",
     )
     mixed_lists = labelled.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main != other")
