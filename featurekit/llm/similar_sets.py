@@ -36,7 +36,7 @@ LIST_PART = 20_000
 #: Index entries that one group of lists should hold, and the least number of groups.
 GROUP_ENTRIES, LEAST_GROUPS = 1_000_000, 1024
 
-#: Bits that bound from above how many shingles two sets share.
+#: Least number of bits that bound from above how many shingles two sets share; larger sets have a bit or two for each shingle.
 PARITY_BITS = 1024
 
 #: Bits that tell apart documents whose sets are needed.
@@ -84,12 +84,13 @@ def _set_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _parities(shingles: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """For each set, whether an odd number of its shingles falls on each of `PARITY_BITS` bits, as an array of longs."""
-    n = len(starts) - 1
-    doc = np.repeat(np.arange(n), np.diff(starts))
-    fallen = np.bincount(doc * PARITY_BITS + (shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=n * PARITY_BITS)
-    longs = np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(longs))
+    """For each set, whether an odd number of its shingles falls on each of its bits, as an array of longs."""
+    sizes = np.diff(starts)
+    widths = np.maximum(PARITY_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    first = np.concatenate([[0], np.cumsum(widths)])
+    places = np.repeat(first[:-1], sizes) + (shingles & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    longs = np.packbits((np.bincount(places, minlength=first[-1]) & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array((first // 64).astype(np.int32)), pa.array(longs))
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -220,12 +221,21 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return _linked(F.least(*left).cast("long"), F.col(f"{a}size").cast("long"), F.col(f"{b}size"), percent)
 
 
+def _folded(parities: Column, length: Column) -> Column:
+    """Parities over fewer bits: a bit of the result stands for all that lie ``length`` longs apart."""
+    parts = F.sequence(F.lit(0), (F.size(parities) / length).cast("int") - 1)
+    none = F.array_repeat(F.lit(0).cast("long"), length)
+    return F.aggregate(parts, none, lambda held, i: F.zip_with(held, F.slice(parities, i * length + 1, length), lambda x, y: x.bitwiseXOR(y)))
+
+
 def _close(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, a_size, b, b_size) without those whose parities differ in more bits than linked sets have shingles of their own."""
     both = pairs.join(signs.select(F.col("set_key").alias("b"), F.col("parities").alias("b_parities")), "b").join(
         signs.select(F.col("set_key").alias("a"), F.col("parities").alias("a_parities")), "a"
     )
-    apart = F.aggregate(F.zip_with("a_parities", "b_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    length = F.least(F.size("a_parities"), F.size("b_parities"))
+    folded = [_folded(F.col(c), length) for c in ("a_parities", "b_parities")]
+    apart = F.aggregate(F.zip_with(*folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
     size = F.col("a_size").cast("long") + F.col("b_size")
     return both.where(_linked(F.floor((size - apart) / 2), F.col("a_size").cast("long"), F.col("b_size"), percent)).select(*pairs.columns)
 
