@@ -3,10 +3,10 @@
 The filter holds word and word-pair counts of the whole training corpus,
 rounded down to powers of two: a gram with a count of level j was put in once
 for each level up to j, and probing level after level until one is missing
-gives its count back. Its size is fixed, so it can be sent to every worker
-however large the corpus is. Exact counts of single words never leave the
-cluster: frequent words are few by definition and travel with the filter, the
-others are joined.
+gives its count back. It grows with the corpus and is sent to every worker in
+parts, of which a task holds one at a time. Exact counts of single words never
+leave the cluster: frequent words are few by definition and travel with the
+filter, the others are joined.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from featurekit.llm.tables import written
 from featurekit.llm.words import mixed, split_words, text_batches, word_hashes
 from featurekit.sources.tables import read_table
 
-#: Bits of the filter, probes of a level, and bits it should have for every entry.
+#: Bits of the filter that a task holds at once, probes of a level, and least number of bits for every entry.
 FILTER_BITS, PROBES, BITS_PER_ENTRY = 1 << 29, 5, 12
 
 #: A word is frequent if it makes up one token in so many; there are at most so many of them.
@@ -38,22 +39,28 @@ START, END = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
 
 
 class CountFilter(NamedTuple):
-    """Rounded gram counts. Grams belong to shards, which have a part of the bits and a least count each."""
+    """Rounded gram counts. Grams belong to shards; each has its bits in one of the parts, or in none (-1) if it has no grams."""
 
-    bits: np.ndarray
-    least: np.ndarray
+    parts: list[Broadcast]
+    part: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The count of each gram, rounded down to its level; 0 below the first."""
-        shards, part = len(self.least), len(self.bits) * 8 // len(self.least)
-        shard, low = gram_places(grams, shards)
-        found, active, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
-        while len(active):
-            for probe in range(PROBES):
-                at = probed_bits(low[active], level, probe, part) + shard[active] * part
-                active = active[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-            found[active] = self.least[shard[active]] << level
-            level += 1
+        """The count of each gram, rounded down to a power of two; 0 for unknown ones."""
+        shard, low = gram_places(grams, len(self.part))
+        found, part = np.zeros(len(grams), np.int64), self.part[shard]
+        for i, shared in enumerate(self.parts):
+            bits, active, level = shared.value, np.flatnonzero(part == i), 0
+            while len(active):
+                for probe in range(PROBES):
+                    own = shard[active]
+                    at = probed_bits(low[active], level, probe, self.size[own]) + self.start[own]
+                    active = active[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+                found[active] = 1 << level
+                level += 1
+            if len(self.parts) > 1 and hasattr(shared, "_path"):
+                vars(shared).pop("_value", None)  # a broadcast keeps what it has read, but can read it again
         return found
 
 
@@ -62,10 +69,10 @@ def gram_places(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]
     return ((grams >> np.uint64(40)) % np.uint64(shards)).astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.uint64)
 
 
-def probed_bits(low: np.ndarray, level: int, probe: int, part: int) -> np.ndarray:
+def probed_bits(low: np.ndarray, level: int, probe: int, size: int | np.ndarray) -> np.ndarray:
     """Place of one probe of a level within a shard's bits."""
     salt = np.uint64((level * PROBES + probe + 1) << 32)
-    return (mixed(low | salt) % np.uint64(part)).astype(np.int64)
+    return (mixed(low | salt) % np.uint64(size)).astype(np.int64)
 
 
 def pairs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -107,30 +114,22 @@ def _gram_counts(shards: int):
     return run
 
 
-def _filled(part: int):
-    """Sum the counts of a shard and put them into its bits.
-
-    The least count is the smallest power of two with which all levels fit, so a
-    growing corpus rounds more of its rare grams to nothing instead of growing
-    the filter.
-    """
+def _filled(least: int):
+    """Sum the counts of a shard and put them into its bits, which are at least so many and enough for all levels."""
 
     def run(table: pa.Table) -> pa.Table:
         low = np.concatenate([c.flatten().to_numpy() for c in table["low"].chunks]).view(np.uint32)
         n = np.concatenate([c.flatten().to_numpy() for c in table["n"].chunks])
         grams, place = np.unique(low, return_inverse=True)
         levels = np.log2(np.maximum(np.bincount(place, n, len(grams)), 1)).astype(np.int64) + 1
-        skipped = 0
-        while np.maximum(levels - skipped, 0).sum() * BITS_PER_ENTRY > part and skipped < 40:
-            skipped += 1
-        levels -= skipped
-        bits = np.zeros(part, bool)
-        for level in range(max(int(levels.max(initial=0)), 0)):
+        size = -(-max(least, int(levels.sum()) * BITS_PER_ENTRY) // 8) * 8
+        bits = np.zeros(size, bool)
+        for level in range(int(levels.max(initial=0))):
             held = grams[levels > level].astype(np.uint64)
             for probe in range(PROBES):
-                bits[probed_bits(held, level, probe, part)] = True
+                bits[probed_bits(held, level, probe, size)] = True
         packed = np.packbits(bits, bitorder="little").tobytes()
-        return pa.table({"shard": table["shard"][:1], "least": pa.array([1 << skipped]), "bits": pa.array([packed], pa.binary())})
+        return pa.table({"shard": table["shard"][:1], "bits": pa.array([packed], pa.binary())})
 
     return run
 
@@ -139,23 +138,33 @@ def build_filter(texts: DataFrame, tokens: int, bits: int = FILTER_BITS) -> Coun
     """The filter of all words and word pairs of ``texts`` (text), which have about that many tokens.
 
     Shards grow in number with the corpus so that each fits one task. Only the
-    finished bits reach the driver.
+    finished bits reach the driver, which sends them on in parts of up to
+    ``bits``, or of one shard if that is larger.
     """
     shards = 1 << min(max(math.ceil(math.log2(max(tokens, 1) / 2_000_000)), 4), 15)
-    part = bits // shards
     counted = texts.select("text").mapInArrow(_gram_counts(shards), "shard int, low array<int>, n array<int>")
-    filled = counted.where("size(low) > 0").groupBy("shard").applyInArrow(_filled(part), "shard int, least long, bits binary")
-    held, least = np.zeros(bits // 8, np.uint8), np.ones(shards, np.int64)
+    filled = counted.where("size(low) > 0").groupBy("shard").applyInArrow(_filled(bits // shards), "shard int, bits binary")
+    part, start, size = np.full(shards, -1), np.zeros(shards, np.int64), np.ones(shards, np.int64)
+    parts: list[Broadcast] = []
+    held = bytearray()
+
+    def send() -> None:
+        parts.append(texts.sparkSession.sparkContext.broadcast(np.frombuffer(bytes(held), np.uint8)))
+        held.clear()
+
     for row in filled.toLocalIterator():
-        held[row.shard * part // 8 : (row.shard + 1) * part // 8] = np.frombuffer(row.bits, np.uint8)
-        least[row.shard] = row.least
-    return CountFilter(held, least)
+        if held and (len(held) + len(row.bits)) * 8 > bits:
+            send()
+        part[row.shard], start[row.shard], size[row.shard] = len(parts), len(held) * 8, len(row.bits) * 8
+        held += row.bits
+    if held:
+        send()
+    return CountFilter(parts, part, start, size)
 
 
 class Model(NamedTuple):
-    """The filter, the frequent words with their exact counts, and the divisor of word probabilities."""
+    """The frequent words with their exact counts, and the divisor of word probabilities."""
 
-    filter: CountFilter
     words: np.ndarray
     counts: np.ndarray
     divisor: float
@@ -165,7 +174,7 @@ class Model(NamedTuple):
 PARTIAL = "id long, word long, n long, unpaired long, n_tokens long, n_known long, base double, score double"
 
 
-def _partial_scores(shared, pair_weight: float):
+def _partial_scores(shared, grams: CountFilter, pair_weight: float):
     """Per text a row of sums over frequent words and known pairs, and a row for each of its other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +192,12 @@ def _partial_scores(shared, pair_weight: float):
             tokens, before, doc = _with_ends(batch)
             distinct, code = np.unique(tokens, return_inverse=True)
             sure = exact(distinct)
-            rounded = np.where(sure < 0, model.filter.counts(mixed(distinct)), sure)
+            found = grams.counts(np.concatenate([mixed(distinct), pairs(before, tokens)]))
+            rounded = np.where(sure < 0, found[: len(distinct)], sure)
             most = np.where(sure < 0, 2 * rounded, sure)[np.concatenate([[0], code[:-1]])]
             most = np.where(before == START, model.documents, most)
             frequent, least = sure[code] >= 0, rounded[code]
-            pair = np.where((most > 0) & (least > 0), model.filter.counts(pairs(before, tokens)), 0)
+            pair = np.where((most > 0) & (least > 0), found[len(distinct) :], 0)
             paired = pair > 0
             word = (least + 0.5) / model.divisor
             with np.errstate(divide="ignore"):
@@ -240,11 +250,9 @@ def score_documents(
     hashes, counts = frequent[:, 0].astype(np.uint64), frequent[:, 1]
     order = np.argsort(hashes)
     divisor = total.tokens + 0.5 * (total.distinct + 1)
-    model = Model(
-        build_filter(learnt, total.tokens, bits), hashes[order], counts[order], divisor,
-        ends.n if ends else 0,
-    )
-    partial = texts.select("id", "text").mapInArrow(_partial_scores(spark.sparkContext.broadcast(model), pair_weight), PARTIAL)
+    model = spark.sparkContext.broadcast(Model(hashes[order], counts[order], divisor, ends.n if ends else 0))
+    grams = build_filter(learnt, total.tokens, bits)
+    partial = texts.select("id", "text").mapInArrow(_partial_scores(model, grams, pair_weight), PARTIAL)
     joined = partial.join(words.withColumnRenamed("n", "count"), "word", "left")
     probability = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / divisor)
     known = F.when(F.col("count") > 0, F.col("n")).otherwise(0)

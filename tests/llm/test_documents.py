@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from featurekit.llm import bloom_model, chat, similar_sets, syncmers
+from featurekit.llm.words import mixed, word_hashes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -115,15 +117,23 @@ def test_base_scores_are_exact_and_known_pairs_score_higher(spark):
 def test_filter_gives_counts_rounded_down(spark):
     docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(300) for _ in range(1 + i % 9)),)], "text string")
     held = bloom_model.build_filter(docs, 3000, bits=1 << 20)
-    import pyarrow as pa
-
-    from featurekit.llm.words import mixed, word_hashes
-
     found = held.counts(mixed(word_hashes(pa.array([f"w{i}" for i in range(300)] + [f"no{i}" for i in range(300)]))))
     expected = [1 << int(math.log2(1 + i % 9)) for i in range(300)] + [0] * 300
     assert np.mean(found == expected) > 0.99 and (found >= expected).all()
 
 
+def test_filter_grows_until_it_holds_all_grams(spark):
+    """Made-up words, more than a single part of the filter has room for; every word and pair occurs once."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(500))) for i in range(8)], "doc_id long, text string")
+    held = bloom_model.build_filter(docs, 4000, bits=1 << 14)
+    words = word_hashes(pa.array([f"w{i}x{k}" for i in range(8) for k in range(500)]))
+    assert len(held.parts) > 1 and (held.counts(mixed(words)) >= 1).all()
+    small, large = (
+        {r.doc_id: r.score for r in bloom_model.score_documents(docs, F.lit(True), bits=b).collect()} for b in (1 << 14, 1 << 24)
+    )
+    assert small == pytest.approx(large, rel=0.01)
+
+
 def test_scores_of_odd_rows(odd_docs):
     nothing_learnt = bloom_model.score_documents(odd_docs, F.lit(None).cast("boolean"), bits=1 << 20).collect()
     assert len(nothing_learnt) == odd_docs.count() and all(r.n_known == 0 and r.score <= 0 for r in nothing_learnt)
