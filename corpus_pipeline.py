@@ -29,8 +29,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many of them share."""
-    kept = lines.drop_common_lines(docs).select(*docs.columns)
+    """All documents, without the lines that many different texts share. Exact copies keep theirs, for one of them to stay."""
+    kept = lines.drop_common_lines(docs, copies_count=False).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 

@@ -25,7 +25,7 @@ def line_hashes(text: Column, min_chars: int) -> Column:
 
 
 def drop_common_lines(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", min_chars: int = 1, min_documents: int = 10
+    docs: DataFrame, id: str = "doc_id", text: str = "text", min_chars: int = 1, min_documents: int = 10, copies_count: bool = True
 ) -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_documents`` rows.
 
@@ -33,7 +33,8 @@ def drop_common_lines(
     every row stays, also when all of its lines go. A null or empty text is one
     empty line and becomes an empty text. Repeated rows count as documents of
     their own and get the same result; ids may be null. Columns that are already
-    called ``n_lines`` or ``n_dropped`` are replaced.
+    called ``n_lines`` or ``n_dropped`` are replaced. Unless ``copies_count``,
+    rows with equal texts count once, so that copies alone make no line common.
 
     Lines are hashed once into a narrow table. Counting combines rows before the
     shuffle, so a line found everywhere is one row per task; only positions of
@@ -41,8 +42,9 @@ def drop_common_lines(
     """
     key = [F.col(f"`{id}`").alias("id"), F.xxhash64(_text(text)).alias("text_hash")]
     hashed = written(docs.select(*key, line_hashes(_text(text), min_chars).alias("hashes")), "line-hashes")
+    counted = hashed if copies_count else hashed.dropDuplicates(["text_hash"])
     common = (
-        hashed.select(F.explode(F.array_distinct("hashes")).alias("hash"))
+        counted.select(F.explode(F.array_distinct("hashes")).alias("hash"))
         .where("hash is not null")
         .groupBy("hash")
         .count()
