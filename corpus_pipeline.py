@@ -40,9 +40,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    groups = similar_sets.linked_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row, that with the smallest id, of each group of near copies.
+
+    Every row counts, also if others have the same id or if it has none; of
+    equal ids one stays, and a row without id only if its group has no id.
+    """
+    keyed = written(whole_rows(docs, key=F.monotonically_increasing_id()), "keyed-documents")
+    groups = similar_sets.linked_documents(keyed.select("key", F.col("row.text").alias("text")), id="key")
+    ids = keyed.select("key", F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first).select("first.key")
+    return unpacked(keyed.join(kept, "key", "left_semi"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,11 @@ def test_noise_has_no_language_and_clean_texts_stay(spark, data_root):
     both = docs.unionByName(spark.createDataFrame(noise, docs.schema))
     kept = [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, both, "").select("doc_id").collect()]
     assert sum(i < 0 for i in kept) <= 5 and sum(i >= 0 for i in kept) > 0.99 * docs.count()
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(7, text("a")), (7, text("a")), (None, text("a")), (9, text("a") + " end"), (None, text("b")), (None, text("c")), (None, text("c")), (7, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=lambda r: r[1]) == [(7, text("a")), (None, text("b")), (None, text("c")), (7, text("d"))]
