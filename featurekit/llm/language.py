@@ -111,7 +111,7 @@ def train(texts: list[str], labels: list[str], steps: int = 600, batch: int = 32
 
 
 def train_on(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> ByteNetwork:
-    """Train on one window of up to ``sample`` texts (1000 at most) of every language.
+    """Train on one window of up to ``sample`` different texts (1000 at most) of every language.
 
     Which texts and where in them is drawn by hash, so the same table gives the
     same network. Rows without text or language don't count.
@@ -123,7 +123,7 @@ def train_on(docs: DataFrame, text: str = "text", lang: str = "lang", sample: in
         F.substr(F.col(f"`{text}`"), place.cast("int"), F.lit(WINDOW)).alias("window"),
     )
     order = Window.partitionBy("lang").orderBy("spread", "window")
-    drawn = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= min(sample, 1000))
+    drawn = labelled.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= min(sample, 1000))
     rows = sorted((r.lang, r.window) for r in drawn.select("lang", "window").toLocalIterator())
     return train([w for _, w in rows], [x for x, _ in rows])
 

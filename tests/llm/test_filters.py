@@ -84,6 +84,12 @@ def test_network_recognises_held_out_texts():
     assert np.mean([network.languages[b] == labels[i] for b, i in zip(best, of)]) > 0.97
 
 
+def test_copies_of_a_text_are_learnt_from_once(spark, monkeypatch):
+    rows = [(f"text number {i}", "en") for i in range(6) for _ in range(9)]
+    monkeypatch.setattr(language, "train", lambda texts, labels: texts)
+    assert language.train_on(spark.createDataFrame(rows, "text string, lang string"), sample=6) == sorted({t for t, _ in rows})
+
+
 def test_windows_hold_every_byte_once():
     texts = ["", "a" * 700, "é", "b" * language.WINDOW]
     windows, of, used = language.windows_of(pa.array(texts))
