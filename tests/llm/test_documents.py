@@ -74,6 +74,16 @@ def test_fingerprints_are_equal_for_equal_texts_and_near_for_edited_ones(spark):
     assert got[0][1] == got[0][2] != "" and got[3][1] == ""
 
 
+def test_likeness_goes_by_position(spark):
+    """Made-up texts of random words: a passage shared by long texts, sections in another order, and an inserted word."""
+    draw = np.random.default_rng(9)
+    a, b = ([f"w{draw.integers(10**6)}" for _ in range(6000)] for _ in range(2))
+    others = [b[:4000] + a[1000:1300] + b[4300:], a[3000:] + a[:3000], a[:3000] + ["new"] + a[3000:]]
+    pairs = spark.createDataFrame([(" ".join(a), " ".join(x)) for x in others], "a string, b string")
+    got = [r[0] for r in pairs.select(syncmers.likeness(*(syncmers.sketch_of(F.col(c)) for c in "ab"))).collect()]
+    assert got == [pytest.approx(300 / 11700, abs=0.01), pytest.approx(1 / 3, abs=0.03), pytest.approx(1, abs=0.01)]
+
+
 def test_best_branch_of_each_tree_is_formatted(spark):
     """A made-up tree: 1 has the replies 2 and 3, and 3 has the reply 4. Tree 2 is a cycle."""
     rows = [
