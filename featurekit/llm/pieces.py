@@ -30,14 +30,17 @@ MARK = "▁"
 def read_pieces(model: SentencePieceProcessor) -> tuple[dict[str, tuple[int, float]], list[int]]:
     """Pieces with id and log-probability, and the ids of the 256 byte pieces.
 
-    Merge vocabularies hold ranks instead of probabilities; pieces then get
-    those of Zipf's law for their place.
+    Merge vocabularies hold ranks, which are whole numbers, instead of
+    probabilities; pieces then get those of Zipf's law for their place.
     """
     ids = range(model.get_piece_size())
     in_bytes = [i for i in ids if model.is_byte(i)]
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-    total = math.log(sum(1 / (rank + 1) for rank in range(len(plain))))
-    pieces = {model.id_to_piece(i): (i, -math.log(rank + 1) - total) for rank, i in enumerate(plain)}
+    scores = [model.get_score(i) for i in plain]
+    if all(score.is_integer() for score in scores):
+        total = math.log(sum(1 / (rank + 1) for rank in range(len(plain))))
+        scores = [-math.log(rank + 1) - total for rank in range(len(plain))]
+    pieces = {model.id_to_piece(i): (i, score) for i, score in zip(plain, scores)}
     if len(in_bytes) != 256 or any(MARK in p.lstrip(MARK) or "\n" in p for p in pieces):
         raise ValueError("the vocabulary needs byte pieces and none that reach across words or lines")
     return pieces, in_bytes

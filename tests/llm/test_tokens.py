@@ -1,16 +1,18 @@
 """Packing, token attribution and pieces against the tokenizers' own libraries."""
 
+import io
 import itertools
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from featurekit.llm.attribution import LosslessTokenizer, count_section_tokens, lines_of, owners
 from featurekit.llm.packing import document_vectors, hilbert_keys, pack_documents
-from featurekit.llm.pieces import MARK, PieceCodec, Segmenter, decode_pieces, encode_pieces
+from featurekit.llm.pieces import MARK, PieceCodec, Segmenter, decode_pieces, encode_pieces, read_pieces
 from featurekit.llm.tokens import WordTokenizer, tokenizer_file
 from tests.llm.conftest import ODD_TEXTS
 
@@ -104,3 +106,18 @@ def test_packing_keeps_every_id_once_and_leaves_no_gap(odd_docs):
     ends = sorted(p.sequence_id * 64 + p.offset + p.length for p in pieces)
     assert places == [0, *ends[:-1]]
     assert pack_documents(odd_docs.limit(0), WORDS).count() == 0
+
+
+def test_probabilities_of_a_vocabulary_are_used():
+    """A vocabulary learnt from made-up words."""
+    draw, model = np.random.default_rng(5), io.BytesIO()
+    texts = [" ".join("".join(draw.choice(["ka", "to", "mi", "re", "sul"], draw.integers(1, 4))) for _ in range(20)) for _ in range(200)]
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(texts), model_writer=model, model_type="unigram", vocab_size=330, byte_fallback=True,
+        hard_vocab_limit=False, minloglevel=2,
+    )
+    processor = SentencePieceProcessor(model_proto=model.getvalue())
+    found, _ = read_pieces(processor)
+    assert found and all(score == processor.get_score(i) for i, score in found.values())
+    ids, starts = PieceCodec(model.getvalue()).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == processor.encode(texts)
