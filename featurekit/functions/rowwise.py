@@ -86,8 +86,8 @@ def difference(a: ColumnLike, b: ColumnLike) -> Column:
 
 
 def positive_flag(c: ColumnLike) -> Column:
-    """1 where the value is strictly positive, else 0; missing gives 0."""
-    return F.when(col(c) > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    """1 where the value is strictly positive, else 0; missing and NaN give 0."""
+    return F.when((col(c) > 0) & ~F.isnan(col(c)), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
 def clip(c: ColumnLike, lower=None, upper=None) -> Column:

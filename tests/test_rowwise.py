@@ -47,8 +47,8 @@ def test_safe_divide_integer_inputs(spark):
 
 
 def test_positive_flag_missing_is_zero(spark):
-    df = spark.createDataFrame([(5.0,), (0.0,), (-5.0,), (None,)], "x double")
-    assert [r[0] for r in df.select(positive_flag("x")).collect()] == [1, 0, 0, 0]
+    df = spark.createDataFrame([(5.0,), (0.0,), (-5.0,), (None,), (float("nan"),), (float("inf"),)], "x double")
+    assert [r[0] for r in df.select(positive_flag("x")).collect()] == [1, 0, 0, 0, 0, 1]
 
 
 def test_clip_keeps_missing_and_missing_bounds_clip_nothing(spark):
