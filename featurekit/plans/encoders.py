@@ -30,8 +30,11 @@ from featurekit.plans.common import HOLDOUT, TRAIN, cleaned_applications, text_c
 from featurekit.plans.sqltext import TEXT_COLS, cleaned_cte
 from featurekit.presets import ID_COL, LOAN_SPEC
 from featurekit.session import materialize
-from featurekit.sources.scratch import scratch_dir
 from featurekit.sources.state import load_encodings, save_encodings
+from featurekit.sources.versions import add_version, newest, shared_store
+
+#: Names under which stores hold frequency codes and the report of levels without one.
+ENCODINGS, UNSEEN = "frequency-encodings", "unseen-levels"
 
 ENCODINGS_SCHEMA = "column_name string, category string, is_rare boolean, frequency double"
 
@@ -128,26 +131,29 @@ def frequency_encode_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     return _long(fill_modes(df, st.modes), items, "sk_id_curr bigint, column_name string, frequency double", spark)
 
 
-def save_frequency_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rare flags and frequency codes per high-cardinality column and level, fitted on training."""
+def save_frequency_encodings(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Fit rare flags and frequency codes on the training table and store them as the newest version; returns what was stored.
+
+    Without ``store`` they go to the folder that all runs on the cluster share.
+    """
     _, st = fit_table_categories(spark, base_dir)
-    if st.encodings is None:
-        return empty(spark, ENCODINGS_SCHEMA)
-    return st.encodings
+    codes = st.encodings if st.encodings is not None else empty(spark, ENCODINGS_SCHEMA)
+    return load_encodings(spark, add_version(spark, store or shared_store(spark), ENCODINGS, lambda path: save_encodings(codes, path)))
 
 
-def run_save_frequency_encodings(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Fit the frequency codes on the training table and persist them at ``out_path``."""
-    enc = save_frequency_encodings(spark, base_dir)
-    save_encodings(enc, out_path)
-    return enc
+def stored_encodings(spark: SparkSession, store: str | None = None) -> DataFrame:
+    """The newest frequency codes that a run has stored."""
+    store = store or shared_store(spark)
+    path = newest(spark, store, ENCODINGS)
+    if path is None:
+        raise FileNotFoundError(f"no frequency codes in {store}")
+    return load_encodings(spark, path)
 
 
-def load_frequency_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the fitted codes, then return them as read back by a separate reader."""
-    path = scratch_dir(spark, "encodings")
-    run_save_frequency_encodings(spark, base_dir, path)
-    return load_encodings(spark, path)
+def load_frequency_encodings(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Store the fitted codes, then return them as a separate reader finds them."""
+    save_frequency_encodings(spark, base_dir, store)
+    return stored_encodings(spark, store)
 
 
 def apply_encodings_long(df: DataFrame, encodings: DataFrame, cols) -> DataFrame:
@@ -170,25 +176,28 @@ def apply_encodings_long(df: DataFrame, encodings: DataFrame, cols) -> DataFrame
     return with_flags.select(ID_COL, F.inline(F.array(*items)))
 
 
-def apply_saved_encodings_holdout(spark: SparkSession, base_dir: str, encodings_path: str | None = None) -> DataFrame:
-    """Training frequency codes applied to the holdout (its own modes fill its gaps)."""
-    path = encodings_path or scratch_dir(spark, "encodings")
-    if encodings_path is None:
-        run_save_frequency_encodings(spark, base_dir, path)
-    enc = load_encodings(spark, path)
-    cols = [r["column_name"] for r in enc.select("column_name").distinct().collect()]
-    hold = materialize(cleaned_applications(spark, base_dir, HOLDOUT))
-    own_modes, _, _ = fit_modes(hold, text_columns(hold))
-    filled = fill_modes(hold, own_modes)
+def encode_with_stored(df: DataFrame, store: str | None = None) -> DataFrame:
+    """A cleaned table's high-cardinality columns under the stored codes; its own modes fill its gaps."""
+    encodings = stored_encodings(df.sparkSession, store)
+    coded = {r["column_name"] for r in encodings.select("column_name").distinct().collect()}
+    own_modes, _, _ = fit_modes(df, text_columns(df))
+    cols = [c for c in text_columns(df) if c in coded]
     if not cols:
-        return empty(spark, "sk_id_curr bigint, column_name string, frequency double")
-    cols = [c for c in text_columns(hold) if c in set(cols)]
-    return apply_encodings_long(filled, enc, cols)
+        return empty(df.sparkSession, "sk_id_curr bigint, column_name string, frequency double")
+    return apply_encodings_long(fill_modes(df, own_modes), encodings, cols)
+
+
+def apply_saved_encodings_holdout(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Stored training codes applied to the holdout; how many rows have unseen levels is stored beside the codes."""
+    save_frequency_encodings(spark, base_dir, store)
+    encoded = materialize(encode_with_stored(materialize(cleaned_applications(spark, base_dir, HOLDOUT)), store))
+    add_version(spark, store or shared_store(spark), UNSEEN, lambda path: unseen_after_encoding(encoded).write.parquet(path))
+    return encoded
 
 
 def unseen_after_encoding(encoded: DataFrame) -> DataFrame:
-    """Rows per encoded column left missing by levels training never saw."""
-    return encoded.where(F.col("frequency").isNull()).groupBy("column_name").count()
+    """Per encoded column, the rows left missing by levels that training never saw."""
+    return encoded.groupBy("column_name").agg(F.count_if(F.col("frequency").isNull()).alias("unseen_rows"))
 
 
 def _freq_sql() -> str:

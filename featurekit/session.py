@@ -22,6 +22,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d or spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for tables that all machines of the session read and write: its checkpoint folder.
+
+    Without one, a session that runs on a single machine uses its warehouse
+    folder. On a cluster that is an error, because other machines may not see it.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for reuse by several later actions.
 

@@ -6,18 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from featurekit.session import checkpoint_dir
+from featurekit.session import shared_dir
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder.
-
-    Without one, a session that runs on a single machine uses its warehouse
-    folder. On a cluster that is an error, because other machines may not see it.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/featurekit-{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder under the session's shared folder."""
+    return f"{shared_dir(spark)}/featurekit-{purpose}-{uuid.uuid4().hex}"
