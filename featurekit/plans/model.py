@@ -8,9 +8,10 @@ ROC curve is reported. Holdout applicants are scored with the same model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from typing import NamedTuple
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,28 @@ from pyspark.sql import functions as F
 
 from featurekit.functions import col
 from featurekit.operators.cleaning import column_kind
+from featurekit.operators.separation import label_separation
 from featurekit.plans.common import HOLDOUT, applications
 from featurekit.plans.matrix import apply_training_state, checked_history, fit_training_matrix
+from featurekit.plans.preprocess import PreprocessState
 from featurekit.presets import ID_COL, LABEL_COL
 from featurekit.session import materialize
 
 VALIDATION_SHARE_BUCKETS = 5
 
 
+class RiskModel(NamedTuple):
+    """A fitted classifier with the training state and history aggregates that its features come from."""
+
+    model: PipelineModel
+    state: PreprocessState
+    history: tuple[DataFrame, DataFrame]
+
+    @property
+    def features(self) -> list[str]:
+        return self.model.stages[0].getInputCols()
+
+
 def model_features(matrix: DataFrame) -> list[str]:
     return [
         f.name for f in matrix.schema.fields
@@ -33,10 +48,10 @@ def model_features(matrix: DataFrame) -> list[str]:
     ]
 
 
-def model_input(matrix: DataFrame, features: list[str]) -> DataFrame:
+def model_input(matrix: DataFrame, features: list[str], keep: tuple[str, ...] = (ID_COL, LABEL_COL)) -> DataFrame:
     """Numeric features as doubles; a level unseen in training (missing code) counts as frequency 0."""
     return matrix.select(
-        *[col(c) for c in matrix.columns if c in (ID_COL, LABEL_COL)],
+        *[col(c) for c in matrix.columns if c in keep],
         *[F.coalesce(col(c).cast("double"), F.lit(0.0)).alias(c) for c in features],
     )
 
@@ -45,47 +60,58 @@ def is_validation(key: str = ID_COL):
     return F.pmod(F.xxhash64(col(key)), F.lit(VALIDATION_SHARE_BUCKETS)) == 0
 
 
-def train_default_risk_model(spark: SparkSession, base_dir: str):
-    """(fitted pipeline, held-out AUC, feature names, training state, (fit rows, held-out rows), history)."""
+def train_default_risk_model(spark: SparkSession, base_dir: str) -> RiskModel:
+    """The classifier, fitted on the training applicants that are not held out."""
     history = checked_history(spark, base_dir)
     matrix, state = fit_training_matrix(spark, base_dir, history=history)
+    return fit_risk_model(matrix, state, history)[0]
+
+
+def fit_risk_model(matrix: DataFrame, state: PreprocessState, history: tuple[DataFrame, DataFrame]) -> tuple[RiskModel, DataFrame]:
+    """The fitted model, and its materialised input with the held-out rows."""
     features = model_features(matrix)
     data = materialize(model_input(matrix, features).withColumn("label", col(LABEL_COL).cast("double")))
-    train = data.where(~is_validation())
-    valid = data.where(is_validation())
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
         ]
     )
-    model = pipe.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(valid))
-    return model, auc, features, state, (train, valid), history
+    return RiskModel(pipe.fit(data.where(~is_validation())), state, history), data
+
+
+def held_out_auc(risk: RiskModel, data: DataFrame) -> float | None:
+    """Area under the ROC curve over the held-out rows; None if they don't show both labels."""
+    scored = risk.model.transform(data.where(is_validation()))
+    return label_separation(scored.select("label", vector_to_array("probability")[1].alias("score")), ["score"], "label").first()["auc"]
 
 
 def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout applicants scored with the probability of repayment difficulty."""
-    model, auc, features, state, _, history = train_default_risk_model(spark, base_dir)
-    hold = apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), state, history)
-    scored = model.transform(model_input(hold, features))
+    history = checked_history(spark, base_dir)
+    risk, data = fit_risk_model(*fit_training_matrix(spark, base_dir, history=history), history)
+    hold = apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), risk.state, history)
+    scored = risk.model.transform(model_input(hold, risk.features))
     return scored.select(
         ID_COL,
         vector_to_array("probability")[1].alias("difficulty_probability"),
         F.col("prediction").cast("long").alias("predicted_difficulty"),
-        F.lit(auc).alias("validation_auc"),
+        F.lit(held_out_auc(risk, data)).cast("double").alias("validation_auc"),
     )
 
 
 def default_risk_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out quality of the classifier: AUC, fit and held-out row counts, held-out label rate."""
-    _, auc, features, _, (train, valid), _ = train_default_risk_model(spark, base_dir)
-    counts = valid.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+    history = checked_history(spark, base_dir)
+    risk, data = fit_risk_model(*fit_training_matrix(spark, base_dir, history=history), history)
+    counts = data.agg(
+        F.count_if(~is_validation()).alias("fit"), F.count_if(is_validation()).alias("held"), F.avg(F.when(is_validation(), F.col("label"))).alias("rate")
+    ).first()
     rows = [
-        ("validation_auc", float(auc)),
-        ("training_rows", float(train.count())),
-        ("validation_rows", float(counts["n"])),
-        ("validation_label_rate", float(counts["rate"]) if counts["rate"] is not None else None),
-        ("features", float(len(features))),
+        ("validation_auc", held_out_auc(risk, data)),
+        ("training_rows", float(counts["fit"])),
+        ("validation_rows", float(counts["held"])),
+        ("validation_label_rate", counts["rate"]),
+        ("features", float(len(risk.features))),
     ]
     return spark.createDataFrame(rows, "metric string, value double")

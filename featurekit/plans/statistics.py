@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from featurekit.functions import col
 from featurekit.operators import stats
-from featurekit.operators.cleaning import column_kind, dedup_rows
+from featurekit.operators.cleaning import column_kind, dedup_rows, sentinels_to_null
+from featurekit.operators.relational import bureau_overdue, payment_counts
+from featurekit.operators.separation import label_separation
 from featurekit.plans.common import (
+    BUREAU,
+    PAYMENTS,
     TRAIN,
     applications,
     cleaned_applications,
@@ -21,6 +25,7 @@ from featurekit.plans.common import (
     numeric_features,
     text_columns,
 )
+from featurekit.plans.derived import ext_source_columns, ratio_columns
 from featurekit.plans.sqltext import (
     NUMERIC_FEATURES,
     TEXT_COLS,
@@ -31,6 +36,7 @@ from featurekit.plans.sqltext import (
 )
 from featurekit.presets import CLIP_COLS, ID_COL, LABEL_COL, LOAN_SPEC
 from featurekit.session import materialize
+from featurekit.sources.tables import read_table
 
 CLIP_PROBS = (LOAN_SPEC.clip_lower, LOAN_SPEC.clip_upper)
 
@@ -204,44 +210,40 @@ WITH {cleaned_cte()}
 """
 
 
-def approx_level_shares(spark: SparkSession, base_dir: str, support: float = 0.01,
-                        report_at: float = 0.015) -> DataFrame:
-    """Levels holding at least about 2% of rows per text column, with their shares.
+def level_shares(df: DataFrame, cols: list[str], report_at: float, tracked: int = 10_000) -> DataFrame:
+    """Estimated share of rows of each value that holds at least ``report_at`` of them, per column, in one pass.
 
-    A frequent-items sketch (one pass, no shuffle of values) proposes at most
-    ``1 / support`` candidates per column, containing every level above the
-    support; a second pass counts only those candidates. Levels at or above
-    ``report_at`` are reported, which lies between the 1% that must not be
-    reported and the 2% that must.
+    A frequent-items sketch of ``tracked`` values per column never lets go of a
+    frequent one. Its counts are off by at most 3.5 / ``tracked`` of the rows.
     """
-    df = applications(spark, base_dir, TRAIN)
-    cols = text_columns(df)
-    sketch = df.stat.freqItems(cols, support).first()
-    candidates = {c: [v for v in (sketch[f"{c}_freqItems"] or []) if v is not None] for c in cols}
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    pairs = []
-    for c in cols:
-        for v in candidates[c]:
-            aggs.append(F.count_if(col(c) == F.lit(v)).alias(f"k{len(pairs)}"))
-            pairs.append((c, v))
-    if not pairs:
-        return long_frame(spark, [], "column_name string, category string, estimated_share double")
-    counted = df.agg(*aggs)
-    shares = counted.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(v).alias("category"),
-                        (F.col(f"k{i}") / F.col("__rows")).alias("estimated_share"),
-                    )
-                    for i, (c, v) in enumerate(pairs)
-                ]
-            )
-        )
+    most = int(1 / report_at) + 2  # missing values may take one of the places
+    found = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.call_function("approx_top_k", col(c), F.lit(most), F.lit(tracked)).alias(f"top_{i}") for i, c in enumerate(cols)],
     )
-    return shares.where(F.col("estimated_share") >= F.lit(report_at))
+    tops = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"top_{i}").alias("top")) for i, c in enumerate(cols)])
+    items = found.select("rows", F.inline(tops)).select("rows", "column_name", F.inline("top"))
+    shares = items.where("item is not null").select("column_name", F.col("item").alias("category"), (F.col("count") / F.col("rows")).alias("estimated_share"))
+    return shares.where(F.col("estimated_share") >= report_at)
+
+
+def approx_level_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Levels that hold at least about 1.5% of the labelled applications, per text column, without an exact count."""
+    df = applications(spark, base_dir, TRAIN)
+    return level_shares(df, text_columns(df), report_at=0.015)
+
+
+def feature_label_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each number known about distinct applications separates repayment difficulty from the rest, alone.
+
+    Besides the numeric columns: external-score statistics, ratios, and history
+    counts, which are missing for applicants without payment or bureau rows.
+    """
+    df = sentinels_to_null(dedup_rows(applications(spark, base_dir, TRAIN)), LOAN_SPEC.sentinels)
+    known = df.select("*", *ext_source_columns(), *ratio_columns(df))
+    for side in (payment_counts(read_table(spark, base_dir, PAYMENTS)), bureau_overdue(read_table(spark, base_dir, BUREAU))):
+        known = known.join(side, ID_COL, "left")
+    return label_separation(known, numeric_features(known), LABEL_COL)
 
 
 COLUMN_KINDS_SQL = """

@@ -86,7 +86,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         if not infer:
             return raw
         text = raw.select(*[null_tokens(col(c)).alias(c) for c in raw.columns])
-        types = infer_types(text, text.columns)
+        types = infer_types(text.select(F.array(*map(col, text.columns))), text.columns)
         return text.select(
             *[(col(c) if isinstance(types[c], T.StringType) else col(c).try_cast(types[c])).alias(c) for c in text.columns]
         )
@@ -145,40 +145,36 @@ def header_names(headers: DataFrame) -> list[str]:
     return [r["name"] for r in places.orderBy("place", "name").collect()]
 
 
-def field_columns(names: Sequence[str]) -> list[Column]:
-    """One text column per header name, found by its place in the header of the record's file."""
-    places = [F.array_position("header", F.lit(name)) for name in names]
-    return [
-        null_tokens(F.when(at > 0, F.try_element_at("fields", at.cast("int")))).alias(name) for name, at in zip(names, places)
-    ]
+def named_fields(names: Sequence[str]) -> Column:
+    """The fields of a record as texts in the order of ``names``, each found by its place in the header of the record's file."""
 
+    def field(name: Column) -> Column:
+        at = F.array_position("header", name)
+        return null_tokens(F.when(at > 0, F.try_element_at("fields", at.cast("int"))))
 
-def infer_types(df: DataFrame, cols: Sequence[str]) -> dict[str, T.DataType]:
-    """bigint if every present value is an integer, else double if all are numbers, else string.
+    return F.transform(F.array(*map(F.lit, names)), field)
 
-    An all-missing column is double. One aggregate over all columns.
+
+def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, T.DataType]:
+    """bigint if every present value is an integer in its range, else double if all are numbers, else string.
+
+    ``texts`` has one column, an array of the values of all ``names``. A column
+    without present values is double. Values are counted by their place, so the
+    work of a row is the same short code for every column.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = col(c)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.count_if(x.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
-            F.count_if(x.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
-        ]
-    row = df.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(cols):
-        n, ints, nums = row[f"n{i}"], row[f"i{i}"], row[f"d{i}"]
-        if n == 0:
-            out[c] = T.DoubleType()
-        elif ints == n:
-            out[c] = T.LongType()
-        elif nums == n:
-            out[c] = T.DoubleType()
-        else:
-            out[c] = T.StringType()
-    return out
+    counts = texts.select(F.posexplode(texts.columns[0]).alias("place", "x")).groupBy("place").agg(
+        F.count("x").alias("present"),
+        F.count_if(F.col("x").rlike(INTEGER_PATTERN) & F.col("x").try_cast("long").isNotNull()).alias("integers"),
+        F.count_if(F.col("x").rlike(NUMBER_PATTERN)).alias("numbers"),
+    )
+    found = {r.place: r for r in counts.collect()}
+
+    def kind(r) -> T.DataType:
+        if r is None or r.numbers == r.present:
+            return T.LongType() if r and r.present and r.integers == r.present else T.DoubleType()
+        return T.StringType()
+
+    return {name: kind(found.get(i)) for i, name in enumerate(names)}
 
 
 def typed_records(records: DataFrame, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
@@ -191,19 +187,23 @@ def typed_records(records: DataFrame, schema: T.StructType | None = None) -> tup
     not fit its declared type.
     """
     data, headers = parse_records(records)
+    names = header_names(headers) if schema is None else [f.name for f in schema.fields]
+    data = data.withColumn("texts", named_fields(names))
     if schema is None:
-        names = header_names(headers)
-        data = materialize(data.select("*", F.struct(*field_columns(names)).alias("text")))
-        types = infer_types(data.select("text.*"), names)
+        data = materialize(data)
+        types = infer_types(data.select("texts"), names)
     else:
-        names, types = [f.name for f in schema.fields], {f.name: f.dataType for f in schema.fields}
-        data = data.select("*", F.struct(*field_columns(names)).alias("text"))
-    text = {n: F.col("text").getField(n) for n in names}
-    value = {n: text[n] if isinstance(types[n], T.StringType) else text[n].try_cast(types[n]) for n in names}
-    lost = [text[n].isNotNull() & value[n].isNull() for n in names if not isinstance(types[n], T.StringType)]
-    data = data.withColumn("unparsable", F.coalesce(F.greatest(F.lit(False), F.lit(False), *lost), F.lit(False)))
-    typed = data.where(F.col("header").isNotNull()).select("file_name", "record_no", *[v.alias(n) for n, v in value.items()])
-    return typed, data
+        types = {f.name: f.dataType for f in schema.fields}
+    places: dict[str, list[int]] = {}
+    for i, name in enumerate(names):
+        if not isinstance(types[name], T.StringType):
+            places.setdefault(types[name].simpleString(), []).append(i)
+    lost = F.lit(False)
+    for kind, own in places.items():
+        lost = lost | F.exists(F.array(*map(F.lit, own)), lambda i: F.get("texts", i).isNotNull() & F.get("texts", i).try_cast(kind).isNull())
+    values = [F.get("texts", F.lit(i)).try_cast(types[name]).alias(name) for i, name in enumerate(names)]
+    typed = data.where(F.col("header").isNotNull()).select("file_name", "record_no", *values)
+    return typed, data.withColumn("unparsable", lost)
 
 
 def field_count_mismatches(data: DataFrame) -> DataFrame:
@@ -217,5 +217,11 @@ def field_count_mismatches(data: DataFrame) -> DataFrame:
         "record_text",
         F.size("fields").cast("long").alias("field_count"),
         F.when(F.col("header").isNotNull(), F.size("header")).cast("long").alias("expected_count"),
-            unparsable.alias("unparsable"),
+        unparsable.alias("unparsable"),
     ).where(F.col("expected_count").isNull() | (F.col("field_count") != F.col("expected_count")) | F.col("unparsable"))
+
+
+def wrong_field_counts(data: DataFrame) -> DataFrame:
+    """The mismatches that can't be loaded: records without a header, or with another number of fields than it has."""
+    found = field_count_mismatches(data)
+    return found.where(F.col("expected_count").isNull() | (F.col("field_count") != F.col("expected_count")))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featurekit.operators.cleaning import pack_list
 from featurekit.presets import DOCUMENT_FLAG_COLS
-from featurekit.sources.csv import field_count_mismatches, typed_records
+from featurekit.sources.csv import field_count_mismatches, typed_records, wrong_field_counts
 from featurekit.streaming.history import BATCH_COL
 
 RECORD_SCHEMA = T.StructType(
@@ -42,10 +42,14 @@ def record_stream(spark: SparkSession, landing_path: str, files_per_batch: int =
 
 
 def load_batch(batch: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(loaded rows, quarantined records) of one micro-batch of delivery records."""
+    """(loaded rows, reported records) of one micro-batch of delivery records.
+
+    Complete records are all loaded. Those with a field that doesn't fit its
+    declared type have a missing value there, and are reported as well.
+    """
     typed, data = typed_records(batch, schema)
     quarantine = field_count_mismatches(data)
-    bad = quarantine.select("file_name", "record_no")
+    bad = wrong_field_counts(data).select("file_name", "record_no")
     loaded = typed.join(bad, ["file_name", "record_no"], "left_anti")
     flags = [c for c in DOCUMENT_FLAG_COLS if c in loaded.columns]
     return (pack_list(loaded, flags, "flag_documents") if flags else loaded), quarantine
