@@ -26,7 +26,10 @@ from featurekit.llm.words import mixed, split_words, text_batches, word_hashes
 from featurekit.sources.tables import read_table
 
 #: Bits of the filter that a task holds at once, probes of a level, and least number of bits for every entry.
-FILTER_BITS, PROBES, BITS_PER_ENTRY = 1 << 29, 5, 12
+FILTER_BITS, PROBES, BITS_PER_ENTRY = 1 << 28, 5, 12
+
+#: Text bytes that are scored at once, and grams that are looked up at once; both bound the memory of a task.
+SCORED_BYTES, LOOKED_UP = 4 << 20, 1 << 18
 
 #: A word is frequent if it makes up one token in so many; there are at most so many of them.
 FREQUENT = 1_000_000
@@ -48,21 +51,27 @@ class CountFilter(NamedTuple):
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The count of each gram, rounded down to a power of two; 0 for unknown ones."""
-        shard, low = gram_places(grams, len(self.part))
-        found, part = np.zeros(len(grams), np.int64), self.part[shard]
+        found = np.zeros(len(grams), np.int64)
         for i, shared in enumerate(self.parts):
-            bits, active, level = shared.value, np.flatnonzero(part == i), 0
-            while len(active):
-                for probe in range(PROBES):
-                    own = shard[active]
-                    at = probed_bits(low[active], level, probe, self.size[own]) + self.start[own]
-                    active = active[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-                found[active] = 1 << level
-                level += 1
+            bits = shared.value
+            for first in range(0, len(grams), LOOKED_UP):
+                self._look_up(i, bits, grams[first : first + LOOKED_UP], found[first : first + LOOKED_UP])
             if len(self.parts) > 1 and hasattr(shared, "_path"):
                 vars(shared).pop("_value", None)  # a broadcast keeps what it has read, but can read it again
         return found
 
+    def _look_up(self, part: int, bits: np.ndarray, grams: np.ndarray, found: np.ndarray) -> None:
+        """Put the counts of the grams that belong to a part into ``found``."""
+        shard, low = gram_places(grams, len(self.part))
+        active, level = np.flatnonzero(self.part[shard] == part), 0
+        while len(active):
+            for probe in range(PROBES):
+                own = shard[active]
+                at = probed_bits(low[active], level, probe, self.size[own]) + self.start[own]
+                active = active[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            found[active] = 1 << level
+            level += 1
+
 
 def gram_places(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Shard of each gram, from the upper bits of its hash, and the lower 32 bits."""
@@ -141,7 +150,7 @@ def build_filter(texts: DataFrame, tokens: int, bits: int = FILTER_BITS) -> Coun
     finished bits reach the driver, which sends them on in parts of up to
     ``bits``, or of one shard if that is larger.
     """
-    shards = 1 << min(max(math.ceil(math.log2(max(tokens, 1) / 2_000_000)), 4), 15)
+    shards = 1 << max(math.ceil(math.log2(max(tokens, 1) / 2_000_000)), 4)
     counted = texts.select("text").mapInArrow(_gram_counts(shards), "shard int, low array<int>, n array<int>")
     filled = counted.where("size(low) > 0").groupBy("shard").applyInArrow(_filled(bits // shards), "shard int, bits binary")
     part, start, size = np.full(shards, -1), np.zeros(shards, np.int64), np.ones(shards, np.int64)
@@ -175,7 +184,10 @@ PARTIAL = "id long, word long, n long, unpaired long, n_tokens long, n_known lon
 
 
 def _partial_scores(shared, grams: CountFilter, pair_weight: float):
-    """Per text a row of sums over frequent words and known pairs, and a row for each of its other words."""
+    """Per text a row of sums over frequent words and known pairs, and a row for each of its other words.
+
+    The sums are complete, so the word of their row doesn't matter.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
@@ -188,7 +200,7 @@ def _partial_scores(shared, grams: CountFilter, pair_weight: float):
             at = np.minimum(np.searchsorted(model.words, tokens), len(model.words) - 1)
             return np.where(model.words[at] == tokens, model.counts[at], -1)
 
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, most=SCORED_BYTES):
             tokens, before, doc = _with_ends(batch)
             distinct, code = np.unique(tokens, return_inverse=True)
             sure = exact(distinct)
@@ -210,7 +222,8 @@ def _partial_scores(shared, grams: CountFilter, pair_weight: float):
                 np.bincount(doc[settled], np.log10(mix[settled]), n).astype(float),
             ]
             empty = pa.nulls(n, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), empty, empty, empty, *map(pa.array, sums)], names=names)
+            anywhere = pa.array(mixed(np.arange(n, dtype=np.uint64) + tokens[0]).view(np.int64))  # spreads rows that need no count
+            yield pa.RecordBatch.from_arrays([batch.column("id"), anywhere, empty, empty, *map(pa.array, sums)], names=names)
             other = np.flatnonzero(~frequent)
             keys, place, count = np.unique(doc[other] * len(distinct) + code[other], return_inverse=True, return_counts=True)
             unpaired = np.bincount(place, ~paired[other], len(keys)).astype(np.int64)

@@ -38,8 +38,8 @@ def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[starts])
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `BATCH_BYTES` of text, at least one row each; null texts become empty."""
+def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``most`` bytes of text, at least one row each; null texts become empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
@@ -47,7 +47,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Ite
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(size, before + BATCH_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(size, before + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
 
