@@ -44,8 +44,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row counts, also if others have the same id or if it has none; of
     equal ids one stays, and a row without id only if its group has no id.
+    ``docs`` is a table read from Parquet, whose rows are told apart by their
+    place in its files.
     """
-    keyed = written(whole_rows(docs, key=F.monotonically_increasing_id()), "keyed-documents")
+    keyed = whole_rows(docs, key=F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     groups = similar_sets.linked_documents(keyed.select("key", F.col("row.text").alias("text")), id="key")
     ids = keyed.select("key", F.col("row.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
@@ -55,7 +57,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of neighbouring documents, one row per piece."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), width=2)
 
 
 STAGES = [
