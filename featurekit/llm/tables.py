@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, purpose: str) -> DataFrame:
+    """Every row of a table as one ``row`` column, beside a ``key`` that tells it apart: its place in the Parquet files.
+
+    Tables that were computed and not read from files are written first.
+    """
+    key = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        return whole_rows(df, key=key)
+    except AnalysisException:
+        return whole_rows(written(df, purpose), key=key)
+
+
 def whole_rows(df: DataFrame, **named: Column) -> DataFrame:
     """Every row as one ``row`` column beside the named ones, so that no column name can clash."""
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), *[c.alias(n) for n, c in named.items()])
