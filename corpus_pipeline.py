@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.llm import language, lines, packing, quality, similar_sets
-from featurekit.llm.tables import unpacked, whole_rows, written
+from featurekit.llm.tables import unpacked, whole_rows, with_row_keys, written
 from featurekit.llm.tokens import tokenizer_file
 from featurekit.sources.tables import read_table
 
@@ -44,10 +44,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row counts, also if others have the same id or if it has none; of
     equal ids one stays, and a row without id only if its group has no id.
-    ``docs`` is a table read from Parquet, whose rows are told apart by their
-    place in its files.
     """
-    keyed = whole_rows(docs, key=F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    keyed = with_row_keys(docs, "keyed-documents")
     groups = similar_sets.linked_documents(keyed.select("key", F.col("row.text").alias("text")), id="key")
     ids = keyed.select("key", F.col("row.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
