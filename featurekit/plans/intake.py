@@ -9,16 +9,29 @@ with its file's header, so files of any size parse in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from featurekit.operators.cleaning import pack_list
 from featurekit.plans.common import HOLDOUT, INTAKE, applications
 from featurekit.plans.selection import selection_job
 from featurekit.presets import DOCUMENT_FLAG_COLS
-from featurekit.sources.csv import csv_scan, csv_sink, field_count_mismatches, parse_records, typed_records
+from featurekit.session import materialize
+from featurekit.sources.csv import (
+    csv_scan,
+    csv_sink,
+    field_count_mismatches,
+    null_tokens,
+    parse_records,
+    split_fields,
+    typed_records,
+)
 from featurekit.sources.scratch import scratch_dir
 from featurekit.sources.tables import read_table
 
+#: Rows of a preview.
+PREVIEW_ROWS = 1000
+
 
 def intake_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, INTAKE)
@@ -98,3 +111,37 @@ def run_select_intake(spark: SparkSession, base_dir: str, out_path: str, quarant
     csv_sink(selected, out_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     return selected
+
+
+def first_records(spark: SparkSession, path: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` records of a CSV delivery in the order in which they stand in its files.
+
+    ``path`` has a folder ``file_name=NAME`` for each headed file; files come in
+    binary order of their names. A record's place is that of its file block and
+    its turn within it, so the order holds however files are split for reading.
+    Each task keeps its own first ``n``. Returns row_no, file_name, record_no
+    (within the file, from 1) and fields, as texts; missing-value tokens are
+    null. Blank lines are no records.
+    """
+    whole_line = {"header": True, "sep": "\u0001", "quote": "", "nullValue": "\u0000", "encoding": "UTF-8"}
+    lines = spark.read.schema("record_text string, file_name string").options(**whole_line).csv(path)
+    place = ["file_name", "file_path", "block", "turn"]
+    placed = lines.select(
+        "record_text", "file_name", "_metadata.file_path", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("turn")
+    )
+    first = placed.orderBy(*place).limit(n)
+    record_no = F.row_number().over(Window.partitionBy("file_name").orderBy(*place))
+    numbered = first.select(F.row_number().over(Window.orderBy(*place)).cast("long").alias("row_no"), "file_name", record_no.cast("long").alias("record_no"), "record_text")
+    return numbered.select("row_no", "file_name", "record_no", F.transform(split_fields(F.col("record_text")), lambda field: null_tokens(field)).alias("fields"))
+
+
+def write_preview(spark: SparkSession, path: str, out_path: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Write the `first_records` of a delivery as one headed CSV in ``out_path``_``n``; returns them.
+
+    Columns are named by the header of the first file.
+    """
+    found = materialize(first_records(spark, path, n))
+    names = [c for c in csv_scan(spark, path, infer=False).columns if c != "file_name"]
+    columns = [F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(names)]
+    csv_sink(found.orderBy("row_no").select("file_name", "record_no", *columns), f"{out_path}_{n}", single_file=True)
+    return found

@@ -126,7 +126,6 @@ def profile_processed_features(spark: SparkSession, base_dir: str, out_path: str
     The profile is also written as one JSON document, to ``out_path`` or a new shared folder.
     """
     features = materialize(preprocess_training_features(spark, base_dir))
-    entries = materialize(profile_entries(features).unionByName(total_missing_entry(features)))
-    write_profile_document(entries, out_path or scratch_dir(spark, "feature-profile"))
-    return entries
+    write_profile_document(features, out_path or scratch_dir(spark, "feature-profile"), with_total=True)
+    return profile_entries(features).unionByName(total_missing_entry(features))
 

@@ -8,13 +8,13 @@ ROC curve is reported. Holdout applicants are scored with the same model.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.functions import col
@@ -32,13 +32,23 @@ VALIDATION_SHARE_BUCKETS = 5
 class RiskModel(NamedTuple):
     """A fitted classifier with the training state and history aggregates that its features come from."""
 
-    model: PipelineModel
+    weights: dict[str, float]
+    intercept: float
     state: PreprocessState
     history: tuple[DataFrame, DataFrame]
 
     @property
     def features(self) -> list[str]:
-        return self.model.stages[0].getInputCols()
+        return list(self.weights)
+
+    def probability(self) -> Column:
+        """Probability of repayment difficulty from the columns of `model_input`.
+
+        Written out, because a fitted model object drags its whole session into
+        every task once that session has observed a query.
+        """
+        log_odds = reduce(lambda total, name: total + col(name) * self.weights[name], self.weights, F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def model_features(matrix: DataFrame) -> list[str]:
@@ -77,13 +87,14 @@ def fit_risk_model(matrix: DataFrame, state: PreprocessState, history: tuple[Dat
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
         ]
     )
-    return RiskModel(pipe.fit(data.where(~is_validation())), state, history), data
+    fitted = pipe.fit(data.where(~is_validation())).stages[-1]
+    return RiskModel(dict(zip(features, map(float, fitted.coefficients))), float(fitted.intercept), state, history), data
 
 
 def held_out_auc(risk: RiskModel, data: DataFrame) -> float | None:
     """Area under the ROC curve over the held-out rows; None if they don't show both labels."""
-    scored = risk.model.transform(data.where(is_validation()))
-    return label_separation(scored.select("label", vector_to_array("probability")[1].alias("score")), ["score"], "label").first()["auc"]
+    scored = data.where(is_validation()).select("label", risk.probability().alias("score"))
+    return label_separation(scored, ["score"], "label").first()["auc"]
 
 
 def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,11 +102,11 @@ def default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     history = checked_history(spark, base_dir)
     risk, data = fit_risk_model(*fit_training_matrix(spark, base_dir, history=history), history)
     hold = apply_training_state(spark, base_dir, applications(spark, base_dir, HOLDOUT), risk.state, history)
-    scored = risk.model.transform(model_input(hold, risk.features))
+    scored = model_input(hold, risk.features).select(ID_COL, risk.probability().alias("difficulty_probability"))
     return scored.select(
         ID_COL,
-        vector_to_array("probability")[1].alias("difficulty_probability"),
-        F.col("prediction").cast("long").alias("predicted_difficulty"),
+        "difficulty_probability",
+        (F.col("difficulty_probability") > 0.5).cast("long").alias("predicted_difficulty"),
         F.lit(held_out_auc(risk, data)).cast("double").alias("validation_auc"),
     )
 

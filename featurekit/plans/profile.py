@@ -1,19 +1,22 @@
 """Profiles: levels with counts and shares per text column, missing counts per
 numeric column, the total missing count and one exported JSON document.
 
-The level table stays distributed; only the exported document nests a
-column's levels into one value.
+The level table stays distributed. The document is written as sorted lines, one
+for each level, so that a column may have any number of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekit.operators import stats
 from featurekit.operators.cleaning import columns_by_kind, string_columns
 from featurekit.plans.common import TRAIN, applications
 from featurekit.plans.sqltext import NUMERIC_COLS, TEXT_COLS, per_column
+from featurekit.session import materialize
 
 MISSING_KEY = "NaN"
 
@@ -71,14 +74,17 @@ def numeric_missing_totals(df: DataFrame, cols) -> DataFrame:
     )
 
 
-def profile_entries(df: DataFrame) -> DataFrame:
-    """(section, column_name, entry) with each entry a JSON object, as in the exported document."""
+def keyed_levels(df: DataFrame) -> DataFrame:
+    """Levels under their keys in the document: the text "NaN" and missing values share one."""
     key = F.coalesce(F.col("category"), F.lit(MISSING_KEY))
-    # The text "NaN" and missing values share a key.
-    levels = categorical_levels(df).groupBy("column_name", key.alias("k")).agg(
+    return categorical_levels(df).groupBy("column_name", key.alias("k")).agg(
         F.sum("row_count").alias("count"), F.sum("proportion").alias("proportion"), F.max("num_categories").alias("num_categories")
     )
-    cat = levels.groupBy("column_name").agg(
+
+
+def profile_entries(df: DataFrame) -> DataFrame:
+    """(section, column_name, entry) with each entry a JSON object, as in the exported document."""
+    cat = keyed_levels(df).groupBy("column_name").agg(
         F.max("num_categories").alias("num_categories"),
         F.map_from_entries(F.collect_list(F.struct("k", F.struct("count", "proportion").alias("v")))).alias("categories"),
     )
@@ -103,23 +109,48 @@ def total_missing_entry(df: DataFrame) -> DataFrame:
     )
 
 
-def write_profile_document(entries: DataFrame, path: str) -> None:
-    """Write the profile as one UTF-8 JSON file with the sections as top-level keys; ``total`` only where there is one."""
-    member = F.concat(F.to_json(F.array("column_name")).substr(F.lit(2), F.length(F.to_json(F.array("column_name"))) - 2),
-                      F.lit(":"), F.col("entry"))
-    sections = entries.groupBy("section").agg(F.array_join(F.sort_array(F.collect_list(member)), ",").alias("body"))
-    doc = sections.agg(
-        F.concat(
-            F.lit('{"categorical_features":{'),
-            F.coalesce(F.max(F.when(F.col("section") == "categorical_features", F.col("body"))), F.lit("")),
-            F.lit('},"numeric_features":{'),
-            F.coalesce(F.max(F.when(F.col("section") == "numeric_features", F.col("body"))), F.lit("")),
-            F.lit("}"),
-            F.coalesce(F.max(F.when(F.col("section") == "total", F.concat(F.lit(',"total":{'), "body", F.lit("}")))), F.lit("")),
-            F.lit("}"),
-        ).alias("value")
-    )
-    doc.coalesce(1).write.mode("overwrite").text(path)
+def document_lines(df: DataFrame, with_total: bool) -> DataFrame:
+    """The profile document as lines in no order: a place (section, column_name, step, k), the text, and which brackets it opens or closes."""
+
+    def quoted(text: Column) -> Column:
+        inside = F.to_json(F.array(text))
+        return F.substr(inside, F.lit(2), F.length(inside) - 2)
+
+    def line(rows: DataFrame, section: int, step: int, *text: Column, opens: bool = False, closes: bool = False) -> DataFrame:
+        place = [F.col(c) if c in rows.columns else F.lit("").alias(c) for c in ("column_name", "k")]
+        return rows.select(
+            F.lit(section).alias("section"), F.lit(step).alias("step"), *place, F.concat(*text).alias("value"), F.lit(opens).alias("opens"), F.lit(closes).alias("closes")
+        )
+
+    levels = materialize(keyed_levels(df))
+    name, once = quoted(F.col("column_name")), df.sparkSession.range(1)
+    heads = levels.groupBy("column_name").agg(F.max("num_categories").alias("n"))
+    parts = [
+        line(once, 0, 0, F.lit('{"categorical_features":{'), opens=True),
+        line(heads, 1, 0, name, F.lit(':{"num_categories":'), F.col("n").cast("string"), F.lit(',"categories":{'), opens=True),
+        line(levels, 1, 1, quoted(F.col("k")), F.lit(":"), F.to_json(F.struct("count", "proportion"))),
+        line(heads, 1, 2, F.lit("}}"), closes=True),
+        line(once, 2, 0, F.lit('},"numeric_features":{'), opens=True, closes=True),
+        line(numeric_missing(df), 3, 0, name, F.lit(":"), F.to_json(F.struct("value_count", "value_proportion", "nan_count", "nan_proportion"))),
+        line(once, 4, 0, F.lit("}"), closes=True),
+        line(once, 6, 0, F.lit("}"), closes=True),
+    ]
+    if with_total:
+        total = F.to_json(F.struct("total_missing", "numeric_columns", "row_count"))
+        parts.append(line(total_missing(df), 5, 0, F.lit('"total":{"numeric_features":'), total, F.lit("}")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_profile_document(df: DataFrame, path: str, with_total: bool = False) -> None:
+    """Write the profile of ``df`` as one UTF-8 JSON file with the sections as top-level keys.
+
+    One file is written by one task. It sorts the lines, on disk if need be, and
+    passes them on one by one.
+    """
+    order = Window.orderBy("section", "column_name", "step", "k")
+    first = F.col("closes") | F.coalesce(F.lag("opens").over(order), F.lit(True))
+    text = F.when(first, F.col("value")).otherwise(F.concat(F.lit(","), "value"))
+    document_lines(df, with_total).select(text.alias("value")).write.mode("overwrite").text(path)
 
 
 def categorical_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,7 +196,6 @@ def export_profile_document(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_export_profile_document(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Build the labelled-application profile and write it as one JSON document."""
-    entries = export_profile_document(spark, base_dir)
-    write_profile_document(entries, out_path)
-    return entries
+    """Write the profile of the labelled applications as one JSON document, and return its entries."""
+    write_profile_document(applications(spark, base_dir, TRAIN), out_path)
+    return export_profile_document(spark, base_dir)

@@ -8,8 +8,6 @@ depends on nothing else in the delivery.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +20,7 @@ from featurekit.plans.preprocess import clean, load_state, save_state, transform
 from featurekit.plans.selection import selection_job
 from featurekit.presets import ID_COL
 from featurekit.sources.csv import typed_records, wrong_field_counts
+from featurekit.sources.state import load_json, save_json
 from featurekit.sources.versions import add_version, newest
 from featurekit.streaming.history import BATCH_COL
 
@@ -33,7 +32,7 @@ def store_risk_model(spark: SparkSession, base_dir: str, store: str) -> str:
     trained = train_default_risk_model(spark, base_dir)
 
     def write(folder: str) -> None:
-        trained.model.write().save(f"{folder}/model")
+        save_json(spark, {"weights": trained.weights, "intercept": trained.intercept}, f"{folder}/model")
         save_state(spark, trained.state, f"{folder}/state")
         for name, side in zip(("payments", "bureau"), trained.history):
             side.write.parquet(f"{folder}/{name}")
@@ -47,7 +46,8 @@ def load_risk_model(spark: SparkSession, store: str) -> RiskModel:
     if folder is None:
         raise FileNotFoundError(f"no complete risk model in {store}")
     history = tuple(spark.read.parquet(f"{folder}/{name}") for name in ("payments", "bureau"))
-    return RiskModel(PipelineModel.load(f"{folder}/model"), load_state(spark, f"{folder}/state"), history)
+    model = load_json(spark, f"{folder}/model")
+    return RiskModel(model["weights"], model["intercept"], load_state(spark, f"{folder}/state"), history)
 
 
 def scored(applications: DataFrame, risk: RiskModel) -> DataFrame:
@@ -57,8 +57,8 @@ def scored(applications: DataFrame, risk: RiskModel) -> DataFrame:
     encoded = transform_cleaned(selected, risk.state, fitted_on_this=False)
     encoded = encoded.withColumn("record", F.col(ID_COL)).withColumn(ID_COL, F.col("record.applicant"))
     full = fill_with_values(attach_history(encoded, risk.history), risk.state.history_medians)
-    vectors = risk.model.transform(model_input(full, risk.features, keep=("record",)))
-    return vectors.select("record.file_name", "record.record_no", F.col("record.applicant").alias(ID_COL), vector_to_array("probability")[1].alias("score"))
+    values = model_input(full, risk.features, keep=("record",))
+    return values.select("record.file_name", "record.record_no", F.col("record.applicant").alias(ID_COL), risk.probability().alias("score"))
 
 
 def start_scoring(

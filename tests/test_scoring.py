@@ -1,8 +1,11 @@
 """A stored risk model applied to CSV records as they land, and how well the model ranks."""
 
+import csv
+import io
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from featurekit.plans.model import default_risk_model_evaluation
@@ -26,6 +29,7 @@ def signalled(spark, small_dir, tmp_out):
 
 
 def test_model_beats_chance_on_a_known_signal(spark, signalled):
+    spark.range(3).observe(Observation(), F.count("id").alias("n")).count()  # a session that has observed a query
     found = {r.metric: r.value for r in default_risk_model_evaluation(spark, signalled).collect()}
     assert found["validation_auc"] > 0.9
     assert found["training_rows"] > found["validation_rows"] > 0
@@ -35,12 +39,12 @@ def test_each_complete_record_is_scored_once_whatever_lands_with_it(spark, small
     schema = spark.read.parquet(f"{small_dir}/holdout_applications.parquet").schema
     records = [tuple(r) for r in spark.read.parquet(f"{small_dir}/intake_csv_records.parquet").orderBy("file_name", "record_no").collect()]
     name, header = records[0][0], records[0][2]
-    body = [r[2] for r in records if r[0] == name and r[1] > 0][:20]
+    body = [r[2] for r in records if r[0] == name and r[1] > 0 and len(next(csv.reader([r[2]]))) == len(header.split(","))]
     n = len(body)
     # Made-up files: the same applicants twice, a truncated record, text where a number belongs, and a file without header.
-    odd = body[0].split(",")
-    odd[4] = "many"
-    files = {"a.csv": [header, *body[:5]], "b.csv": [header, *body, "1,2,3", ",".join(odd)]}
+    odd = io.StringIO()
+    csv.writer(odd).writerow("many" if name == "CNT_CHILDREN" else field for name, field in zip(*csv.reader([header, body[0]])))
+    files = {"a.csv": [header, *body[:5]], "b.csv": [header, *body, "1,2,3", odd.getvalue().strip()]}
     landed = {f: [(f, i, text) for i, text in enumerate(lines)] for f, lines in files.items()}
     landed["c.csv"] = [("c.csv", 1, body[0])]
     ss.store_risk_model(spark, small_dir, f"{tmp_out}/store")
