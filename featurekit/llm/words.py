@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Text bytes handled at once, which bounds the memory of a task.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 #: Longest word, in bytes, that is hashed together with others.
 LONG_WORD = 64
