@@ -3,7 +3,8 @@
 Two sets that are similar enough share one of their rarest shingles, so only
 those few (the prefix) are indexed. An index list holds the sets that have a
 shingle in their prefix, by position: where the set order puts it, rarest first.
-Lists and partners that sizes and positions rule out are skipped.
+Lists are cut into blocks of about equal size and position, and blocks that
+can't hold linked sets are skipped whole.
 
 Groups of copies would still make lists with a square number of pairs. So each
 list first compares its sets only with its head, the set with the fewest rarer
@@ -39,6 +40,9 @@ GROUP_ENTRIES, LEAST_GROUPS = 1_000_000, 1024
 #: Least number of bits that bound from above how many shingles two sets share; larger sets have a bit or two for each shingle.
 PARITY_BITS = 1024
 
+#: Steps in which a block of an index list spans a doubling of set sizes, and a set from its first shingle to its last.
+SIZE_STEPS, PLACE_STEPS = 8, 64
+
 #: Bits that tell apart documents whose sets are needed.
 MARKS = 1 << 24
 
@@ -221,6 +225,29 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return _linked(F.least(*left).cast("long"), F.col(f"{a}size").cast("long"), F.col(f"{b}size"), percent)
 
 
+def _in_blocks(entries: DataFrame) -> DataFrame:
+    """Index entries with the ``block`` of their list: those of about the same size and position."""
+    step = F.floor(F.log2("size") * SIZE_STEPS) * PLACE_STEPS
+    return entries.withColumn("block", (step + F.floor(F.col("position") * PLACE_STEPS / F.col("size"))).cast("int"))
+
+
+def _open_blocks(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of blocks (shingle, block, s_block) that may hold linked sets of different components, the second one strangers.
+
+    A block is judged by its smallest set and by the most shingles that one of
+    its sets has left, so all others are skipped without pairing their entries.
+    A list has few blocks, however many sets it holds.
+    """
+    blocks = entries.groupBy("shingle", "block").agg(
+        F.min("size").cast("long").alias("least"), F.max(F.col("size") - F.col("position")).cast("long").alias("left"),
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("component") != F.col("main")).alias("strange"),
+    )
+    others = blocks.where("strange").select("shingle", *(F.col(c).alias(f"s_{c}") for c in ("block", "least", "left", "low", "high")))
+    several = (F.least("low", "s_low") != F.greatest("high", "s_high"))
+    reachable = _linked(F.least("left", "s_left"), F.col("least"), F.col("s_least"), percent)
+    return blocks.join(others, "shingle").where(several & reachable).select("shingle", "block", "s_block")
+
+
 def _folded(parities: Column, length: Column) -> Column:
     """Parities over fewer bits: a bit of the result stands for all that lie ``length`` longs apart."""
     parts = F.sequence(F.lit(0), (F.size(parities) / length).cast("int") - 1)
@@ -309,14 +336,15 @@ def linked_documents(
         "labelled-lists",
     )
     mixed_lists = labelled.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main != other")
-    open_entries = labelled.join(mixed_lists.select("shingle", "main"), "shingle")
-    strangers = open_entries.where("component != main").select("shingle", *(F.col(c).alias(f"s_{c}") for c in labelled.columns if c != "shingle"))
+    open_entries = written(_in_blocks(labelled.join(mixed_lists.select("shingle", "main"), "shingle")), "open-entries")
+    strangers = open_entries.where("component != main").select("shingle", *(F.col(c).alias(f"s_{c}") for c in open_entries.columns if c != "shingle"))
     # Two sets share at most what both share with the head, and what both have besides.
     besides = F.least(F.col("size") - F.col("overlap"), F.col("s_size") - F.col("s_overlap"))
     bound = F.when(F.col("head") == F.col("s_head"), F.least("overlap", "s_overlap") + besides)
     derived = F.coalesce(_linked(bound, F.col("size").cast("long"), F.col("s_size"), percent), F.lit(True))
     once = (F.col("s_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("s_set_key") < F.col("set_key")))
-    rest = open_entries.join(strangers, "shingle").where(once & _possible("", "s_", percent) & derived)
+    facing = open_entries.join(_open_blocks(open_entries, percent), ["shingle", "block"]).join(strangers, ["shingle", "s_block"])
+    rest = facing.where(once & _possible("", "s_", percent) & derived)
     rest = rest.select(F.col("set_key").alias("a"), F.col("size").alias("a_size"), F.col("s_set_key").alias("b"), F.col("s_size").alias("b_size"))
     answered = answers.select(*sizes).union(answers.select("b", "b_size", "a", "a_size"))
     further = written(_close(rest.distinct().join(answered, sizes, "left_anti"), signs, percent), "further-pairs")

@@ -44,6 +44,32 @@ def test_groups_match_comparing_all_pairs(spark):
     assert got == grouped(texts)
 
 
+def test_pages_of_one_template_are_not_paired(spark):
+    """Made-up pages: most of each is a common template, in places that leave it among their rarest shingles, but none is similar to another."""
+    template = " ".join(f"t{i}" for i in range(84))
+    texts = {i: template + "".join(f" p{i}x{k}" for k in range(20 + i % 6)) for i in range(120)}
+    texts |= {500 + i: f"{texts[i]} more" for i in range(0, 120, 10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.linked_documents(docs).collect()}
+    assert got == grouped(texts) and len({group for _, group in got.values()}) == 120
+
+
+def test_skipped_blocks_hold_no_linked_sets(spark):
+    """Made-up index entries of one list: each pair that sizes and positions allow lies in blocks that are open to each other."""
+    draw = np.random.default_rng(2)
+    sizes = draw.integers(20, 400, 300)
+    rows = [(7, i, int(s), int(draw.integers(0, s // 4 + 1)), i, 0) for i, s in enumerate(sizes)]
+    entries = spark.createDataFrame(rows, "shingle long, set_key long, size int, position int, component long, main long")
+    entries = similar_sets._in_blocks(entries)
+    block = {r.set_key: r.block for r in entries.collect()}
+    blocks = {(r.block, r.s_block) for r in similar_sets._open_blocks(entries, 75).collect()}
+    pairs = [
+        (block[a], block[b]) for _, a, s, p, _, _ in rows for _, b, t, q, _, _ in rows
+        if a != b and b != 0 and 175 * min(s - p, t - q) >= 75 * (s + t)
+    ]
+    assert pairs and set(pairs) <= blocks and len(blocks) < len(set(block.values())) ** 2 / 2
+
+
 def test_groups_of_odd_rows(odd_docs):
     got = {r.doc_id: r for r in similar_sets.linked_documents(odd_docs).collect()}
     assert len(got) == odd_docs.count() - 1  # the row without id
