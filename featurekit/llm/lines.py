@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from featurekit.llm.tables import unpacked, whole_rows, written
 from featurekit.sources.tables import read_table
 
+#: Lines that are looked up apart from all others.
+FREQUENT = 1000
+
 WHITE = " \t\n\x0b\f\r"
 
 
@@ -43,18 +46,26 @@ def drop_common_lines(
     key = [F.col(f"`{id}`").alias("id"), F.xxhash64(_text(text)).alias("text_hash")]
     hashed = written(docs.select(*key, line_hashes(_text(text), min_chars).alias("hashes")), "line-hashes")
     counted = hashed if copies_count else hashed.dropDuplicates(["text_hash"])
-    common = (
+    common = written(
         counted.select(F.explode(F.array_distinct("hashes")).alias("hash"))
         .where("hash is not null")
         .groupBy("hash")
         .count()
-        .where(F.col("count") >= min_documents)
-        .select("hash")
+        .where(F.col("count") >= min_documents),
+        "common-lines",
     )
-    dropped = (
+    # The most frequent lines are looked up by broadcast, so that their rows needn't meet in one task.
+    frequent = common.orderBy(F.desc("count"), "hash").limit(FREQUENT).select("hash", F.lit(True).alias("frequent"))
+    lines = (
         hashed.dropDuplicates(["id", "text_hash"])
         .select("id", "text_hash", F.posexplode("hashes").alias("position", "hash"))
-        .join(common, "hash", "left_semi")
+        .where("hash is not null")
+        .join(F.broadcast(frequent), "hash", "left")
+        .withColumn("meets", F.when(F.col("frequent"), F.col("text_hash")).otherwise(F.col("hash")))
+    )
+    dropped = (
+        lines.join(common.select(F.col("hash").alias("common")), F.col("meets") == F.col("common"), "left")
+        .where("frequent or common is not null")
         .groupBy("id", "text_hash")
         .agg(F.collect_list("position").alias("positions"))
         .select(F.col("id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"), "positions")
