@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurekit.llm.samples import lowest
 from featurekit.llm.words import text_batches, text_bytes
 from featurekit.sources.tables import read_table
 
@@ -58,14 +59,15 @@ def probabilities(network: ByteNetwork, windows: np.ndarray) -> np.ndarray:
 def windows_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all texts in windows (the last of a text is padded with zeros), the text of each, and its bytes."""
     data, starts = text_bytes(texts)
-    counts = -(-np.diff(starts) // WINDOW)
+    sizes = np.diff(starts)
+    counts = -(-sizes // WINDOW)
     of = np.repeat(np.arange(len(counts)), counts)
     first = np.cumsum(counts) - counts
-    begin = starts[of] + (np.arange(len(of)) - first[of]) * WINDOW
-    used = np.minimum(starts[of + 1] - begin, WINDOW)
-    at = begin[:, None] + np.arange(WINDOW)
-    held = np.arange(WINDOW) < used[:, None]
-    return np.where(held, np.append(data, 0)[np.where(held, at, 0)], 0).astype(np.uint8), of, used
+    padded = np.zeros(len(of) * WINDOW, np.uint8)
+    for at, start, size in zip(first * WINDOW, starts, sizes):
+        padded[at : at + size] = data[start : start + size]
+    used = np.minimum(sizes[of] - (np.arange(len(of)) - first[of]) * WINDOW, WINDOW)
+    return padded.reshape(-1, WINDOW), of, used
 
 
 def train(texts: list[str], labels: list[str], steps: int = 600, batch: int = 32, seed: int = 3) -> ByteNetwork:
@@ -122,8 +124,9 @@ def train_on(docs: DataFrame, text: str = "text", lang: str = "lang", sample: in
         F.col(f"`{lang}`").alias("lang"), spread.alias("spread"),
         F.substr(F.col(f"`{text}`"), place.cast("int"), F.lit(WINDOW)).alias("window"),
     )
+    most = min(sample, 1000)
     order = Window.partitionBy("lang").orderBy("spread", "window")
-    drawn = labelled.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= min(sample, 1000))
+    drawn = lowest(labelled, "lang", "spread", most).distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
     rows = sorted((r.lang, r.window) for r in drawn.select("lang", "window").toLocalIterator())
     return train([w for _, w in rows], [x for x, _ in rows])
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurekit.llm.samples import lowest
 from featurekit.llm.words import (
     Words, mixed, per_text, run_hashes, split_before, split_words, text_batches, text_bytes, word_hashes,
 )
@@ -146,10 +147,12 @@ def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qualit
     ``docs`` has doc_id and text, ``labels`` doc_id and quality. None if the
     labelled documents don't show both.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
+    most = min(sample, 1000)
+    order = Window.partitionBy("quality").orderBy("spread", "doc_id")
     known = docs.where("text is not null").select("doc_id").join(labels.where("quality in (0, 1)"), "doc_id")
-    drawn = known.select("doc_id", F.col("quality").cast("long").alias("quality"))
-    drawn = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= min(sample, 1000)).drop("place")
+    known = known.select("doc_id", F.col("quality").cast("long").alias("quality"), F.xxhash64("doc_id").alias("spread"))
+    drawn = lowest(known, "quality", "spread", most).withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    drawn = drawn.select("doc_id", "quality")
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("quality", "text")
     found = sorted((r.quality, bytes(r.features)) for r in rows.mapInArrow(_features, "quality long, features binary").toLocalIterator())
     quality = np.array([q for q, _ in found], float)
