@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekit.llm.samples import lowest
+from featurekit.llm.tables import rows_with_text
 from featurekit.llm.words import text_batches, text_bytes
 from featurekit.sources.tables import read_table
 
@@ -159,15 +160,16 @@ def _predicted(shared):
 
 
 def predict(rows: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``rows`` has ``row``, of any type, and ``text``; the result has ``row``, lang_pred and score.
+    """``rows`` has ``row``, of any type, and ``text``, or only a ``row`` with the string field ``text``.
 
+    The result has ``row``, lang_pred and score.
     The score is the mean probability of the language over the whole text. Texts
     that are null or have no letter are `UNKNOWN` with score 0, as are all if the
     network knows no language.
     """
     shared = rows.sparkSession.sparkContext.broadcast(network)
     schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return rows.select("row", F.col("text").cast("string").alias("text")).mapInArrow(_predicted(shared), schema)
+    return rows_with_text(rows).mapInArrow(_predicted(shared), schema)
 
 
 def held_out(id: Column, folds: int, fold: int) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekit.llm.samples import lowest
+from featurekit.llm.tables import rows_with_text
 from featurekit.llm.words import (
     Words, mixed, per_text, run_hashes, split_before, split_words, text_batches, text_bytes, word_hashes,
 )
@@ -184,8 +185,9 @@ def _scored(shared):
 
 
 def judge(rows: DataFrame, model: QualityModel | None, min_words: int = 50, max_repeated: int = 50, keep: float = KEEP) -> DataFrame:
-    """``rows`` has ``row``, of any type, and ``text``; the result has ``row``, `MEASURES`, quality_score, base_failed and kept.
+    """``rows`` has ``row``, of any type, and ``text``, or only a ``row`` with the string field ``text``.
 
+    The result has ``row``, `MEASURES`, quality_score, base_failed and kept.
     A text fails the base rules with fewer than ``min_words`` words, or when more
     than ``max_repeated`` percent of them lie in repeated runs of three. Others
     are kept from a probability of ``keep`` on; all of them without a model. Null
@@ -193,7 +195,7 @@ def judge(rows: DataFrame, model: QualityModel | None, min_words: int = 50, max_
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     schema = rows.select("row", *(F.lit(0).cast("long").alias(m) for m in MEASURES), F.lit(0.0).alias("quality_score")).schema
-    scored = rows.select("row", F.col("text").cast("string").alias("text")).mapInArrow(_scored(shared), schema)
+    scored = rows_with_text(rows).mapInArrow(_scored(shared), schema)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality_score") >= keep))
 

@@ -42,3 +42,8 @@ def unpacked(df: DataFrame, columns: list[str], **named: Column) -> DataFrame:
     new = {n.lower(): c.alias(n) for n, c in named.items()}
     kept = [new.pop(c.lower(), F.col(f"row.`{c}`")) for c in columns]
     return df.select(*kept, *new.values())
+
+
+def rows_with_text(df: DataFrame) -> DataFrame:
+    """``row`` and, unless it is a field of it, ``text`` as a string."""
+    return df.select("row", F.col("text").cast("string").alias("text")) if "text" in df.columns else df.select("row")

@@ -39,9 +39,15 @@ def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``most`` bytes of text, at least one row each; null texts become empty."""
+    """The same rows in slices of about ``most`` bytes of text, at least one row each; null texts become empty.
+
+    Batches without the column have it as a field of their ``row``, which then crosses to Python only once.
+    """
     for batch in batches:
         at = batch.schema.get_field_index(column)
+        if at < 0:
+            at = batch.num_columns
+            batch = batch.append_column(column, pc.struct_field(batch.column("row"), column))
         batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
         size = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
