@@ -22,7 +22,7 @@ LEAST_LANGUAGE_SCORE = 0.55
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language is recognised with some certainty; texts without letters, noise and other languages go."""
-    predicted = language.predict(whole_rows(docs, text=F.col("text")), language.train_on(docs))
+    predicted = language.predict(whole_rows(docs), language.train_on(docs))
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return unpacked(predicted.where(known), docs.columns)
 
@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the repetition rules and the quality classifier."""
     model = quality.train_on(docs, read_table(spark, sf_dir, "labels"))
-    return unpacked(quality.judge(whole_rows(docs, text=F.col("text")), model).where("kept"), docs.columns)
+    return unpacked(quality.judge(whole_rows(docs), model).where("kept"), docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
