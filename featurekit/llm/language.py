@@ -128,7 +128,7 @@ def train_on(docs: DataFrame, text: str = "text", lang: str = "lang", sample: in
     most = min(sample, 1000)
     order = Window.partitionBy("lang").orderBy("spread", "window")
     drawn = lowest(labelled, "lang", "spread", most).distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    rows = sorted((r.lang, r.window) for r in drawn.select("lang", "window").toLocalIterator())
+    rows = sorted((r.lang, r.window) for r in drawn.select("lang", "window").collect())
     return train([w for _, w in rows], [x for x, _ in rows])
 
 

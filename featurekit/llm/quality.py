@@ -155,7 +155,7 @@ def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qualit
     drawn = lowest(known, "quality", "spread", most).withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
     drawn = drawn.select("doc_id", "quality")
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("quality", "text")
-    found = sorted((r.quality, bytes(r.features)) for r in rows.mapInArrow(_features, "quality long, features binary").toLocalIterator())
+    found = sorted((r.quality, bytes(r.features)) for r in rows.mapInArrow(_features, "quality long, features binary").collect())
     quality = np.array([q for q, _ in found], float)
     if not 0 < quality.sum() < len(quality):
         return None

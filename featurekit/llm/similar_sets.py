@@ -205,7 +205,7 @@ def sets_of(keys: DataFrame, members: DataFrame, texts: DataFrame, length: int)
     bucket, place = F.bitmap_bucket_number(mark + 1), F.bitmap_bit_position(mark + 1)  # these count from one
     bitmaps = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
     held = np.zeros(MARKS // 8, np.uint8)
-    for row in bitmaps.toLocalIterator():
+    for row in bitmaps.collect():  # as many as `MARKS` fill
         held[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
     found = texts.select("id", "text", mark.alias("mark")).mapInArrow(
         _sets(length, spark.sparkContext.broadcast(held)), "id long, set_key long, shingles array<long>"
@@ -296,8 +296,8 @@ def linked_documents(
     signs = written(summary.where("n_shingles > 0").select("set_key", "parities").dropDuplicates(["set_key"]), "parities")
     occurrences = np.zeros(COUNTERS, np.int64)
     counted = summary.where("block is not null").select("block", F.posexplode("occurrences").alias("place", "n")).where("n > 0")
-    for row in counted.groupBy((F.col("block") * BLOCK + F.col("place")).alias("counter")).agg(F.sum("n").alias("n")).toLocalIterator():
-        occurrences[row.counter] = row.n
+    totals = counted.groupBy((F.col("block") * BLOCK + F.col("place")).alias("counter")).agg(F.sum("n").alias("n")).toArrow()
+    occurrences[totals["counter"].to_numpy()] = totals["n"].to_numpy()
 
     shared = spark.sparkContext.broadcast(occurrences)
     groups = max(LEAST_GROUPS, int(occurrences.sum()) * (100 - percent) // 100 // GROUP_ENTRIES)
