@@ -6,8 +6,8 @@ import math
 import duckdb
 import pytest
 
-MODULES = ["history", "statistics", "derived", "encoders", "holdout", "selection", "reports", "profile", "intake"]
-TABLES = ["loan_applications", "holdout_applications", "instalment_payments", "bureau_records", "intake_csv_records"]
+MODULES = ["history", "statistics", "derived", "encoders", "holdout", "selection", "reports", "profile", "intake", "month_ends"]
+TABLES = ["loan_applications", "holdout_applications", "instalment_payments", "bureau_records", "intake_csv_records", "payment_corrections", "bureau_corrections"]
 
 
 def pairs():
