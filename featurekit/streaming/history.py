@@ -23,6 +23,9 @@ from featurekit.presets import ID_COL
 
 BATCH_COL = "batch_id"
 
+#: Landed Parquet files that one micro-batch of history rows takes together.
+BYTES_PER_BATCH = 1 << 30
+
 
 def payment_count_updates(payments: DataFrame) -> DataFrame:
     """Running payment rows, late rows and underpaid rows per applicant (a streaming aggregate)."""
@@ -130,9 +133,13 @@ def compact_upserts(spark: SparkSession, table_path: str, out_path: str, key: st
     latest_rows(upsert_log(spark, table_path, previous_snapshot), key).write.mode("errorifexists").parquet(out_path)
 
 
-def history_stream(spark: SparkSession, landing_path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """History rows read from Parquet files as they land, a few files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option(
+def history_stream(spark: SparkSession, landing_path: str, schema, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """History rows read from Parquet files as they land.
+
+    A micro-batch takes files up to ``bytes_per_batch``, so that the number of
+    batches, each with its fixed cost, follows the data and not the number of files.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).option(
         "recursiveFileLookup", "true"
     ).parquet(landing_path)
 

@@ -56,3 +56,15 @@ def test_any_order_of_arrival_gives_the_same_table(spark, tmp_out, wave_of):
     found = sorted(map(tuple, sc.corrected_history(read_upserted(spark, f"{tmp_out}/table")).collect()))
     assert found == expected(ROWS)
     assert not {5, 8} & {row[0] for row in found}
+
+
+def test_a_batch_takes_back_what_its_corrections_replace(spark):
+    """Made-up entries: in the second batch, one record is corrected first, one again, one by an older number, and an original comes too late."""
+    rows = [
+        ("payment", 1, 1, None, 7, 1, 1, 0, 0, 0, False), ("payment", 1, 1, None, 8, 1, 0, 1, 0, 0, False), ("payment", 1, 1, 1, 9, 1, 0, 0, 0, 1, True),
+        ("bureau", 0, 5, 1, 7, 1, 0, 0, 4, 0, True), ("bureau", 0, 5, 3, 7, 1, 0, 0, 6, 1, True), ("bureau", 0, 5, None, 7, 1, 0, 0, 90, 1, False),
+        ("bureau", 0, 6, 2, 7, 1, 0, 0, 5, 0, True), ("bureau", 0, 6, 1, 8, 1, 0, 0, 50, 1, True),
+    ]
+    log = spark.createDataFrame(rows, sc.LOG)
+    changes = sc.batch_changes(log, sc.standing_corrections(log, 1), 1)
+    assert sorted(map(tuple, changes.collect())) == [(7, -1, -1, 0, 2), (8, -1, 0, -1, 0), (9, 1, 0, 0, 0)]
