@@ -32,6 +32,14 @@ def test_payment_counts_survive_restart(spark, tmp_out):
         assert out == {1: (3, 2, 3), 2: (2, 0, 0)}
 
 
+def test_many_small_files_share_a_batch(spark, tmp_out):
+    spark.createDataFrame(WAVE1 + WAVE2, PAY_SCHEMA).repartition(6).write.parquet(tmp_out + "/land")
+    query = sh.upsert_batches(sh.payment_count_updates(sh.history_stream(spark, tmp_out + "/land", PAY_SCHEMA)), tmp_out + "/table", tmp_out + "/ckpt")
+    sh.run_to_completion(query)
+    assert spark.read.parquet(tmp_out + "/table").select(sh.BATCH_COL).distinct().count() == 1
+    assert sorted(map(tuple, sh.read_upserted(spark, tmp_out + "/table").collect())) == [(1, 3, 2, 3), (2, 2, 0, 0)]
+
+
 def test_compacted_reads_match_full_log(spark, tmp_out):
     land, table, ckpt = tmp_out + "/land", tmp_out + "/table", tmp_out + "/ckpt"
 
