@@ -53,7 +53,7 @@ def ingest_intake_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_truncated_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered records whose field count differs from their file's header."""
-    data, _ = parse_records(intake_records(spark, base_dir))
+    data, _ = parse_records(intake_records(spark, base_dir), names=[])
     quarantine = field_count_mismatches(data)
     return quarantine.select("file_name", "record_no", "field_count", "expected_count")
 

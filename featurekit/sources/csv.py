@@ -123,20 +123,46 @@ def null_tokens(f: Column, tokens: Sequence[str] = NA_TOKENS) -> Column:
     return F.when(f.isin(list(tokens)), F.lit(None).cast("string")).otherwise(f)
 
 
-def parse_records(records: DataFrame, lower_names: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Split delivered CSV records into fields and pair each data record with its header.
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that is computed once for each row.
+
+    Spark puts the expression of a plain column into every later expression that
+    names it, also into functions that run for each element of an array.
+    """
+    return F.explode(F.array(value))
+
+
+def split_records(records: DataFrame, lower_names: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Split delivered CSV records into fields: (data records, headers).
 
     ``records`` has file_name, record_no and record_text; record 0 of each file
-    is its header. Returns (data, headers): data has file_name, record_no,
-    record_text, fields and header, which is null when the file's header is
-    absent; headers has file_name and header.
+    is its header. The data records, with their ``fields``, are spread over all
+    tasks, however large a file is; headers has file_name and header.
     """
-    parsed = records.select("file_name", "record_no", "record_text", split_fields(F.col("record_text")).alias("fields"))
-    headers = parsed.where(F.col("record_no") == 0).select(
+
+    def split(some: DataFrame) -> DataFrame:
+        return some.select("file_name", "record_no", "record_text", computed_once(split_fields(F.col("record_text"))).alias("fields"))
+
+    headers = split(records.where(F.col("record_no") == 0)).select(
         "file_name",
         (F.transform("fields", lambda f: F.lower(f)) if lower_names else F.col("fields")).alias("header"),
     )
-    return parsed.where(F.col("record_no") != 0).join(headers, "file_name", "left"), headers
+    return split(records.where(F.col("record_no") != 0).repartition("file_name", "record_no")), headers
+
+
+def parse_records(records: DataFrame, names: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Split delivered CSV records into fields and find the columns of each.
+
+    Returns (data, names). ``names`` are the columns looked for, by default all of
+    the delivery. data has file_name, record_no, record_text and fields; the
+    ``expected_count`` of fields, which is null when the file's header is absent;
+    and ``places``, where the field of each column stands, 0 if the file has none.
+    """
+    data, headers = split_records(records)
+    names = header_names(headers) if names is None else list(names)
+    places = F.transform(F.array(*map(F.lit, names)).cast("array<string>"), lambda name: F.array_position("header", name).cast("int"))
+    layouts = headers.select("file_name", "header").select("file_name", F.size("header").cast("long").alias("expected_count"), computed_once(places).alias("places"))
+    return data.join(layouts, "file_name", "left"), names
 
 
 def header_names(headers: DataFrame) -> list[str]:
@@ -145,14 +171,9 @@ def header_names(headers: DataFrame) -> list[str]:
     return [r["name"] for r in places.orderBy("place", "name").collect()]
 
 
-def named_fields(names: Sequence[str]) -> Column:
-    """The fields of a record as texts in the order of ``names``, each found by its place in the header of the record's file."""
-
-    def field(name: Column) -> Column:
-        at = F.array_position("header", name)
-        return null_tokens(F.when(at > 0, F.try_element_at("fields", at.cast("int"))))
-
-    return F.transform(F.array(*map(F.lit, names)), field)
+def named_fields() -> Column:
+    """The fields of a record as texts in the order of its ``places``."""
+    return F.transform(F.transform("places", lambda place: F.get("fields", place - 1)), lambda field: null_tokens(field))
 
 
 def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, T.DataType]:
@@ -186,9 +207,8 @@ def typed_records(records: DataFrame, schema: T.StructType | None = None) -> tup
     for quarantine reports, and in ``unparsable`` whether some present field does
     not fit its declared type.
     """
-    data, headers = parse_records(records)
-    names = header_names(headers) if schema is None else [f.name for f in schema.fields]
-    data = data.withColumn("texts", named_fields(names))
+    data, names = parse_records(records, None if schema is None else schema.names)
+    data = data.select("*", computed_once(named_fields()).alias("texts")).drop("places")
     if schema is None:
         data = materialize(data)
         types = infer_types(data.select("texts"), names)
@@ -202,7 +222,7 @@ def typed_records(records: DataFrame, schema: T.StructType | None = None) -> tup
     for kind, own in places.items():
         lost = lost | F.exists(F.array(*map(F.lit, own)), lambda i: F.get("texts", i).isNotNull() & F.get("texts", i).try_cast(kind).isNull())
     values = [F.get("texts", F.lit(i)).try_cast(types[name]).alias(name) for i, name in enumerate(names)]
-    typed = data.where(F.col("header").isNotNull()).select("file_name", "record_no", *values)
+    typed = data.where(F.col("expected_count").isNotNull()).select("file_name", "record_no", *values)
     return typed, data.withColumn("unparsable", lost)
 
 
@@ -216,7 +236,7 @@ def field_count_mismatches(data: DataFrame) -> DataFrame:
         "record_no",
         "record_text",
         F.size("fields").cast("long").alias("field_count"),
-        F.when(F.col("header").isNotNull(), F.size("header")).cast("long").alias("expected_count"),
+        "expected_count",
         unparsable.alias("unparsable"),
     ).where(F.col("expected_count").isNull() | (F.col("field_count") != F.col("expected_count")) | F.col("unparsable"))
 

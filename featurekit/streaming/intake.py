@@ -19,7 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from featurekit.operators.cleaning import pack_list
 from featurekit.presets import DOCUMENT_FLAG_COLS
 from featurekit.sources.csv import field_count_mismatches, typed_records, wrong_field_counts
-from featurekit.streaming.history import BATCH_COL
+from featurekit.streaming.history import BATCH_COL, history_stream
+
+#: Landed Parquet files that one micro-batch of delivery records takes together; their text is many times as large.
+BYTES_PER_BATCH = 64 << 20
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -30,15 +33,13 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def record_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivery records from Parquet files as they land.
+def record_stream(spark: SparkSession, landing_path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Delivery records from Parquet files as they land, up to ``bytes_per_batch`` in a micro-batch.
 
     Each landed file must hold whole delivered files (header and records
     together), since a micro-batch pairs records with headers it contains.
     """
-    return spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).option(
-        "recursiveFileLookup", "true"
-    ).parquet(landing_path)
+    return history_stream(spark, landing_path, RECORD_SCHEMA, bytes_per_batch)
 
 
 def load_batch(batch: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:

@@ -114,3 +114,15 @@ def test_every_record_is_split_or_set_aside(spark):
     assert {(r.file_name, r.record_no) for r in field_count_mismatches(data).collect()} == {("a", 4), ("lost", 1)}
     _, data = typed_records(df.where("file_name = 'a'"), T.StructType([T.StructField("x", T.LongType())]))
     assert {r.record_no for r in field_count_mismatches(data).collect()} == {3, 4}
+
+
+def test_records_are_split_once(spark):
+    """No filter and no function that runs for each column may split the text of a record again."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.DoubleType())])
+    typed, data = typed_records(records(spark), schema)
+    for found in (typed, field_count_mismatches(data)):
+        steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        splits = [step for step in steps if "regexp_extract_all" in step]
+        assert splits and all("Generate explode(" in step and step.count("regexp_extract_all") == 1 for step in splits)
