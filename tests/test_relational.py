@@ -1,6 +1,7 @@
 """History aggregates and the validated enrichment on the hand-derived case."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurekit.operators.relational import DuplicateKeyError, left_enrich, validate_one_to_one
 from featurekit.plans.history import enrich, enrich_with, matrix_with_repeats_set_aside
@@ -24,6 +25,16 @@ def test_enrichment_hand_case(spark):
     assert out == {1: (1.0, 2.0, 15.0), 2: (0.0, 0.0, 7.5), 3: (0.5, 1.0, 0.0)}
 
 
+def test_medians_are_taken_without_the_other_columns(spark):
+    base = spark.createDataFrame([(1,), (2,), (None,)], "sk_id_curr long")
+    pay = spark.createDataFrame([(1, 4, 2)], "sk_id_curr long, payment_delay_count long, payment_diff_count long")
+    bureau = spark.createDataFrame([(2, 7)], "sk_id_curr long, credit_day_overdue_sum long")
+    costly = base.withColumn("feature", F.raise_error(F.lit("computed")).cast("long"))
+    assert enrich_with(costly, (pay, bureau)).columns[:2] == ["sk_id_curr", "feature"]
+    found = enrich_with(base.withColumn("feature", F.lit(5)), (pay, bureau)).collect()
+    assert {tuple(r) for r in found} == {(1, 5, 4.0, 2.0, 7.0), (2, 5, 4.0, 2.0, 7.0), (None, 5, 4.0, 2.0, 7.0)}
+
+
 def test_repeated_key_fails_even_without_match(spark):
     left = spark.createDataFrame([(1,), (1,)], "k long")
     right = spark.createDataFrame([(2,)], "k long")

@@ -103,6 +103,25 @@ def test_results_survive_repartitioning(spark):
     assert ca == cb
 
 
+def test_quantiles_of_columns_with_few_values(spark):
+    # One value only, a median between two values, mostly one value, and both zeros.
+    rows = [(3.0, float(i % 2), float(i % 50 == 0), -0.0 if i % 2 else 0.0) for i in range(1000)]
+    got = stats.exact_quantiles(spark.createDataFrame(rows, "a double, b double, c double, d double"), list("abcd"), [0.25, 0.5, 0.985], accuracy=100)
+    for i, c in enumerate("abcd"):
+        expected = np.quantile([r[i] for r in rows], [0.25, 0.5, 0.985]).tolist()
+        assert list(got[c].values()) == pytest.approx(expected, abs=1e-12)
+    assert str(got["d"][0.5]) == "0.0"
+
+
+def test_values_settled_by_counts_make_no_rows(spark, monkeypatch):
+    def no_rows(*args):
+        raise AssertionError("values were put into rows of their own")
+
+    monkeypatch.setattr(stats.F, "inline", no_rows)
+    flags = spark.range(1000).select((F.col("id") % 10 == 0).cast("long").alias("flag"))
+    assert stats.exact_medians(flags, ["flag"], accuracy=100) == {"flag": 0.0}
+
+
 def test_quantiles_with_many_ties_match_sorting(spark):
     rng = random.Random(11)
     rows = [(float(rng.randint(0, 50)), rng.random()) for _ in range(2000)]

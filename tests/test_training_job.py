@@ -96,6 +96,16 @@ def test_matrix_equals_the_steps_in_pandas_and_survives_a_restart(spark, small_d
     assert [int(r.sk_id_curr) for r in preview.select("sk_id_curr").collect()] == list(found.index[:1000])
 
 
+def test_cleaned_rows_are_stored_before_the_fit(spark, tmp_out, delivery, monkeypatch):
+    def lost(*args, **kwargs):
+        raise RuntimeError("made-up failure of the fit")
+
+    monkeypatch.setattr(job, "fit_cleaned", lost)
+    with pytest.raises(RuntimeError):
+        job.prepare_training_matrix(spark, delivery[0], f"{tmp_out}/store", delivery[1])
+    assert newest(spark, f"{tmp_out}/store", "cleaned")
+
+
 def test_new_session_prepares_data_like_the_fit(spark, small_dir, odd_dir, tmp_out):
     selected = selection_job(spark.read.parquet(f"{small_dir}/loan_applications.parquet"))
     fitted, _ = fit_and_clean(selected)
