@@ -75,9 +75,10 @@ def fit_training_matrix(spark: SparkSession, base_dir: str, strict_keys: bool =
     state, cleaned = fit_and_clean(selected)
     processed = transform_cleaned(cleaned, state, fitted_on_this=True)
     history = history or checked_history(spark, base_dir)
-    joined = materialize(attach_history(processed, history, strict_keys=strict_keys))
-    state.history_medians = stats.exact_medians(joined, list(HISTORY_COLS))
-    return fill_with_values(joined, state.history_medians), state
+    # The medians need no features, which are left to whoever reads the matrix.
+    known = materialize(attach_history(processed.select(ID_COL), history, strict_keys=strict_keys))
+    state.history_medians = stats.exact_medians(known, list(HISTORY_COLS))
+    return fill_with_values(attach_history(processed, history), state.history_medians), state
 
 
 def apply_training_state(spark: SparkSession, base_dir: str, raw: DataFrame, state: PreprocessState,

@@ -68,6 +68,16 @@ def test_holdout_and_intake_share_training_schema(spark, small_dir):
     assert null_columns(train) == {}
 
 
+def test_training_state_is_fitted_without_building_the_matrix(spark, small_dir, monkeypatch):
+    def costly(*args, **kwargs):
+        return transform(*args, **kwargs).withColumn("costly", F.raise_error(F.lit("computed")).cast("long"))
+
+    transform = matrix.transform_cleaned
+    monkeypatch.setattr(matrix, "transform_cleaned", costly)
+    _, state = matrix.fit_training_matrix(spark, small_dir)
+    assert len(state.history_medians) == 3 and None not in state.history_medians.values()
+
+
 def test_strict_keys_reject_resubmitted_ids(spark, odd_dir):
     with pytest.raises(DuplicateKeyError):
         matrix.fit_training_matrix(spark, odd_dir, strict_keys=True)
